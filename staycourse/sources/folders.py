@@ -1,0 +1,148 @@
+"""Where jobs keep intermediate tables and results.
+
+Everything lies on storage that all executors share, so losing an executor loses no finished work.
+Nothing is ever overwritten: a result goes to a new folder, or becomes a new version.
+"""
+
+import logging
+import re
+import tempfile
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+log = logging.getLogger(__name__)
+
+
+def _located(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system that holds a path, and the path in its terms."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def literal_path(path: str) -> str:
+    """A path in which Spark's readers will not take any character for part of a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at a path."""
+    files, location = _located(spark, path)
+    return files.exists(location)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a single file."""
+    files, location = _located(spark, path)
+    return files.getFileStatus(location).isFile()
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    files, location = _located(spark, path)
+    return files.getContentSummary(location).getLength()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder is None:
+        if not context.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="staycourse-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path below the shared folder that nothing has used."""
+    return f"{shared_folder(spark)}/staycourse/{purpose}-{uuid.uuid4().hex}"
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute rows once and cut their lineage. For wide rows, ``written`` is the better way."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def written(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write rows as a new Parquet table and return that table."""
+    rows.write.partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+class ScratchTable:
+    """A written and cached table for iterative work, removed again by whoever made it."""
+
+    def __init__(self, rows: DataFrame):
+        self._path = new_folder(rows.sparkSession, "scratch")
+        self.rows = written(rows, self._path)
+        self.partition_count = self.rows.rdd.getNumPartitions()
+        self.rows.persist()
+
+    def close(self) -> None:
+        """Release the cache and delete the files."""
+        self.rows.unpersist()
+        files, location = _located(self.rows.sparkSession, self._path)
+        files.delete(location, True)
+
+
+class Outputs:
+    """The folder in which one job leaves its tables: ``output_dir``, or else a new shared one."""
+
+    def __init__(self, spark: SparkSession, job: str, output_dir: str | None = None):
+        self.root = output_dir or new_folder(spark, job)
+        log.info("%s writes to %s", job, self.root)
+
+    def path(self, name: str) -> str:
+        """The location of one output."""
+        return f"{self.root}/{name}"
+
+    def save(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write a table, which must not exist yet, and return it as written."""
+        return written(rows, self.path(name))
+
+    def save_version(self, name: str, rows: DataFrame) -> None:
+        """Write the next version of a table, for jobs that run again in the same folder."""
+        versions = Versions(rows.sparkSession, self.path(name))
+        with versions.publish(versions.next_number) as path:
+            rows.write.parquet(path)
+
+
+class Versions:
+    """Numbered results below one folder, for one writer at a time.
+
+    A version counts once its marker in ``_commits`` exists. A writer that is stopped leaves an
+    unmarked folder that no reader looks at, so no rename or deletion has to be atomic.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._spark = spark
+        self._root = root
+        files, commits = _located(spark, f"{root}/_commits")
+        markers = files.listStatus(commits) if files.exists(commits) else []
+        names = sorted(marker.getPath().getName() for marker in markers)
+        self.paths = {int(name.partition("-")[0]): f"{root}/{name}" for name in names}
+
+    @property
+    def next_number(self) -> int:
+        """The number after the highest so far; 0 at first."""
+        return max(self.paths, default=-1) + 1
+
+    @property
+    def latest(self) -> str | None:
+        """The folder of the highest version, if there is one."""
+        return self.paths.get(self.next_number - 1)
+
+    @contextmanager
+    def publish(self, number: int) -> Iterator[str]:
+        """Give a new folder to fill, and make it version ``number`` if that succeeds."""
+        name = f"{number:08d}-{uuid.uuid4().hex}"
+        yield f"{self._root}/{name}"
+        files, marker = _located(self._spark, f"{self._root}/_commits/{name}")
+        files.create(marker, False).close()
+        self.paths[number] = f"{self._root}/{name}"
