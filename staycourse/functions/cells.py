@@ -16,6 +16,7 @@ BOM = "\ufeff"
 _WHITE_SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+"
 _NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 _WHOLE_NUMBER = r"\A *+[+-]?+[0-9]++ *+\z"
+_NUMERALS = r"\A[-+.0-9 ]*+\z"
 _QUOTED_FIELD = r'(?:"[^"]*+")++'
 
 IS_HEADER_LINE = "line_no = 1"
@@ -92,19 +93,25 @@ def cell_text(cell: str) -> str:
     return f"if({is_missing(cell)}, NULL, {cell})"
 
 
-def cell_number(cell: str) -> str:
-    """A cell as a double: null if it is missing, NaN if it is some other text than a number.
+def cell_numbers(cells: str) -> str:
+    """An array of cells as doubles: null for a missing cell, NaN for any other that is no number.
 
-    Spark's own cast is more generous: it would also take ``Infinity``, ``1d`` and ``0x1p3``.
+    Spark's cast also takes ``Infinity``, ``1d`` and ``0x1p3``, so on its own it is trusted only
+    with lines that have no such characters and no gap. The rest are matched cell by cell.
     """
-    return f"""CASE
-        WHEN {cell} RLIKE {literal(_NUMBER)} THEN double({cell})
-        WHEN NOT {is_missing(cell)} THEN double('NaN')
-    END"""
+    cast = f"try_cast({cells} AS array<double>)"
+    return f"""if(
+        NOT {has_bad_number(cast)} AND concat_ws('', {cells}) RLIKE {literal(_NUMERALS)},
+        {cast},
+        transform({cells}, cell -> CASE
+            WHEN cell RLIKE {literal(_NUMBER)} THEN double(cell)
+            WHEN NOT {is_missing("cell")} THEN double('NaN')
+        END)
+    )"""
 
 
 def has_bad_number(numbers: str) -> str:
-    """Whether an array of ``cell_number`` results holds a cell that could not be read."""
+    """Whether ``cell_numbers`` met a cell that it could not read; null if it met only gaps."""
     return f"array_contains({numbers}, double('NaN'))"
 
 

@@ -1,6 +1,7 @@
 """Quoting, and small general-purpose SQL expressions."""
 
 import math
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from numbers import Integral, Real
 
@@ -17,7 +18,8 @@ def literal(value: object) -> str:
     if isinstance(value, bool):
         return str(value).lower()
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        # A brace after a dollar sign is escaped too, or Spark would substitute a variable there.
+        return "'" + re.sub(r"[\\']|(?<=\$)\{", r"\\\g<0>", value) + "'"
     if isinstance(value, Integral):
         return f"{value}L"
     if isinstance(value, Real):

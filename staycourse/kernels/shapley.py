@@ -16,7 +16,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 
-from staycourse.kernels.trees import LEAF, split_test
+from staycourse.kernels.trees import LEAF, RowSets
 
 QUESTIONS_PER_BLOCK = 8
 
@@ -80,11 +80,10 @@ def attribution_tables(trees: Iterable[np.ndarray]) -> list[tuple]:
 
 def look_up_attributions(tables: list[tuple], values: np.ndarray) -> np.ndarray:
     """The attribution of every feature for every row of a batch."""
-    goes_right = split_test(values, np.isnan(values))
+    rows = RowSets(values)
     attributions = np.zeros(values.shape)
     for questions, features, table in tables:
-        bits = (goes_right(*each) * np.uint16(1 << bit) for bit, each in enumerate(questions))
-        patterns = sum(bits).astype(np.intp)
+        patterns = rows.numbers([rows.going_right(question) for question in questions])
         for feature, by_pattern in zip(features, table):
-            attributions[feature] += by_pattern.take(patterns)
+            attributions[feature] += by_pattern[patterns]
     return attributions

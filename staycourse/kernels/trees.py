@@ -4,8 +4,9 @@ A tree is an array of ``NODE`` records: the root comes first and children follow
 A batch is a matrix with one row per feature (or class) and one column per table row.
 """
 
-from collections.abc import Callable, Iterable
-from functools import cache
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +29,13 @@ NODE = np.dtype(
 # The ``feature`` of a node that does not split.
 LEAF = -1
 
-SplitTest = Callable[[int, float, bool], np.ndarray]
+# What a split asks: its feature, threshold and missing_left.
+Question = tuple[int, float, bool]
 
 
-def to_matrix(vectors: pa.Array, width: int) -> np.ndarray:
+def to_matrix(vectors: pa.Array) -> np.ndarray:
     """A column of equally long arrays of doubles as a batch matrix; null becomes NaN."""
-    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), width).T.copy()
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1).T.copy()
 
 
 def to_vectors(matrix: np.ndarray) -> pa.Array:
@@ -42,40 +44,71 @@ def to_vectors(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.T.ravel())
 
 
-def split_test(values: np.ndarray, missing: np.ndarray) -> SplitTest:
-    """A function that marks with 1 the rows that go right at a split.
+def _as_set(marks: np.ndarray) -> int:
+    return int.from_bytes(np.packbits(marks, bitorder="little"), "little")
 
-    Many trees ask the same questions, so each answer is worked out once per batch. A missing
-    value must compare as not reaching any threshold, as NaN does.
-    """
-
-    @cache
-    def goes_right(feature: int, threshold: float, missing_left: bool) -> np.ndarray:
-        right = values[feature] >= values.dtype.type(threshold)
-        return (right if missing_left else right | missing[feature]).view(np.uint8)
-
-    return goes_right
 
+class RowSets:
+    """Sets of a batch's rows as integers with one bit per row, so that a split is a single ``&``.
 
-def reached_leaves(tree: np.ndarray, goes_right: SplitTest) -> np.ndarray:
-    """The position in ``tree`` of the leaf that each row ends in; a scalar for a lone leaf.
-
-    Working from the leaves up with byte arithmetic avoids any branching on a row's values.
+    A missing value must compare as not reaching any threshold, as NaN does.
     """
-    ends = list(np.arange(len(tree), dtype=np.min_scalar_type(len(tree))))
-    nodes = tree.tolist()
-    for position in reversed(range(len(nodes))):
-        feature, threshold, missing_left, left, right = nodes[position][:5]
-        if feature != LEAF:
-            turn = goes_right(feature, threshold, missing_left) * (ends[left] ^ ends[right])
-            ends[position] = turn ^ ends[left]
-    return ends[0]
-
-
-def add_leaf_values(margins: np.ndarray, trees: Iterable[np.ndarray], goes_right: SplitTest) -> None:
-    """Add what each tree says about each row to the margin of the tree's class."""
-    for tree in trees:
-        margins[tree["class_code"][0]] += tree["leaf_value"].take(reached_leaves(tree, goes_right))
+
+    def __init__(self, values: np.ndarray, missing: np.ndarray | None = None):
+        self.size = values.shape[1]
+        self._values = values
+        self._missing = [_as_set(row) for row in (np.isnan(values) if missing is None else missing)]
+        self._answers = {}
+
+    def going_right(self, question: Question) -> int:
+        """The rows that go right at a split. Many trees ask the same, so answers are kept."""
+        if question not in self._answers:
+            feature, threshold, missing_left = question
+            right = _as_set(self._values[feature] >= self._values.dtype.type(threshold))
+            self._answers[question] = right if missing_left else right | self._missing[feature]
+        return self._answers[question]
+
+    def numbers(self, digits: Sequence[int]) -> np.ndarray:
+        """For each row, the number whose k-th binary digit says if it is in the k-th set."""
+        length, kind = (self.size + 7) // 8, np.uint8 if len(digits) <= 8 else np.uint16
+        packed = b"".join([rows.to_bytes(length, "little") for rows in digits or [0]])
+        marks = np.unpackbits(np.frombuffer(packed, np.uint8), bitorder="little")
+        words = marks.astype(kind, copy=False).reshape(-1, 8 * length).view(np.uint64)
+        words <<= np.arange(len(words), dtype=np.uint64)[:, None]
+        return np.bitwise_or.reduce(words).view(kind)[: self.size].astype(np.intp)
+
+
+def leaf_digits(tree: np.ndarray, rows: RowSets) -> list[int]:
+    """The sets that spell, for ``RowSets.numbers``, which of a tree's leaves each row ends in."""
+    arriving, leaves = {0: (1 << rows.size) - 1}, []
+    for position, node in enumerate(tree.tolist()):
+        question, (left, right) = node[:3], node[3:5]
+        if question[0] == LEAF:
+            leaves.append(arriving[position])
+        else:
+            arriving[right] = arriving[position] & rows.going_right(question)
+            arriving[left] = arriving[position] ^ arriving[right]
+
+    digits = []
+    while len(leaves) > 1:
+        digits.append(reduce(or_, leaves[1::2]))
+        leaves = list(map(or_, leaves[::2], [*leaves[1::2], 0]))
+    return digits
+
+
+def add_leaf_values(margins: np.ndarray, trees: Sequence[np.ndarray], rows: RowSets) -> None:
+    """Add each tree's output to the margins of its class. Small trees share one lookup."""
+    for code, margin in enumerate(margins):
+        digits, sums = [], np.zeros(1)
+        for tree in (tree for tree in trees if tree["class_code"][0] == code):
+            own_digits = leaf_digits(tree, rows)
+            if len(digits) + len(own_digits) > 8:
+                margin += sums[rows.numbers(digits)]
+                digits, sums = [], np.zeros(1)
+            values = tree["leaf_value"][tree["feature"] == LEAF]
+            values.resize(1 << len(own_digits), refcheck=False)
+            digits, sums = digits + own_digits, (values[:, None] + sums).ravel()
+        margin += sums[rows.numbers(digits)]
 
 
 def log_probabilities(margins: np.ndarray) -> np.ndarray:

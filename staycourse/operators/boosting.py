@@ -11,30 +11,28 @@ each split stays, are settled by the gradients after all earlier rounds.
 """
 
 import logging
-import math
 from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from staycourse.columns import CLASSES
 from staycourse.kernels.gradients import (
     MISSING_BIN,
     HistogramRequest,
-    add_to_histograms,
-    add_up_sums,
-    derivatives,
+    empty_histograms,
     pack_bins,
-    sums_to_batch,
+    sum_gradients,
     unpack_bins,
 )
-from staycourse.kernels.trees import LEAF, add_leaf_values, split_test, to_matrix, to_vectors
+from staycourse.kernels.trees import LEAF, RowSets, add_leaf_values, to_matrix, to_vectors
 from staycourse.model import Model
 from staycourse.operators.frequencies import bin_edges, distribution, value_counts
 from staycourse.operators.growing import BoostingParams, GrowingTree
@@ -47,10 +45,10 @@ log = logging.getLogger(__name__)
 # Margins are written out after this many rounds; until then, each pass replays the newer trees.
 ROUNDS_PER_REWRITE = 30
 
-# No task, and no collect, receives more partial sums of one histogram than this.
-MERGE_FAN_IN = 32
+# The sums of up to this many tasks are fetched as they are, which saves every pass a shuffle.
+MAX_UNMERGED_TASKS = 32
 
-_SUMS = StructType([StructField("request_no", IntegerType()), StructField("sums", BinaryType())])
+_SUMS = StructType().add("cell", "integer").add("gradient", "double").add("cover", "double")
 
 
 def fit_boosted(
@@ -146,7 +144,7 @@ class _TrainingRows:
 
         @F.arrow_udf("binary")
         def binned(vectors: pa.Array) -> pa.Array:
-            return pack_bins(to_matrix(vectors, len(edges)), edges)
+            return pack_bins(to_matrix(vectors), edges)
 
         draw = F.xxhash64(F.lit(f"boosting/{seed}"), *key).alias("draw")
         compact = with_margins(rows, start).select(
@@ -175,37 +173,26 @@ class _TrainingRows:
         settled = min(request.after_round for request in requests) - self._stored_round
         if settled >= ROUNDS_PER_REWRITE:
             self._store_margins(settled)
-        width = len(self.bin_counts)
         replay = dict(enumerate([[], *self._newer_rounds], start=self._stored_round))
+        task = partial(sum_gradients, requests=requests, replay=replay)
+        sums = self._table.rows.mapInArrow(task, _SUMS)
+        if self._table.partition_count > MAX_UNMERGED_TASKS:
+            sums = sums.groupBy("cell").sum("gradient", "cover")
 
-        def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = [np.zeros(request.shape, dtype=complex).ravel() for request in requests]
-            for batch in batches:
-                bins = unpack_bins(batch["bins"], width)
-                margins = to_matrix(batch["margins"], len(CLASSES))
-                labels, draws = batch["target_code"].to_numpy(), batch["draw"].to_numpy()
-                goes_right = split_test(bins, bins == MISSING_BIN)
-                for round_no, trees in replay.items():
-                    add_leaf_values(margins, trees, goes_right)
-                    due = [pair for pair in zip(sums, requests) if pair[1].after_round == round_no]
-                    gradients = derivatives(margins, labels) if due else None
-                    for histograms, request in due:
-                        add_to_histograms(histograms, request, bins, draws, gradients, goes_right)
-            yield sums_to_batch(dict(enumerate(sums)))
-
-        partial = self._table.rows.mapInArrow(sum_partition, _SUMS)
-        totals = add_up_sums(_merged(partial, self._table.partition_count).toArrow())
-        return [totals[number].reshape(request.shape) for number, request in enumerate(requests)]
+        cell, gradient, cover = (column.to_numpy() for column in sums.toArrow().columns)
+        cells, histograms = empty_histograms(requests)
+        cells.real = np.bincount(cell, gradient, len(cells))
+        cells.imag = np.bincount(cell, cover, len(cells))
+        return histograms
 
     def _store_margins(self, round_count: int) -> None:
         """Rewrite the table with the oldest ``round_count`` of the newer rounds in its margins."""
-        width = len(self.bin_counts)
         trees = [tree for trees in self._newer_rounds[:round_count] for tree in trees]
 
         @F.arrow_udf("array<double>")
         def advanced(packed_bins: pa.Array, old_margins: pa.Array) -> pa.Array:
-            bins, margins = unpack_bins(packed_bins, width), to_matrix(old_margins, len(CLASSES))
-            add_leaf_values(margins, trees, split_test(bins, bins == MISSING_BIN))
+            bins, margins = unpack_bins(packed_bins), to_matrix(old_margins)
+            add_leaf_values(margins, trees, RowSets(bins, bins == MISSING_BIN))
             return to_vectors(margins)
 
         previous = self._table
@@ -213,19 +200,3 @@ class _TrainingRows:
         previous.close()
         self._stored_round += round_count
         del self._newer_rounds[:round_count]
-
-
-def _merged(partial: DataFrame, part_count: int) -> DataFrame:
-    """Add up the tasks' sums in as many stages as it takes to leave few per request."""
-
-    def merge(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
-        merged = pa.table(sums_to_batch(add_up_sums(group)))
-        return merged.append_column("part", pa.array([key[1].as_py()], pa.int32()))
-
-    if part_count > MERGE_FAN_IN:
-        partial = partial.withColumn("part", F.spark_partition_id())
-    while part_count > MERGE_FAN_IN:
-        part_count = math.ceil(part_count / MERGE_FAN_IN)
-        regrouped = partial.withColumn("part", F.col("part") % part_count)
-        partial = regrouped.groupBy("request_no", "part").applyInArrow(merge, partial.schema)
-    return partial

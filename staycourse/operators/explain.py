@@ -34,7 +34,6 @@ def with_attributions(vectors: DataFrame, model: Model, class_code: str) -> Data
     With the class's base value they add up to the row's margin.
     """
     trees = vectors.sparkSession.sparkContext.broadcast(model.trees)
-    width = len(model.features)
 
     @F.arrow_udf("array<double>")
     def tree_attributions(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -43,7 +42,7 @@ def with_attributions(vectors: DataFrame, model: Model, class_code: str) -> Data
             return attribution_tables(tree for tree in trees.value if tree["class_code"][0] == code)
 
         for features, classes in batches:
-            values, codes = to_matrix(features, width), classes.to_numpy()
+            values, codes = to_matrix(features), classes.to_numpy()
             attributions = np.empty_like(values)
             for code in np.unique(codes):
                 chosen = codes == code
@@ -81,13 +80,10 @@ def attribution_cells(explained: DataFrame, model: Model, keep: Sequence[str]) -
     )
 
 
-def _with_ranking(explained: DataFrame, model: Model, by_magnitude: bool) -> DataFrame:
+def _with_ranking(explained: DataFrame, by_magnitude: bool = True) -> DataFrame:
     """Add ``ranking``, the feature positions from the strongest on; the earlier wins a tie."""
-    strength = "abs(attributions[{}])" if by_magnitude else "attributions[{}]"
-    entries = array_of(
-        f"struct(-{strength.format(position)} AS weakness, {position} AS position)"
-        for position in range(len(model.features))
-    )
+    strength = "abs(amount)" if by_magnitude else "amount"
+    entries = f"transform(attributions, (amount, place) -> struct(-{strength}, place AS position))"
     return explained.withColumn("ranking", F.expr(f"sort_array({entries}).position"))
 
 
@@ -99,13 +95,17 @@ def strongest_features(
     by_magnitude: bool = True,
 ) -> DataFrame:
     """Each row's ``count`` largest attributions, by magnitude or else by signed value."""
-    ranked = _with_ranking(explained, model, by_magnitude).selectExpr(
+    ranked = _with_ranking(explained, by_magnitude).selectExpr(
         "*", f"posexplode(slice(ranking, 1, {count})) AS (place, position)"
     )
     label = f"{pick(model.feature_labels, 'position')} AS feature_label"
     return ranked.selectExpr(*keep, "place + 1 AS rank_no", label, *_named(model))
 
 
+def _sum(amounts: str, start: str) -> str:
+    return f"aggregate({amounts}, {start}, (total, amount) -> total + amount)"
+
+
 def waterfall(
     explained: DataFrame, model: Model, keep: Sequence[str], steps: int = ROW_FEATURES
 ) -> DataFrame:
@@ -115,15 +115,16 @@ def waterfall(
     predictions and the attributions of the predicted class.
     """
     width = len(model.features)
-    shown = min(steps, width + 1) - 1
-    rest = " + ".join(["0D", *(f"attributions[ranking[{rank}]]" for rank in range(shown, width))])
-    amounts = [rest, *(f"attributions[ranking[{rank}]]" for rank in reversed(range(shown)))]
-    levels = (" + ".join(["base", *(f"amounts[{i}]" for i in range(n))]) for n in range(shown + 2))
-    laid_out = _with_ranking(explained, model, by_magnitude=True).selectExpr(
-        "*", f"{array_of(amounts)} AS amounts", f"{pick(model.base_values, 'predicted_code')} AS base"
-    )
-    per_step = laid_out.withColumn("levels", F.expr(array_of(levels))).selectExpr(
-        "*", "posexplode_outer(amounts) AS (step, attribution)"
+    shown = min(steps - 1, width)
+    rest = _sum(f"slice(ranked, {shown + 1}, {width})", "0D")
+    levels = f"transform(sequence(0, {shown + 1}), taken -> {_sum('slice(amounts, 1, taken)', 'base')})"
+    per_step = (
+        _with_ranking(explained)
+        .selectExpr("*", "transform(ranking, position -> attributions[position]) AS ranked")
+        .selectExpr("*", f"reverse(array_append(slice(ranked, 1, {shown}), {rest})) AS amounts")
+        .selectExpr("*", f"{pick(model.base_values, 'predicted_code')} AS base")
+        .selectExpr("*", f"{levels} AS levels")
+        .selectExpr("*", "posexplode_outer(amounts) AS (step, attribution)")
     )
     position = f"if(step = 0, NULL, ranking[{shown} - step])"
     return per_step.selectExpr(

@@ -58,7 +58,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     A line that cannot be read has a ``reason``, 'long_line' or 'bad_number', and keeps its text.
     """
-    numbers = f"transform(slice(fields, 1, {_TARGET}), cell -> {cells.cell_number('cell')})"
+    numbers = cells.cell_numbers(f"slice(fields, 1, {_TARGET})")
     reason = first_that_applies(
         {"long_line": f"size(fields) > {_WIDTH}", "bad_number": cells.has_bad_number("numbers")}
     )

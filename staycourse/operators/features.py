@@ -16,7 +16,7 @@ from staycourse.functions.features import (
     known,
     required_flag,
 )
-from staycourse.functions.sql import array_of, first_that_applies, is_one_of, quoted
+from staycourse.functions.sql import array_of, first_that_applies, is_one_of, nan_to_null, quoted
 from staycourse.operators.schema import require_columns
 
 _FLOATING = ("float", "double")
@@ -57,15 +57,10 @@ def offending_cells(records: DataFrame, keep: Sequence[str]) -> DataFrame:
     return untrainable(records).selectExpr(*keep, f"inline({cells})").where("problem IS NOT NULL")
 
 
-def derive_features(records: DataFrame, keep: Sequence[str] = (), strict: bool = False) -> DataFrame:
-    """The ``keep`` columns, then the features as columns, in one projection.
-
-    A missing input gives a null feature. If ``strict``, a missing flag fails the query instead.
-    """
+def derive_features(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The ``keep`` columns, then the features as columns. A missing input gives a null feature."""
     types = dict(require_columns(records, RAW_COLUMNS).dtypes)
     formulas = feature_formulas(lambda name: known(name) if types[name] in _FLOATING else name)
-    if strict:
-        formulas = {name: required_flag(name, formula) for name, formula in formulas.items()}
     features = (f"{formula} AS {name}" for name, formula in formulas.items())
     return records.selectExpr(*map(quoted, keep), *features)
 
@@ -77,6 +72,12 @@ def feature_vectors(
     return scorable(records).selectExpr(*keep, f"{derived_vector(names)} AS features")
 
 
+def strict_vectors(records: DataFrame) -> DataFrame:
+    """Add ``features`` to all records. One that is not scorable fails the query."""
+    vector = derived_vector(FEATURES, lambda name: required_flag(name, nan_to_null(name)))
+    return require_columns(records, RAW_COLUMNS).selectExpr("*", f"{vector} AS features")
+
+
 def labelled_vectors(
     records: DataFrame, keep: Sequence[str], names: Sequence[str] = FEATURES
 ) -> DataFrame:
@@ -97,5 +98,5 @@ def feature_columns(
     vectors: DataFrame, keep: Sequence[str], names: Sequence[str] = FEATURES
 ) -> DataFrame:
     """Spread the array ``features`` over one column per name."""
-    columns = (f"features[{position}] AS {quoted(name)}" for position, name in enumerate(names))
+    columns = (f"get(features, {place}) AS {quoted(name)}" for place, name in enumerate(names))
     return vectors.selectExpr(*keep, *columns)

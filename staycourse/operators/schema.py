@@ -6,7 +6,6 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 
 from staycourse.functions.cells import normalize_name
-from staycourse.functions.sql import quoted
 
 
 class MissingColumnsError(ValueError):
@@ -47,7 +46,7 @@ def by_position(rows: DataFrame) -> tuple[DataFrame, dict[str, str]]:
 def align_columns(rows: DataFrame, sources: Mapping[str, str]) -> DataFrame:
     """Select columns by exact name. ``sources`` maps each new name, in order, to the present one."""
     neutral, aliases = by_position(require_columns(rows, sources.values()))
-    return neutral.selectExpr(*(f"{aliases[old]} AS {quoted(new)}" for new, old in sources.items()))
+    return neutral.selectExpr(*(aliases[name] for name in sources.values())).toDF(*sources)
 
 
 def drop_columns(rows: DataFrame, names: Iterable[str], strict: bool = True) -> DataFrame:

@@ -19,7 +19,7 @@ from staycourse.columns import (
 from staycourse.functions.classes import at_risk, class_name, most_probable, softmax
 from staycourse.functions.features import derived_vector, given_vector, required_flag
 from staycourse.functions.sql import array_of, literal, nan_to_null, quoted
-from staycourse.kernels.trees import add_leaf_values, split_test, to_matrix, to_vectors
+from staycourse.kernels.trees import RowSets, add_leaf_values, to_matrix, to_vectors
 from staycourse.model import Model
 from staycourse.operators.features import feature_vectors
 from staycourse.operators.schema import (
@@ -33,14 +33,13 @@ from staycourse.operators.schema import (
 def with_margins(rows: DataFrame, model: Model) -> DataFrame:
     """Add ``margins``, one per class, to rows whose ``features`` array is in model order."""
     trees = rows.sparkSession.sparkContext.broadcast(model.trees)
-    intercepts, width = np.array(model.intercepts)[:, None], len(model.features)
+    intercepts = np.array(model.intercepts)[:, None]
 
     @F.arrow_udf("array<double>")
     def tree_margins(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for vectors in batches:
-            values = to_matrix(vectors, width)
             margins = intercepts.repeat(len(vectors), axis=1)
-            add_leaf_values(margins, trees.value, split_test(values, np.isnan(values)))
+            add_leaf_values(margins, trees.value, RowSets(to_matrix(vectors)))
             yield to_vectors(margins)
 
     # Without this mark, a later filter on a probability would get its own copy of the call.

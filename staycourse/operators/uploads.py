@@ -10,11 +10,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staycourse.columns import FLAGS, HEADERS, RAW_COLUMNS, RAW_HEADERS, RISK_THRESHOLD
+from staycourse.columns import (
+    FLAGS,
+    HEADERS,
+    PREDICTION_HEADERS,
+    RAW_COLUMNS,
+    RAW_HEADERS,
+    RISK_THRESHOLD,
+)
 from staycourse.functions import cells
 from staycourse.functions.classes import class_name
 from staycourse.functions.features import derived_vector
-from staycourse.functions.sql import array_of, first_that_applies, literal, looked_up
+from staycourse.functions.sql import array_of, first_that_applies, is_one_of, literal, looked_up
 from staycourse.model import STANDARD_FEATURES, Feature, Model
 from staycourse.operators.lookup import join_lookup
 from staycourse.operators.ordering import top_per_group
@@ -62,14 +69,10 @@ def header_columns(lines: DataFrame) -> DataFrame:
     )
 
 
-def join_files(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Add to lines what a stored table says about their file, however large one file is."""
-    return join_lookup(lines, files, "upload_id", f"line_no DIV {LINES_PER_SHARD}")
-
-
 def _with_fields(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """The data lines of the files in ``layouts``, with their layout and their ``fields``."""
-    joined = join_files(lines.where(cells.IS_DATA_LINE), layouts)
+    shard = f"line_no DIV {LINES_PER_SHARD}"
+    joined = join_lookup(lines.where(cells.IS_DATA_LINE), layouts, "upload_id", shard)
     texts = joined.withColumn("line", F.expr(cells.without_line_end("line")))
     return texts.withColumn("fields", F.expr(cells.split_fields("line", "delimiter")))
 
@@ -136,9 +139,10 @@ def absent_columns(
 def _with_numbers(lines: DataFrame, layouts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """``_with_fields``, and the cells under the needed headers as ``numbers``, in needed order."""
     layouts = layouts.select("upload_id", "file_kind", "delimiter", "column_count", "places", *keep)
-    needed_cells = "transform(places, place -> get(fields, place))"
-    numbers = f"transform({needed_cells}, cell -> {cells.cell_number('cell')})"
-    return _with_fields(lines, layouts).withColumn("numbers", F.expr(numbers))
+    # Named directly in the inner function, ``fields`` could be inlined and split anew per place.
+    needed = F.expr("transform(array(fields), own -> transform(places, place -> get(own, place)))[0]")
+    ordered = _with_fields(lines, layouts).withColumn("needed", needed)
+    return ordered.withColumn("numbers", F.expr(cells.cell_numbers("needed")))
 
 
 def check_uploads(
@@ -185,27 +189,38 @@ def rejections(checked: DataFrame) -> DataFrame:
     )
 
 
-def accepted_vectors(checked: DataFrame, lines: DataFrame, features: Sequence[Feature]) -> DataFrame:
+def accepted_vectors(
+    checked: DataFrame, lines: DataFrame, features: Sequence[Feature], keep: Sequence[str] = ()
+) -> DataFrame:
     """The data lines of the accepted uploads, with their ``fields`` and their ``features``.
 
-    A raw file's features are derived; an engineered file's are taken as written. ``checked`` is a
-    stored result of ``check_uploads`` for the same ``features``.
+    A raw file's features are derived; an engineered file's are taken as written. The fields of a
+    file that was scored before leave out its earlier predictions. ``checked`` is a stored result of
+    ``check_uploads`` for the same ``features``.
     """
-    accepted = checked.where("status = 'accepted'").fillna({"risk_threshold": RISK_THRESHOLD})
+    accepted = checked.where("status = 'accepted'")
     derived = derived_vector(
-        [each.name for each in features], lambda name: f"numbers[{RAW_COLUMNS.index(name)}]"
+        [each.name for each in features], lambda name: f"get(numbers, {RAW_COLUMNS.index(name)})"
     )
-    return _with_numbers(lines, accepted, ["risk_threshold"]).selectExpr(
+    is_input = f"transform(headers, name -> NOT {is_one_of('name', PREDICTION_HEADERS)})"
+    was_scored = f"arrays_overlap(headers, {literal(PREDICTION_HEADERS)})"
+    accepted = accepted.withColumn("is_input", F.expr(f"if({was_scored}, {is_input}, NULL)"))
+    fields = cells.padded("fields", "column_count")
+    return _with_numbers(lines, accepted, [*keep, "is_input"]).selectExpr(
         *UPLOAD_LINE_KEY,
-        "risk_threshold",
-        f"{cells.padded('fields', 'column_count')} AS fields",
+        *keep,
+        f"if(is_input IS NULL, {fields}, filter({fields}, (_, place) -> is_input[place])) AS fields",
         f"if(file_kind = 'raw', {derived}, numbers) AS features",
     )
 
 
-def score_accepted(checked: DataFrame, lines: DataFrame, model: Model) -> DataFrame:
+def score_accepted(
+    checked: DataFrame, lines: DataFrame, model: Model, keep: Sequence[str] = ()
+) -> DataFrame:
     """The ``accepted_vectors`` with predictions, flagged by each upload's own threshold."""
-    return with_predictions(accepted_vectors(checked, lines, model.features), model, "risk_threshold")
+    checked = checked.fillna({"risk_threshold": RISK_THRESHOLD})
+    vectors = accepted_vectors(checked, lines, model.features, [*keep, "risk_threshold"])
+    return with_predictions(vectors, model, "risk_threshold")
 
 
 def outcome_summary(scored: DataFrame) -> DataFrame:

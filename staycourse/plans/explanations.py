@@ -13,7 +13,7 @@ from staycourse.operators import explain
 from staycourse.operators.features import feature_vectors, labelled_vectors
 from staycourse.operators.sampling import sample_rows
 from staycourse.operators.scoring import with_predictions
-from staycourse.plans.predictions import load_prepared_rows
+from staycourse.plans.inputs import load_prepared_rows
 from staycourse.sources.bundle import load_model
 from staycourse.sources.tables import read_table
 

@@ -1,7 +1,6 @@
 """Jobs that read the training export and report on it."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from staycourse.columns import FEATURES
 from staycourse.functions.features import UNSCORABLE_REASON
@@ -10,26 +9,11 @@ from staycourse.operators.exports import LINE_KEY
 from staycourse.operators.features import derive_features
 from staycourse.operators.labels import label_index, with_label_codes
 from staycourse.operators.profile import table_shape
+from staycourse.plans.inputs import load_export
 from staycourse.sources.folders import Outputs, checkpointed
 from staycourse.sources.lines import read_export_lines
 
 
-def load_export(
-    spark: SparkSession, location: str, outputs: Outputs, further_reason: str = "NULL"
-) -> DataFrame:
-    """Check the export's headers, parse its lines once, and return the usable records.
-
-    Lines that are unreadable, or for which the SQL expression ``further_reason`` gives a reason,
-    go to the table ``quarantine``.
-    """
-    lines = read_export_lines(spark, location)
-    exports.check_headers(lines)
-    parsed = outputs.save("parsed_lines", exports.parse_lines(lines))
-    judged = parsed.withColumn("reason", F.expr(f"coalesce(reason, {further_reason})"))
-    outputs.save("quarantine", judged.where("reason IS NOT NULL"))
-    return judged.where("reason IS NULL").drop("reason", "line")
-
-
 def read_training_export(
     spark: SparkSession, location: str, *, output_dir: str | None = None
 ) -> DataFrame:

@@ -3,23 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from staycourse.columns import CLASSES, PREDICTION_COLUMNS, PROBABILITY_COLUMNS, RISK_THRESHOLD
-from staycourse.model import Model
 from staycourse.operators import whatif
 from staycourse.operators.explain import strongest_features
-from staycourse.operators.features import prepared_vectors
 from staycourse.operators.scoring import rank_classes, with_predictions
+from staycourse.plans.inputs import load_prepared_rows
 from staycourse.sources.bundle import load_features, load_model
 from staycourse.sources.folders import Outputs
-from staycourse.sources.tables import read_spread, read_table
-
-
-def load_prepared_rows(
-    spark: SparkSession, data_dir: str, bundle_dir: str | None
-) -> tuple[DataFrame, Model]:
-    """The feature vectors of ``prepared_rows``, taken as they are, and the model that orders them."""
-    model = load_model(spark, bundle_dir or data_dir)
-    rows = read_spread(spark, data_dir, "prepared_rows")
-    return prepared_vectors(rows, ["row_id"], model.feature_names), model
+from staycourse.sources.tables import read_table
 
 
 def score_prepared_rows(

@@ -1,16 +1,16 @@
 """Jobs over the files that schools send in for scoring."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from staycourse.columns import PREDICTION_COLUMNS, RISK_THRESHOLD
 from staycourse.operators import uploads
 from staycourse.operators.features import feature_columns
 from staycourse.operators.ordering import top_per_group
 from staycourse.operators.risk import outcome_counts
+from staycourse.operators.scoring import score_batch
 from staycourse.operators.uploads import UPLOAD_LINE_KEY
 from staycourse.sources.bundle import load_features, load_model
-from staycourse.sources.delimited import write_scored_uploads
+from staycourse.sources.delimited import read_delimited, write_delimited, write_scored_uploads
 from staycourse.sources.folders import Outputs, checkpointed
 from staycourse.sources.lines import read_upload_lines, read_uploads
 
@@ -103,3 +103,21 @@ def summarize_upload_predictions(
     files, lines = read_uploads(spark, location, file_kind, risk_threshold)
     checked = checkpointed(uploads.check_uploads(files, lines, model.features))
     return uploads.outcome_summary(uploads.score_accepted(checked, lines, model))
+
+
+def score_table_files(
+    spark: SparkSession,
+    location: str,
+    *,
+    bundle_dir: str,
+    output_dir: str | None = None,
+    file_kind: str = "raw",
+    risk_threshold: float = RISK_THRESHOLD,
+) -> DataFrame:
+    """Score one table, in files that all have the same header, and write it to ``files``.
+
+    With only one layout to cope with, no row is shuffled; a fault anywhere fails the whole job.
+    """
+    table = read_delimited(spark, location)
+    scored = score_batch(table, load_model(spark, bundle_dir), file_kind, risk_threshold)
+    return write_delimited(scored, Outputs(spark, "score_table_files", output_dir).path("files"))

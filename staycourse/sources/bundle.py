@@ -1,8 +1,10 @@
 """A model at rest: four Parquet tables that hold all that scoring and explaining need."""
 
-from dataclasses import dataclass, fields, replace
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -54,8 +56,8 @@ def save_bundle(bundle: Bundle, path: str) -> None:
     """Save a bundle. It replaces an earlier one at ``path`` only once it is completely written."""
     versions = Versions(bundle.splits.sparkSession, path)
     with versions.publish(versions.next_number) as folder:
-        for part in fields(bundle):
-            getattr(bundle, part.name).write.parquet(table_path(folder, f"model_{part.name}"))
+        for part in SCHEMAS:
+            getattr(bundle, part).write.parquet(table_path(folder, f"model_{part}"))
 
 
 def load_bundle(spark: SparkSession, path: str) -> Bundle:
@@ -88,17 +90,20 @@ def _read_parts(spark: SparkSession, path: str, parts: list[str]) -> dict[str, D
     }
 
 
-def _collect_at_most(rows: DataFrame, limit: int, what: str) -> pa.Table:
-    """All rows of a table, or an error if there are more than ``limit``."""
+def _collect_at_most(rows: DataFrame, limit: int) -> pa.Table:
+    """All rows of a model's table, or an error if there are more than ``limit``."""
     table = rows.limit(limit + 1).toArrow()
     if table.num_rows > limit:
-        raise BundleError(f"A model may have at most {limit} {what}")
+        raise BundleError(f"A model may have at most {MAX_FEATURES} features and {MAX_NODES} nodes")
     return table
 
 
 def collect_features(features: DataFrame) -> tuple[Feature, ...]:
     """The rows of a feature table, in model order."""
-    table = _collect_at_most(features, MAX_FEATURES, "features")
+    return _ordered_features(_collect_at_most(features, MAX_FEATURES))
+
+
+def _ordered_features(table: pa.Table) -> tuple[Feature, ...]:
     if not table.num_rows or table["feature"].null_count or table["feature_no"].null_count:
         raise BundleError("The bundle lacks its feature order")
     return tuple(
@@ -107,23 +112,25 @@ def collect_features(features: DataFrame) -> tuple[Feature, ...]:
             trained_name=row["trained_name"] or row["feature"],
             is_categorical=bool(row["is_categorical"]),
             options=tuple(code for code in row["options"] or () if code is not None),
-            default_value=None if _is_missing(row["default_value"]) else row["default_value"],
+            default_value=None if pd.isna(row["default_value"]) else row["default_value"],
         )
         for row in table.sort_by("feature_no").to_pylist()
     )
 
 
-def _is_missing(number: float | None) -> bool:
-    return number is None or np.isnan(number)
-
-
 def to_model(bundle: Bundle) -> Model:
     """Gather a bundle into its compact form, provided that it is whole and of a bounded size."""
-    features = collect_features(bundle.features)
-    classes = _collect_at_most(bundle.classes, len(CLASSES), "classes").sort_by("class_code")
+    tagged = (getattr(bundle, part).selectExpr("*", f"'{part}' AS part") for part in SCHEMAS)
+    united = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
+    table = _collect_at_most(united, MAX_NODES + MAX_FEATURES + len(CLASSES))
+
+    def rows_of(*parts: str) -> pa.Table:
+        return table.filter(pc.is_in(table["part"], pa.array(parts)))
+
+    features = _ordered_features(rows_of("features"))
+    classes, nodes = rows_of("classes").sort_by("class_code"), rows_of("splits", "leaves")
     if tuple(classes["class_name"].to_pylist()) != CLASSES:
         raise BundleError(f"The bundle lacks the class names {', '.join(CLASSES)}, in this order")
-    nodes = _collect_at_most(bundle.nodes, MAX_NODES, "nodes")
     if not nodes.num_rows:
         raise BundleError("The bundle lacks its trees")
     intercepts = tuple(classes["intercept"].fill_null(0.0).to_pylist())
@@ -164,7 +171,7 @@ def _linked_trees(nodes: pa.Table, feature_names: list[str]) -> tuple[np.ndarray
     return tuple(trees)
 
 
-def node_table(spark: SparkSession, model: Model) -> DataFrame:
+def _node_table(spark: SparkSession, model: Model) -> DataFrame:
     """One row per node of a model. ``node_no`` counts within a tree, ``node_id`` across trees."""
     records = np.concatenate(model.trees)
     sizes = [len(tree) for tree in model.trees]
@@ -179,7 +186,7 @@ def node_table(spark: SparkSession, model: Model) -> DataFrame:
 
 def to_bundle(spark: SparkSession, model: Model) -> Bundle:
     """A model as tables. Node ids run through each tree from its root, without gaps."""
-    nodes = node_table(spark, model).coalesce(1)
+    nodes = _node_table(spark, model).coalesce(1)
     key = ["node_id", "tree_id", "round_no", "class_code"]
     splits = nodes.where(f"feature != {LEAF}").selectExpr(
         *key,

@@ -21,8 +21,6 @@ CSV_OPTIONS = {
 # An upload with more lines than this is written back in several parts, each with the header.
 LINES_PER_PART = 1_000_000
 
-_SPARK_TYPES = {"integer": "bigint", "float": "double", "missing": "double", "text": "string"}
-
 
 def detect_delimiter(spark: SparkSession, path: str) -> str:
     """The delimiter that the first line of the files at ``path`` points to."""
@@ -45,25 +43,40 @@ def read_delimited(
     column is text if some cell is not a number, bigint if all are whole numbers, and else double.
     ``multi_line`` allows line feeds within quotes, at the price of one task per file.
     """
-    reader = spark.read.options(
-        **CSV_OPTIONS, sep=delimiter or detect_delimiter(spark, path), multiLine=multi_line
-    )
+    options = {"sep": delimiter or detect_delimiter(spark, path), "multiLine": multi_line}
+
+    def scan(**more_options: object) -> DataFrame:
+        return spark.read.csv(path, **CSV_OPTIONS, **options, **more_options)
+
     if schema is not None:
-        return normalize_columns(reader.csv(path, schema=schema, mode="FAILFAST"))
-
-    texts, aliases = by_position(normalize_columns(reader.csv(path, enforceSchema=False)))
-    kinds = list(_SPARK_TYPES)
-    widest = texts.selectExpr(
-        f"posexplode({array_of(aliases.values())}) AS (position, cell)"
-    ).groupBy("position").agg(F.expr(f"max(array_position({literal(kinds)}, {cells.cell_kind('cell')}))"))
-    types = {position: _SPARK_TYPES[kinds[place - 1]] for position, place in widest.collect()}
+        return normalize_columns(scan(schema=schema, mode="FAILFAST"))
+    texts, aliases = by_position(normalize_columns(scan(enforceSchema=False)))
+    # The reader drops cells beyond the last column silently, unless there is a column to take them.
+    *kinds, surplus = _cell_kinds(scan(schema=StructType([*texts.schema]).add("surplus", "string")))
+    if surplus - {"missing"}:
+        raise ValueError(f"Some line at {path} has more fields than the header")
     typed = (
-        f"cast({cells.cell_text(alias)} AS {types.get(position, 'string')})"
-        for position, alias in enumerate(aliases.values())
+        f"cast({cells.cell_text(name)} AS {_common_type(found)})"
+        for name, found in zip(texts.columns, kinds)
     )
     return texts.selectExpr(*typed).toDF(*aliases)
 
 
+def _cell_kinds(texts: DataFrame) -> list[set[str]]:
+    """For each column of texts, which of the four kinds of cell occur in it."""
+    spread = texts.selectExpr(f"posexplode({array_of(texts.columns)}) AS (position, cell)")
+    kinds = [set() for _ in texts.columns]
+    for position, kind in spread.selectExpr("position", cells.cell_kind("cell")).distinct().collect():
+        kinds[position].add(kind)
+    return kinds
+
+
+def _common_type(kinds: set[str]) -> str:
+    if "text" in kinds:
+        return "string"
+    return "bigint" if kinds - {"missing"} == {"integer"} else "double"
+
+
 def write_delimited(rows: DataFrame, path: str) -> DataFrame:
     """Write rows to a new folder of comma-separated UTF-8 files, and return what those hold.
 
@@ -91,18 +104,18 @@ def write_scored_uploads(scored: DataFrame, checked: DataFrame, path: str) -> No
             cells.boolean_text("risk_flag"),
         ]
     )
+    inputs = f"transform(fields, cell -> {cells.cell_text('cell')})"
     part = ["upload_id", "part"]
     body = scored.selectExpr(
         "upload_id",
         f"line_no DIV {LINES_PER_PART} AS part",
         "line_no",
-        f"{cells.csv_line(f'concat(fields, {predictions})')} AS text",
-    )
-    headers = body.select(*part).distinct().join(checked, "upload_id").selectExpr(
-        *part,
-        "NULL AS line_no",
-        f"{cells.csv_line(f'concat(headers, {literal(PREDICTION_HEADERS)})')} AS text",
+        f"{cells.csv_line(f'concat({inputs}, {predictions})')} AS text",
     )
+    added = literal(PREDICTION_HEADERS)
+    header = cells.csv_line(f"concat(array_except(headers, {added}), {added})")
+    parts = body.select(*part).distinct().join(checked, "upload_id")
+    headers = parts.selectExpr(*part, "NULL AS line_no", f"{header} AS text")
     # A fixed task count, because the cost lies in the number of files as much as in their size.
     tasks = int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = body.union(headers).repartition(tasks, *part).sortWithinPartitions(*part, "line_no")

@@ -18,7 +18,7 @@ log = logging.getLogger(__name__)
 
 def _located(spark: SparkSession, path: str) -> tuple:
     """The Hadoop file system that holds a path, and the path in its terms."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -39,12 +39,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.getFileStatus(location).isFile()
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files below a folder."""
-    files, location = _located(spark, path)
-    return files.getContentSummary(location).getLength()
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext

@@ -4,12 +4,12 @@ A location is either a data folder that already holds such tables, or the text f
 file, a folder or a glob.
 """
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staycourse.columns import RISK_THRESHOLD
-from staycourse.operators.ordering import with_row_number
-from staycourse.sources.folders import checkpointed, new_folder, written
+from staycourse.sources.folders import new_folder, written
 from staycourse.sources.tables import has_table, read_spread, read_table
 
 FILE_KINDS = ("raw", "engineered")
@@ -21,10 +21,13 @@ def read_text_files(spark: SparkSession, paths: str | list[str]) -> tuple[DataFr
     A large file is read in blocks by many tasks. Each block numbers its own lines, and the sizes of
     the blocks before it turn those numbers into line numbers, so no file is sorted or gathered.
     """
-    names = spark.read.format("binaryFile").load(paths).selectExpr("_metadata.file_path AS file_name")
-    files = checkpointed(with_row_number(names, [], ["file_name"], "file_id"))
-    scanned = spark.read.text(paths, lineSep="\n").selectExpr(
-        "_metadata.file_path AS file_name",
+    text = spark.read.text(paths, lineSep="\n")
+    # Only Spark's listing knows of empty files. It spells an empty authority unlike the scan does.
+    names = sorted(name.replace(":///", ":/") for name in text.inputFiles())
+    numbered = pa.table({"file_id": range(1, len(names) + 1), "file_name": names})
+    files = spark.createDataFrame(numbered, "file_id bigint, file_name string")
+    scanned = text.selectExpr(
+        "replace(_metadata.file_path, ':///', ':/') AS file_name",
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS serial",
         "value AS line",

@@ -1,14 +1,15 @@
 """The Parquet tables of a data folder. Each is a file or a folder called ``<name>.parquet``."""
 
 from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from staycourse.sources.folders import exists, size_in_bytes
+from staycourse.sources.folders import exists
 
-ROW_GROUP_BYTES = 128 << 20
-MIN_TASK_BYTES = 48 << 10
+MAX_FOOTERS_READ = 16
+MIN_TASK_ROWS = 7_000
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -33,14 +34,22 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     idle. Only such a table is dealt out anew; a large one is never shuffled here.
     """
     rows = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    files = len(rows.inputFiles())
-    if 2 * files > cores:
+    cores, files = spark.sparkContext.defaultParallelism, rows.inputFiles()
+    if len(files) > min(cores // 2, MAX_FOOTERS_READ):
         return rows
-    size = size_in_bytes(spark, table_path(data_dir, name))
-    row_groups = max(files, size // ROW_GROUP_BYTES, 1)
-    tasks = min(cores, size // MIN_TASK_BYTES)
-    return rows.repartition(tasks) if tasks >= 2 * row_groups else rows
+    shapes = [_file_shape(spark, path) for path in files]
+    tasks = min(cores, sum(size for size, _ in shapes) // MIN_TASK_ROWS)
+    row_groups = sum(groups for _, groups in shapes)
+    return rows.repartition(tasks) if tasks >= 2 * row_groups > 0 else rows
+
+
+def _file_shape(spark: SparkSession, uri: str) -> tuple[int, int]:
+    """The numbers of rows and of row groups that a Parquet file's footer states."""
+    jvm = spark._jvm
+    path = getattr(jvm, "org.apache.hadoop.fs.Path")(getattr(jvm, "java.net.URI")(uri))
+    reader = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    with closing(reader.open(spark._jsc.hadoopConfiguration(), path)) as file:
+        return file.getRecordCount(), file.getRowGroups().size()
 
 
 def read_parts(spark: SparkSession, paths: Sequence[str], schema: StructType | str) -> DataFrame:

@@ -52,9 +52,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_file_names(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` of every file that appears in a folder. Contents are not read."""
+    """The ``path`` of every file that appears below a folder. Contents are not read."""
     schema = "path string, modificationTime timestamp, length bigint, content binary"
-    reader = spark.readStream.format("binaryFile").schema(schema)
+    reader = spark.readStream.format("binaryFile").schema(schema).option("recursiveFileLookup", True)
     return reader.option("maxFilesPerTrigger", BATCH_FILES).load(folder).select("path")
 
 

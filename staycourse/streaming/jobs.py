@@ -14,6 +14,7 @@ from staycourse.operators.input_checks import input_quality
 from staycourse.operators.scoring import with_predictions
 from staycourse.operators.whatif import answer_profiles
 from staycourse.sources.bundle import load_features, load_model
+from staycourse.sources.delimited import write_scored_uploads
 from staycourse.sources.folders import Outputs, checkpointed, literal_path
 from staycourse.sources.lines import files_as_uploads
 from staycourse.sources.tables import read_parts, read_spread
@@ -132,12 +133,11 @@ def stream_whatif_answers(
     return append_rows(answers, outputs, "answers")
 
 
-def _score_files(files: DataFrame, lines: DataFrame, model: Model, batch: Outputs) -> DataFrame:
-    """Record which files of a batch are ``rejected``, and score the lines of the others."""
+def _checked(files: DataFrame, lines: DataFrame, model: Model, batch: Outputs) -> DataFrame:
+    """Check the files of a batch, and record those that are ``rejected``."""
     checked = checkpointed(uploads.check_uploads(files, lines, model.features))
     batch.save("rejected", uploads.rejections(checked))
-    scored = uploads.score_accepted(checked, lines, model)
-    return scored.select(*uploads.UPLOAD_LINE_KEY, *PREDICTION_COLUMNS)
+    return checked
 
 
 def stream_score_uploads(
@@ -158,7 +158,8 @@ def stream_score_uploads(
         lowest, highest = announced.selectExpr("min(upload_id)", "max(upload_id)").first()
         lines = read_spread(announced.sparkSession, data_dir, "upload_lines")
         lines = lines.where(F.col("upload_id").between(lowest, highest))
-        batch.save("predictions", _score_files(announced, lines, model, batch))
+        scored = uploads.score_accepted(_checked(announced, lines, model, batch), lines, model)
+        batch.save("predictions", scored.select("upload_id", "line_no", *PREDICTION_COLUMNS))
 
     outputs = Outputs(spark, "stream_score_uploads", output_dir)
     folders = publish_batches(stream_table(spark, data_dir, "uploads"), outputs, "batches", score)
@@ -177,16 +178,18 @@ def score_arrivals(
 ) -> DataFrame:
     """Score each delimited file that is moved into the folder ``inbox``, whatever its layout.
 
-    Every batch adds a folder with its ``predictions`` and its ``rejected`` files to ``batches``.
+    Every batch adds a folder to ``batches``, with the scored ``files`` and the tables
+    ``predictions`` and ``rejected``.
     """
     model = load_model(spark, bundle_dir)
 
     def score(arrived: DataFrame, batch: Outputs) -> None:
         paths = [literal_path(row.path) for row in arrived.collect()]
         files, lines = files_as_uploads(spark, paths, file_kind, risk_threshold)
-        scored = _score_files(files, lines, model, batch)
-        named = uploads.join_files(scored, files.select("upload_id", "file_name"))
-        batch.save("predictions", named.drop("upload_id"))
+        checked = _checked(files, lines, model, batch)
+        scored = uploads.score_accepted(checked, lines, model, keep=["file_name"])
+        saved = batch.save("predictions", scored.drop("features", "margins", "probabilities"))
+        write_scored_uploads(saved, checked, batch.path("files"))
 
     outputs = Outputs(spark, "score_arrivals", output_dir)
     folders = publish_batches(stream_file_names(spark, inbox), outputs, "batches", score)

@@ -60,3 +60,10 @@ def tuples(rows: DataFrame) -> list[tuple]:
 def physical_plan(rows: DataFrame) -> str:
     """The plan that Spark would run, as text."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def write_as_files(data_dir: str, table: str, folder: Path) -> None:
+    """Write a table of lines out as the files ``<id>.csv``."""
+    for file_id, _, line in zip(*run_sql(data_dir, f"FROM {table} ORDER BY 1, 2").to_pydict().values()):
+        with (folder / f"{file_id}.csv").open("a", encoding="utf-8", newline="") as file:
+            file.write(f"{line}\n")
