@@ -88,7 +88,9 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the chosen job, and write its result or show the first rows of it."""
     given = {name: value for name, value in vars(arguments).items() if value is not None}
     options = {name: given[name] for name in OPTIONS if name in given}
-    settings = {each.name: given[each.name] for each in fields(BoostingParams) if each.name in given}
+    settings = {
+        each.name: given[each.name] for each in fields(BoostingParams) if each.name in given
+    }
     if settings:
         options["params"] = BoostingParams(**settings)
     result = arguments.job(spark, arguments.location, **options)

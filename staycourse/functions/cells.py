@@ -44,12 +44,18 @@ def header_text(line: str) -> str:
     return f"regexp_replace({line}, {pattern}, '')"
 
 
+def field_count(line: str, delimiter: str) -> str:
+    """The number of fields in a line, at a fraction of the cost of splitting it."""
+    without_quoted = f"regexp_replace({line}, {literal(_QUOTED_FIELD)}, '')"
+    bare = f"""if(contains({line}, '"'), {without_quoted}, {line})"""
+    return f"(octet_length({bare}) - octet_length(replace({bare}, {delimiter}, '')) + 1)"
+
+
 def detected_delimiter(header: str) -> str:
-    """The delimiter that occurs most often outside quotes, and so leaves least when deleted."""
-    outside_quotes = f"regexp_replace({header}, {literal(_QUOTED_FIELD)}, '')"
+    """The delimiter that occurs most often outside quotes."""
     return f"""array_min(transform(
         {literal(DELIMITERS.values())},
-        (mark, place) -> struct(length(replace({outside_quotes}, mark, '')), place, mark AS mark)
+        (mark, place) -> struct(-{field_count(header, "mark")}, place, mark AS mark)
     )).mark"""
 
 

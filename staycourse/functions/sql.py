@@ -63,7 +63,7 @@ def nan_to_null(number: str) -> str:
 def clamped(number: str, low: float = 0.0, high: float = 1.0) -> str:
     """A number limited to a range. Unlike ``least`` and ``greatest``, null stays null."""
     low, high = literal(low), literal(high)
-    return f"CASE WHEN {number} < {low} THEN {low} WHEN {number} > {high} THEN {high} ELSE {number} END"
+    return f"if({number} < {low}, {low}, if({number} > {high}, {high}, {number}))"
 
 
 def share(part: str, whole: str) -> str:

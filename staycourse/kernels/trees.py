@@ -4,7 +4,7 @@ A tree is an array of ``NODE`` records: the root comes first and children follow
 A batch is a matrix with one row per feature (or class) and one column per table row.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 from operator import or_
 
@@ -29,10 +29,24 @@ NODE = np.dtype(
 # The ``feature`` of a node that does not split.
 LEAF = -1
 
+BATCH_ROWS = 40_000
+
 # What a split asks: its feature, threshold and missing_left.
 Question = tuple[int, float, bool]
 
 
+def enlarged(batches: Iterable, join: Callable = pa.concat_batches) -> Iterator:
+    """Join Spark's small Arrow batches, because going through the trees has a cost per batch."""
+    pending = []
+    for batch in batches:
+        pending.append(batch)
+        if sum(map(len, pending)) >= BATCH_ROWS:
+            yield join(pending)
+            pending = []
+    if pending:
+        yield join(pending)
+
+
 def to_matrix(vectors: pa.Array) -> np.ndarray:
     """A column of equally long arrays of doubles as a batch matrix; null becomes NaN."""
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1).T.copy()

@@ -1,8 +1,10 @@
-"""A boosted-tree model in the compact form that is broadcast to tasks."""
+"""A boosted-tree model in its two forms: a ``Bundle`` of tables, and the compact ``Model``."""
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from staycourse.columns import CLASSES, FEATURES, HEADERS
 from staycourse.functions.cells import normalize_name
@@ -77,3 +79,37 @@ class Model:
             weights = tree["cover"] * (tree["feature"] == LEAF)
             values[tree["class_code"][0]] += weights @ tree["leaf_value"] / weights.sum()
         return values
+
+
+@dataclass(frozen=True)
+class Bundle:
+    """The tables of a model. ``classes`` maps names to codes and codes to names."""
+
+    splits: DataFrame
+    leaves: DataFrame
+    features: DataFrame
+    classes: DataFrame
+
+    @property
+    def nodes(self) -> DataFrame:
+        """Splits and leaves together; what does not apply to a node is null."""
+        return self.splits.unionByName(self.leaves, allowMissingColumns=True)
+
+    def up_to_round(self, round_no: int) -> "Bundle":
+        """The model as it was after a boosting round."""
+        reached = F.col("round_no") <= round_no
+        return replace(self, splits=self.splits.where(reached), leaves=self.leaves.where(reached))
+
+    def with_trees_of(self, other: "Bundle", after_round: int) -> "Bundle":
+        """Add another bundle's later trees, under ids above all of this one's."""
+        highest = self.nodes.selectExpr("max(node_id)", "max(tree_id)").first()
+        node_shift, tree_shift = (max(number or 0, 0) + 1 for number in highest)
+        shifts = dict.fromkeys(["node_id", "left_id", "right_id"], node_shift)
+        shifts["tree_id"] = tree_shift
+
+        def extended(own: DataFrame, others: DataFrame) -> DataFrame:
+            ids = {name: F.col(name) + shifts[name] for name in others.columns if name in shifts}
+            return own.unionByName(others.where(f"round_no > {after_round}").withColumns(ids))
+
+        splits, leaves = extended(self.splits, other.splits), extended(self.leaves, other.leaves)
+        return replace(self, splits=splits, leaves=leaves)

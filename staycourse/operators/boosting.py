@@ -38,7 +38,7 @@ from staycourse.operators.frequencies import bin_edges, distribution, value_coun
 from staycourse.operators.growing import BoostingParams, GrowingTree
 from staycourse.operators.iteration import dealt_for_passes
 from staycourse.operators.scoring import with_margins
-from staycourse.sources.folders import ScratchTable
+from staycourse.storage import ScratchTable
 
 log = logging.getLogger(__name__)
 

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from staycourse.columns import CLASSES
 from staycourse.functions.classes import class_name
-from staycourse.functions.sql import array_of, clamped, pick
+from staycourse.functions.sql import clamped, pick
 from staycourse.kernels.shapley import attribution_tables, look_up_attributions
 from staycourse.kernels.trees import to_matrix, to_vectors
 from staycourse.model import Model
-from staycourse.operators.frequencies import cells, distribution, quantiles, value_counts
+from staycourse.operators.frequencies import distribution, quantiles, value_counts
 from staycourse.operators.ordering import top_per_group
+from staycourse.operators.reshape import elements
 from staycourse.operators.scoring import with_predictions
 
 # How many features explain one row, how many describe a whole table, and a sample's size.
@@ -46,7 +47,9 @@ def with_attributions(vectors: DataFrame, model: Model, class_code: str) -> Data
             attributions = np.empty_like(values)
             for code in np.unique(codes):
                 chosen = codes == code
-                attributions[:, chosen] = look_up_attributions(tables(code), values.compress(chosen, 1))
+                attributions[:, chosen] = look_up_attributions(
+                    tables(code), values.compress(chosen, 1)
+                )
             yield to_vectors(attributions)
 
     explain = tree_attributions.asNondeterministic()
@@ -117,13 +120,13 @@ def waterfall(
     width = len(model.features)
     shown = min(steps - 1, width)
     rest = _sum(f"slice(ranked, {shown + 1}, {width})", "0D")
-    levels = f"transform(sequence(0, {shown + 1}), taken -> {_sum('slice(amounts, 1, taken)', 'base')})"
+    level = _sum("slice(amounts, 1, taken)", "base")
     per_step = (
         _with_ranking(explained)
         .selectExpr("*", "transform(ranking, position -> attributions[position]) AS ranked")
         .selectExpr("*", f"reverse(array_append(slice(ranked, 1, {shown}), {rest})) AS amounts")
         .selectExpr("*", f"{pick(model.base_values, 'predicted_code')} AS base")
-        .selectExpr("*", f"{levels} AS levels")
+        .selectExpr("*", f"transform(sequence(0, {shown + 1}), taken -> {level}) AS levels")
         .selectExpr("*", "posexplode_outer(amounts) AS (step, attribution)")
     )
     position = f"if(step = 0, NULL, ranking[{shown} - step])"
@@ -141,7 +144,7 @@ def waterfall(
 
 def mean_attributions(explained: DataFrame, model: Model, by: Sequence[str]) -> DataFrame:
     """Per group and feature: the group's rows and their mean absolute and signed attribution."""
-    means = cells(explained, "attributions", by).groupBy(*by, "position").agg(
+    means = elements(explained, "attributions", by).groupBy(*by, "position").agg(
         F.count("*").alias("row_count"),
         F.avg(F.abs("value")).alias("mean_abs_attribution"),
         F.avg("value").alias("mean_attribution"),

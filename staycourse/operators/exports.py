@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from staycourse.columns import HEADERS, RAW_COLUMNS
 from staycourse.functions import cells
 from staycourse.functions.sql import first_that_applies, literal
-from staycourse.operators.profile import for_every_name
-from staycourse.sources.folders import checkpointed
+from staycourse.operators.reshape import for_every_name
+from staycourse.storage import checkpointed
 
 LINE_KEY = ("file_id", "line_no")
 EXPORT_HEADERS = tuple(HEADERS[name] for name in (*RAW_COLUMNS, "target"))
@@ -23,6 +23,8 @@ LISTED_COLUMNS = 10
 
 _WIDTH = len(EXPORT_HEADERS)
 _TARGET = len(RAW_COLUMNS)
+_DELIMITER = literal(";")
+_IS_LONG = f"({cells.field_count('line', _DELIMITER)} > {_WIDTH})"
 
 # As in data frame libraries without nullable integers, one gap makes a column 'float'.
 _COLUMN_TYPE = first_that_applies(
@@ -32,14 +34,20 @@ _COLUMN_TYPE = first_that_applies(
 
 def _with_fields(lines: DataFrame) -> DataFrame:
     """The data lines with their unquoted ``fields``."""
-    texts = lines.where(cells.IS_DATA_LINE).selectExpr("*", f"{cells.without_line_end('line')} AS text")
-    return texts.selectExpr("*", f"{cells.split_fields('text', literal(';'))} AS fields")
+    return (
+        lines.where(cells.IS_DATA_LINE)
+        .selectExpr("*", f"{cells.without_line_end('line')} AS text")
+        .selectExpr("*", f"{cells.split_fields('text', _DELIMITER)} AS fields")
+    )
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
     """Every file's normalised ``headers``."""
-    texts = lines.where(cells.IS_HEADER_LINE).selectExpr("file_id", f"{cells.header_text('line')} AS text")
-    return texts.selectExpr("file_id", f"{cells.split_headers('text', literal(';'))} AS headers")
+    return (
+        lines.where(cells.IS_HEADER_LINE)
+        .selectExpr("file_id", f"{cells.header_text('line')} AS text")
+        .selectExpr("file_id", f"{cells.split_headers('text', _DELIMITER)} AS headers")
+    )
 
 
 def check_headers(lines: DataFrame) -> None:
@@ -73,14 +81,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def long_lines(lines: DataFrame) -> DataFrame:
     """The data lines that have more fields than the header."""
-    too_long = _with_fields(lines).where(f"size(fields) > {_WIDTH}")
+    too_long = lines.where(f"{cells.IS_DATA_LINE} AND {_IS_LONG}")
     return too_long.selectExpr(*LINE_KEY, "'long_line' AS reason", "line")
 
 
 def first_rows(lines: DataFrame, count: int) -> DataFrame:
     """The first lines of the export that fit its header, with their cells as text."""
-    fitting = _with_fields(lines).where(f"size(fields) <= {_WIDTH}").select(*LINE_KEY, "fields")
-    return fitting.orderBy(*LINE_KEY).limit(count).selectExpr(
+    fitting = lines.where(f"{cells.IS_DATA_LINE} AND NOT {_IS_LONG}")
+    return _with_fields(fitting.orderBy(*LINE_KEY).limit(count)).selectExpr(
         *LINE_KEY,
         *(
             f"{cells.cell_text(f'get(fields, {position})')} AS {name}"
@@ -107,7 +115,9 @@ def _kind_counts() -> list[Column]:
 
 def column_types(lines: DataFrame) -> DataFrame:
     """Per file and column: its missing and its non-numeric cells, and the type that they imply."""
-    headers = file_headers(lines).selectExpr("file_id", "posexplode_outer(headers) AS (position, header)")
+    headers = file_headers(lines).selectExpr(
+        "file_id", "posexplode_outer(headers) AS (position, header)"
+    )
     counts = _cells(lines).groupBy("file_id", "position").agg(*_kind_counts())
     return headers.join(counts, ["file_id", "position"], "left").selectExpr(
         "file_id",
@@ -133,13 +143,14 @@ def profile_report(census: DataFrame) -> DataFrame:
     typed = sums.withColumn("type", F.expr(_COLUMN_TYPE))
     columns = checkpointed(for_every_name(typed, EXPORT_HEADERS, "header").fillna(0))
     emptiest = columns.orderBy(F.desc("missing_cells"), "position").limit(LISTED_COLUMNS)
+    first = columns.where(f"position < {LISTED_COLUMNS}")
     sections = {
         "shape": columns.where("position = 0").selectExpr(
             f"stack(2, 'rows', cells, 'columns', {literal(_WIDTH)})"
         ),
         "target": census.where("label IS NOT NULL").select("label", "cells"),
         "missing": emptiest.select("header", "missing_cells"),
-        "column": columns.where(f"position < {LISTED_COLUMNS}").selectExpr("header", "position + 1"),
+        "column": first.selectExpr("header", "position + 1"),
         "type": columns.where("type IS NOT NULL").groupBy("type").count(),
     }
     tables = (items.select(F.lit(name), "*") for name, items in sections.items())

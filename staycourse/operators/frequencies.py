@@ -11,16 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycourse.operators.ordering import with_row_number, with_running_totals
-
-
-def cells(rows: DataFrame, vector: str, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per element of the SQL array ``vector``: its ``position``, from 0, and ``value``."""
-    return rows.selectExpr(*keep, f"posexplode_outer({vector}) AS (position, value)")
+from staycourse.operators.reshape import elements
 
 
 def value_counts(rows: DataFrame, vector: str, by: Sequence[str] = ()) -> DataFrame:
     """The ``row_count`` of each ``position`` and ``value``. Null is counted like a value."""
-    return cells(rows, vector, by).groupBy(*by, "position", "value").agg(F.count("*").alias("row_count"))
+    groups = elements(rows, vector, by).groupBy(*by, "position", "value")
+    return groups.agg(F.count("*").alias("row_count"))
 
 
 def by_frequency(counts: DataFrame) -> DataFrame:
@@ -71,6 +68,7 @@ def bin_edges(spread: DataFrame, max_bins: int) -> DataFrame:
     With few enough distinct values, each gets a bin of its own. Otherwise the bins hold similar
     numbers of rows.
     """
-    bin_no = f"if(kinds_total <= {max_bins}, kinds_before, known_before * {max_bins} DIV known_total)"
+    by_rank = f"known_before * {max_bins} DIV known_total"
+    bin_no = f"if(kinds_total <= {max_bins}, kinds_before, {by_rank})"
     binned = spread.where("value IS NOT NULL").groupBy("position", F.expr(bin_no))
     return binned.agg(F.min("value").alias("value")).select("position", "value")

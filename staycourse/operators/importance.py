@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staycourse.functions.cells import normalized_header
-from staycourse.sources.bundle import Bundle
+from staycourse.model import Bundle
 
 
 def feature_gains(bundle: Bundle) -> DataFrame:

@@ -8,10 +8,10 @@ so what is broadcast is bounded by twice the number of slices.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from staycourse.sources.folders import checkpointed
+from staycourse.storage import checkpointed
 
 Order = Sequence[str | Column]
 
@@ -31,11 +31,15 @@ def with_running_totals(
     pieces = sliced.groupBy("_slice", *group).agg(*(F.sum(name).alias(name) for name in amounts))
     all_pieces = Window.partitionBy(*group)
     earlier_pieces = all_pieces.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+
+    def sums_over(window: WindowSpec) -> Column:
+        return F.struct(*(F.sum(name).over(window).alias(name) for name in amounts))
+
     carried = pieces.select(
         F.struct("_slice", *group).alias("_piece"),
         F.count("*").over(all_pieces).alias("_pieces"),
-        F.struct(*(F.sum(name).over(earlier_pieces).alias(name) for name in amounts)).alias("_start"),
-        F.struct(*(F.sum(name).over(all_pieces).alias(name) for name in amounts)).alias("_total"),
+        sums_over(earlier_pieces).alias("_start"),
+        sums_over(all_pieces).alias("_total"),
     ).where("_pieces > 1")
 
     piece = Window.partitionBy("_slice", *group)

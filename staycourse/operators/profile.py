@@ -5,12 +5,12 @@ Each function reads the table once, however many columns it covers.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staycourse.functions.features import given_vector
-from staycourse.functions.sql import array_of, literal, nan_to_null, pick, quoted
-from staycourse.operators.frequencies import cells
+from staycourse.functions.sql import array_of, nan_to_null, pick, quoted
+from staycourse.operators.reshape import by_percent, elements, for_every_name
 
 # 2**14 registers put the standard error of a distinct count at 0.8%.
 SKETCH_BITS = 14
@@ -19,17 +19,6 @@ SKETCH_BITS = 14
 QUANTILE_ACCURACY = 4_000
 
 
-def numbered_names(spark: SparkSession, names: Sequence[str], column: str) -> DataFrame:
-    """One row per name, with its ``position`` from 0."""
-    return spark.sql(f"SELECT posexplode({literal(names)}) AS (position, {column})")
-
-
-def for_every_name(statistics: DataFrame, names: Sequence[str], column: str) -> DataFrame:
-    """Name the rows of a table with one row per ``position``, and give absent names an empty row."""
-    every_name = numbered_names(statistics.sparkSession, names, column)
-    return every_name.join(F.broadcast(statistics), "position", "left")
-
-
 def column_profile(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per column its type, its missing cells and their rank, with the totals of the table."""
     types = dict(rows.dtypes)
@@ -61,25 +50,32 @@ def column_profile(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 def table_shape(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row with the numbers of rows, of the named columns, and of missing cells in those."""
     return column_profile(rows, names).selectExpr(
-        "max(row_count) AS row_count", "count(*) AS column_count", "sum(missing_cells) AS missing_cells"
+        "max(row_count) AS row_count",
+        "count(*) AS column_count",
+        "sum(missing_cells) AS missing_cells",
     )
 
 
 def estimated_distinct_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per numeric column its exact ``known_count`` and a HyperLogLog ``distinct_estimate``."""
-    sketched = cells(rows, given_vector(names)).where("value IS NOT NULL").groupBy("position").agg(
+    known = elements(rows, given_vector(names)).where("value IS NOT NULL")
+    sketched = known.groupBy("position").agg(
         F.count("*").alias("known"),
         F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("value"), SKETCH_BITS)).alias("kinds"),
     )
     return for_every_name(sketched, names, "column_name").selectExpr(
-        "column_name", "coalesce(known, 0) AS known_count", "coalesce(kinds, 0) AS distinct_estimate"
+        "column_name",
+        "coalesce(known, 0) AS known_count",
+        "coalesce(kinds, 0) AS distinct_estimate",
     )
 
 
-def estimated_quantiles(rows: DataFrame, names: Sequence[str], percents: Sequence[int]) -> DataFrame:
+def estimated_quantiles(
+    rows: DataFrame, names: Sequence[str], percents: Sequence[int]
+) -> DataFrame:
     """Per numeric column and percentage, a value of the column that lies near that rank."""
     fractions = [percent / 100 for percent in percents]
-    sketched = cells(rows, given_vector(names)).groupBy("position").agg(
+    sketched = elements(rows, given_vector(names)).groupBy("position").agg(
         F.count("value").alias("known"),
         F.percentile_approx("value", fractions, QUANTILE_ACCURACY).alias("estimates"),
     )
@@ -89,15 +85,9 @@ def estimated_quantiles(rows: DataFrame, names: Sequence[str], percents: Sequenc
     )
 
 
-def by_percent(rows: DataFrame, percents: Sequence[int]) -> DataFrame:
-    """Spread the array ``estimates`` over one row per percentage, as ``pct`` and ``estimate``."""
-    spread = rows.selectExpr("*", f"posexplode({array_of(map(str, percents))}) AS (place, pct)")
-    return spread.withColumn("estimate", F.expr("estimates[place]")).drop("estimates", "place")
-
-
 def feature_means(vectors: DataFrame, names: Sequence[str], by: str) -> DataFrame:
     """Per group and feature: the group's rows, those that have the feature, and its mean."""
-    means = cells(vectors, "features", [by]).groupBy(by, "position").agg(
+    means = elements(vectors, "features", [by]).groupBy(by, "position").agg(
         F.count("*").alias("row_count"),
         F.count("value").alias("known_count"),
         F.avg("value").alias("mean_value"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from staycourse.operators.metrics import PREDICTED_AS
 from staycourse.operators.ordering import last_per_group, top_per_group, with_previous
-from staycourse.operators.profile import by_percent
+from staycourse.operators.reshape import by_percent
 
 REPORT_ORDER = ("recorded_at", "row_id")
 
@@ -38,7 +38,9 @@ def outcome_counts() -> list[Column]:
 
 def highest_risk(scored: DataFrame, by: str, count: int) -> DataFrame:
     """The ``count`` flagged students of each group who are most likely to drop out."""
-    return top_per_group(scored.where("risk_flag"), [by], [F.desc("p_dropout"), "student_no"], count)
+    return top_per_group(
+        scored.where("risk_flag"), [by], [F.desc("p_dropout"), "student_no"], count
+    )
 
 
 def flag_changes(scored: DataFrame) -> DataFrame:

@@ -37,14 +37,14 @@ def normalize_columns(rows: DataFrame) -> DataFrame:
 def by_position(rows: DataFrame) -> tuple[DataFrame, dict[str, str]]:
     """A table under neutral column names, and the neutral name of each real one.
 
-    Spark resolves names regardless of case, but ``Target`` and ``target`` are two columns of a file.
+    Spark ignores case in names, but ``Target`` and ``target`` are two columns of a file.
     """
     aliases = {name: f"_c{position}" for position, name in enumerate(rows.columns)}
     return rows.toDF(*aliases.values()), aliases
 
 
 def align_columns(rows: DataFrame, sources: Mapping[str, str]) -> DataFrame:
-    """Select columns by exact name. ``sources`` maps each new name, in order, to the present one."""
+    """Select columns by exact name. ``sources`` maps the new names, in order, to the old."""
     neutral, aliases = by_position(require_columns(rows, sources.values()))
     return neutral.selectExpr(*(aliases[name] for name in sources.values())).toDF(*sources)
 

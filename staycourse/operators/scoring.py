@@ -19,7 +19,7 @@ from staycourse.columns import (
 from staycourse.functions.classes import at_risk, class_name, most_probable, softmax
 from staycourse.functions.features import derived_vector, given_vector, required_flag
 from staycourse.functions.sql import array_of, literal, nan_to_null, quoted
-from staycourse.kernels.trees import RowSets, add_leaf_values, to_matrix, to_vectors
+from staycourse.kernels.trees import RowSets, add_leaf_values, enlarged, to_matrix, to_vectors
 from staycourse.model import Model
 from staycourse.operators.features import feature_vectors
 from staycourse.operators.schema import (
@@ -37,7 +37,7 @@ def with_margins(rows: DataFrame, model: Model) -> DataFrame:
 
     @F.arrow_udf("array<double>")
     def tree_margins(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for vectors in batches:
+        for vectors in enlarged(batches, pa.concat_arrays):
             margins = intercepts.repeat(len(vectors), axis=1)
             add_leaf_values(margins, trees.value, RowSets(to_matrix(vectors)))
             yield to_vectors(margins)

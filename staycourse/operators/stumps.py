@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from staycourse.columns import CLASSES
 from staycourse.functions.classes import class_name
 from staycourse.functions.sql import array_of, pick
-from staycourse.operators.frequencies import cells
 from staycourse.operators.ordering import with_running_totals
+from staycourse.operators.reshape import elements
 
 # At the start a row's cover is 4/9, so it takes three rows to reach a cover of 1.
 MIN_SIDE_ROWS = 3
@@ -33,7 +33,7 @@ def best_stumps(vectors: DataFrame, names: Sequence[str]) -> DataFrame:
         for state, test in {"known": "IS NOT NULL", "missing": "IS NULL"}.items()
         for code in codes
     }
-    counts = cells(vectors, "features", ["target_code"]).groupBy("position", "value").agg(
+    counts = elements(vectors, "features", ["target_code"]).groupBy("position", "value").agg(
         *(F.expr(count).alias(name) for name, count in amounts.items())
     )
     totals = with_running_totals(counts, ["position"], ["value"], list(amounts))

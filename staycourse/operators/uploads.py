@@ -26,7 +26,7 @@ from staycourse.model import STANDARD_FEATURES, Feature, Model
 from staycourse.operators.lookup import join_lookup
 from staycourse.operators.ordering import top_per_group
 from staycourse.operators.scoring import with_predictions
-from staycourse.sources.folders import checkpointed
+from staycourse.storage import checkpointed
 
 UPLOAD_LINE_KEY = ("upload_id", "line_no")
 
@@ -44,7 +44,7 @@ _LINE_FAULTS = {
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """The ``delimiter``, normalised ``headers`` and ``column_count`` of each file that has lines."""
+    """The ``delimiter``, normalised ``headers`` and ``column_count`` of each file with lines."""
     return (
         lines.where(cells.IS_HEADER_LINE)
         .selectExpr("upload_id", f"{cells.header_text('line')} AS text")
@@ -69,21 +69,27 @@ def header_columns(lines: DataFrame) -> DataFrame:
     )
 
 
-def _with_fields(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    """The data lines of the files in ``layouts``, with their layout and their ``fields``."""
+def _with_layout(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The data lines of the files in the stored table ``layouts``, each with its file's row."""
     shard = f"line_no DIV {LINES_PER_SHARD}"
-    joined = join_lookup(lines.where(cells.IS_DATA_LINE), layouts, "upload_id", shard)
-    texts = joined.withColumn("line", F.expr(cells.without_line_end("line")))
+    return join_lookup(lines, layouts, "upload_id", shard).where(cells.IS_DATA_LINE)
+
+
+def _with_fields(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """``_with_layout``, and each line's unquoted ``fields``."""
+    texts = _with_layout(lines, layouts).withColumn("line", F.expr(cells.without_line_end("line")))
     return texts.withColumn("fields", F.expr(cells.split_fields("line", "delimiter")))
 
 
 def file_shapes(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     """Per upload: its delimiter's name, its width, and its data, long and short lines."""
     layouts = checkpointed(file_headers(lines).drop("headers"))
-    counts = _with_fields(lines, layouts).groupBy("upload_id").agg(
+    width = F.expr(cells.field_count("line", "delimiter"))
+    measured = _with_layout(lines, layouts).withColumn("width", width)
+    counts = measured.groupBy("upload_id").agg(
         F.count("*").alias("data_lines"),
-        F.expr("count_if(size(fields) > column_count) AS long_lines"),
-        F.expr("count_if(size(fields) < column_count) AS short_lines"),
+        F.expr("count_if(width > column_count) AS long_lines"),
+        F.expr("count_if(width < column_count) AS short_lines"),
     )
     names = {mark: name for name, mark in cells.DELIMITERS.items()}
     shapes = uploads.select("upload_id").join(layouts, "upload_id", "left")
@@ -109,12 +115,16 @@ def file_cells(lines: DataFrame) -> DataFrame:
 
 def first_lines(lines: DataFrame, count: int) -> DataFrame:
     """Each file's first ``count`` data lines, numbered by ``row_no``."""
-    first = top_per_group(lines.where(cells.IS_DATA_LINE), ["upload_id"], ["line_no"], count, "row_no")
-    return first.selectExpr("upload_id", "row_no", "line_no", f"{cells.without_line_end('line')} AS line")
+    first = top_per_group(
+        lines.where(cells.IS_DATA_LINE), ["upload_id"], ["line_no"], count, "row_no"
+    )
+    return first.selectExpr(
+        "upload_id", "row_no", "line_no", f"{cells.without_line_end('line')} AS line"
+    )
 
 
 def _layouts(uploads: DataFrame, lines: DataFrame, features: Sequence[Feature]) -> DataFrame:
-    """Every upload with its header, the headers it ``needs`` and their ``places`` (-1 if absent)."""
+    """Every upload with its headers, those it ``needs`` and their ``places`` (-1 if absent)."""
     raw, engineered = literal(RAW_HEADERS.values()), literal(each.label for each in features)
     places = "transform(needs, name -> int(coalesce(array_position(headers, name), 0) - 1))"
     return (
@@ -140,7 +150,9 @@ def _with_numbers(lines: DataFrame, layouts: DataFrame, keep: Sequence[str] = ()
     """``_with_fields``, and the cells under the needed headers as ``numbers``, in needed order."""
     layouts = layouts.select("upload_id", "file_kind", "delimiter", "column_count", "places", *keep)
     # Named directly in the inner function, ``fields`` could be inlined and split anew per place.
-    needed = F.expr("transform(array(fields), own -> transform(places, place -> get(own, place)))[0]")
+    needed = F.expr(
+        "transform(array(fields), own -> transform(places, place -> get(own, place)))[0]"
+    )
     ordered = _with_fields(lines, layouts).withColumn("needed", needed)
     return ordered.withColumn("numbers", F.expr(cells.cell_numbers("needed")))
 
@@ -171,12 +183,13 @@ def check_uploads(
         f" min(if({test}, line_no, NULL)) AS first_bad_line)"
         for fault, test in _LINE_FAULTS.items()
     )
-    findings = _with_numbers(lines, layouts).groupBy("upload_id").agg(F.expr(faults).alias("faults"))
+    by_upload = _with_numbers(lines, layouts).groupBy("upload_id")
+    findings = by_upload.agg(F.expr(faults).alias("faults"))
     finding = "if(header_fault IS NULL, get(filter(faults, each -> each.bad_lines > 0), 0), NULL)"
     judged = layouts.join(findings, "upload_id", "left").withColumn("finding", F.expr(finding))
     return judged.selectExpr(
         "* EXCEPT (header_fault, faults, finding)",
-        "if(faults IS NULL, 'no_rows', coalesce(header_fault, finding.fault, 'accepted')) AS status",
+        "nvl2(faults, coalesce(header_fault, finding.fault, 'accepted'), 'no_rows') AS status",
         "coalesce(finding.bad_lines, 0) AS bad_lines",
         "finding.first_bad_line",
     )
@@ -206,10 +219,11 @@ def accepted_vectors(
     was_scored = f"arrays_overlap(headers, {literal(PREDICTION_HEADERS)})"
     accepted = accepted.withColumn("is_input", F.expr(f"if({was_scored}, {is_input}, NULL)"))
     fields = cells.padded("fields", "column_count")
+    input_fields = f"filter({fields}, (field, place) -> is_input[place])"
     return _with_numbers(lines, accepted, [*keep, "is_input"]).selectExpr(
         *UPLOAD_LINE_KEY,
         *keep,
-        f"if(is_input IS NULL, {fields}, filter({fields}, (_, place) -> is_input[place])) AS fields",
+        f"if(is_input IS NULL, {fields}, {input_fields}) AS fields",
         f"if(file_kind = 'raw', {derived}, numbers) AS features",
     )
 

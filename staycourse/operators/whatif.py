@@ -31,7 +31,7 @@ def _fill(feature: Feature, typical: bool) -> float:
 def complete_profiles(
     profiles: DataFrame, features: Sequence[Feature], keep: Sequence[str]
 ) -> DataFrame:
-    """Fill each missing or absent feature with its typical value, or 0 where ``use_typical`` is off.
+    """Fill missing and absent features with typical values, or 0 where ``use_typical`` is off.
 
     Entered values stay as they are, however unusual.
     """
@@ -41,7 +41,8 @@ def complete_profiles(
     def completed(feature: Feature) -> str:
         entered = nan_to_null(quoted(feature.name)) if feature.name in present else "NULL"
         typical, neutral = literal(_fill(feature, True)), literal(_fill(feature, False))
-        return f"coalesce({entered}, if({use_typical}, {typical}, {neutral})) AS {quoted(feature.name)}"
+        fill = f"if({use_typical}, {typical}, {neutral})"
+        return f"coalesce({entered}, {fill}) AS {quoted(feature.name)}"
 
     return profiles.selectExpr(*keep, *map(completed, features))
 
@@ -69,7 +70,8 @@ def compare_scenarios(
             for scenario, values in scenarios.items()
             if name in values
         )
-        return f"CASE scenario {cases} ELSE features[{position}] END" if cases else f"features[{position}]"
+        given = f"get(features, {position})"
+        return f"CASE scenario {cases} ELSE {given} END" if cases else given
 
     before = with_predictions(vectors, model).selectExpr(
         *keep,

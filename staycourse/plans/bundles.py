@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staycourse.operators.importance import base_values, feature_gains
 from staycourse.sources.bundle import load_bundle, save_bundle
-from staycourse.sources.folders import Outputs
+from staycourse.sources.outputs import Outputs
 
 
 def save_and_load_bundle(

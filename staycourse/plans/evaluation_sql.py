@@ -60,7 +60,8 @@ LEARNING_CURVE = f"""{_SCORED},
     ),
     staged AS (
         SELECT id, round_no, class_code, class_name = target AS is_true,
-            intercept + sum(leaf_value) OVER (PARTITION BY id, class_code ORDER BY round_no) AS margin
+            intercept + sum(leaf_value) OVER (PARTITION BY id, class_code ORDER BY round_no)
+                AS margin
         FROM steps JOIN model_classes USING (class_code) JOIN model_input USING (id)
     ),
     losses AS (

@@ -45,7 +45,9 @@ def top_contributions(
     vectors, model = load_prepared_rows(spark, data_dir, bundle_dir)
     explained = explain.for_predicted_class(vectors, model)
     strongest = explain.strongest_features(explained, model, ["row_id", "predicted_outcome"])
-    return strongest.select("row_id", "rank_no", "predicted_outcome", "feature_label", "attribution")
+    return strongest.select(
+        "row_id", "rank_no", "predicted_outcome", "feature_label", "attribution"
+    )
 
 
 def waterfall_steps(
@@ -61,7 +63,9 @@ def global_attribution(
 ) -> DataFrame:
     """Rank each outcome's twenty weightiest features over all prepared rows."""
     vectors, model = load_prepared_rows(spark, data_dir, bundle_dir)
-    leaders = explain.leading_features(explain.for_all_classes(vectors, model), model, ["class_code"])
+    leaders = explain.leading_features(
+        explain.for_all_classes(vectors, model), model, ["class_code"]
+    )
     return leaders.selectExpr(_CLASS_NAME, "rank_no", "feature", "mean_abs_attribution")
 
 
@@ -91,7 +95,8 @@ def explain_high_risk_rows(
 ) -> DataFrame:
     """Tell advisers which features, twelve at most, raise the risk in every flagged report."""
     model = load_model(spark, bundle_dir or data_dir)
-    flagged = with_predictions(_reports(spark, data_dir, model, "student_no"), model).where("risk_flag")
+    reports = _reports(spark, data_dir, model, "student_no")
+    flagged = with_predictions(reports, model).where("risk_flag")
     explained = explain.with_attributions(flagged, model, _RISK_CODE)
     keep = ["row_id", "student_no", "p_dropout"]
     reasons = explain.strongest_features(explained, model, keep, by_magnitude=False)
@@ -105,7 +110,9 @@ def course_risk_drivers(
 ) -> DataFrame:
     """Rank the twenty features that move the dropout margin most in each course's reports."""
     model = load_model(spark, bundle_dir or data_dir)
-    explained = explain.with_attributions(_reports(spark, data_dir, model, "course"), model, _RISK_CODE)
+    explained = explain.with_attributions(
+        _reports(spark, data_dir, model, "course"), model, _RISK_CODE
+    )
     return explain.leading_features(explained, model, ["course"]).select(
         "course", "rank_no", "feature", "row_count", "mean_abs_attribution", "mean_attribution"
     )

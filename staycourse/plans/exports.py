@@ -10,8 +10,9 @@ from staycourse.operators.features import derive_features
 from staycourse.operators.labels import label_index, with_label_codes
 from staycourse.operators.profile import table_shape
 from staycourse.plans.inputs import load_export
-from staycourse.sources.folders import Outputs, checkpointed
 from staycourse.sources.lines import read_export_lines
+from staycourse.sources.outputs import Outputs
+from staycourse.storage import checkpointed
 
 
 def read_training_export(
@@ -37,8 +38,7 @@ def profile_training_export(
     lines = read_export_lines(spark, location)
     exports.check_headers(lines)
     outputs = Outputs(spark, "profile_training_export", output_dir)
-    outputs.save("quarantine", exports.long_lines(lines))
-    outputs.save("preview", exports.first_rows(lines, 3))
+    outputs.save_all(quarantine=exports.long_lines(lines), preview=exports.first_rows(lines, 3))
     return exports.profile_report(checkpointed(exports.cell_census(lines)))
 
 
@@ -53,6 +53,8 @@ def build_model_table(
     records = load_export(spark, location, outputs, UNSCORABLE_REASON)
     mapping = outputs.save("label_mapping", label_index(records))
     coded = with_label_codes(derive_features(records, [*LINE_KEY, "target"]), mapping, LINE_KEY)
-    outputs.save("shape", table_shape(coded, [*FEATURES, "target_code"]))
-    outputs.save("preview", coded.orderBy(*LINE_KEY).limit(5))
+    outputs.save_all(
+        shape=table_shape(coded, [*FEATURES, "target_code"]),
+        preview=coded.orderBy(*LINE_KEY).limit(5),
+    )
     return coded

@@ -35,13 +35,16 @@ READABLE_LINES = f"""
     WHERE len(list_filter(cells[1:36], lambda cell: NOT {is_number("cell")})) = 0"""
 
 COLUMN_TYPES_BY_FILE = f"""
-    WITH files AS (SELECT file_id, {headers_of("';'")} AS headers FROM export_lines WHERE line_no = 1),
+    WITH files AS (
+        SELECT file_id, {headers_of("';'")} AS headers FROM export_lines WHERE line_no = 1
+    ),
     named AS (
         SELECT file_id, generate_subscripts(headers, 1) AS column_no, unnest(headers) AS header
         FROM files
     ),
     counts AS (SELECT file_id, column_no, {_CELL_COUNTS} FROM ({_CELLS}) GROUP BY 1, 2)
-    SELECT file_id, column_no::INT AS column_no, header, coalesce(missing_cells, 0) AS missing_cells,
+    SELECT file_id, column_no::INT AS column_no, header,
+        coalesce(missing_cells, 0) AS missing_cells,
         coalesce(text_cells, 0) AS text_cells, inferred_type
     FROM named LEFT JOIN counts USING (file_id, column_no)"""
 

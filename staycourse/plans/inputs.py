@@ -7,8 +7,8 @@ from staycourse.model import Model
 from staycourse.operators import exports
 from staycourse.operators.features import prepared_vectors
 from staycourse.sources.bundle import load_model
-from staycourse.sources.folders import Outputs
 from staycourse.sources.lines import read_export_lines
+from staycourse.sources.outputs import Outputs
 from staycourse.sources.tables import read_spread
 
 
@@ -31,7 +31,7 @@ def load_export(
 def load_prepared_rows(
     spark: SparkSession, data_dir: str, bundle_dir: str | None
 ) -> tuple[DataFrame, Model]:
-    """The feature vectors of ``prepared_rows``, taken as they are, and the model that orders them."""
+    """The feature vectors of ``prepared_rows``, as they are, and the model that orders them."""
     model = load_model(spark, bundle_dir or data_dir)
     rows = read_spread(spark, data_dir, "prepared_rows")
     return prepared_vectors(rows, ["row_id"], model.feature_names), model

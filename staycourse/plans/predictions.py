@@ -8,7 +8,7 @@ from staycourse.operators.explain import strongest_features
 from staycourse.operators.scoring import rank_classes, with_predictions
 from staycourse.plans.inputs import load_prepared_rows
 from staycourse.sources.bundle import load_features, load_model
-from staycourse.sources.folders import Outputs
+from staycourse.sources.outputs import Outputs
 from staycourse.sources.tables import read_table
 
 
@@ -36,7 +36,7 @@ def rank_class_probabilities(
 def financial_support_whatif(
     spark: SparkSession, data_dir: str, *, bundle_dir: str | None = None
 ) -> DataFrame:
-    """Show how each prepared row's risk would move with debt cleared, fees paid or a scholarship."""
+    """Show how each prepared row's risk moves with debt cleared, fees paid or a scholarship."""
     vectors, model = load_prepared_rows(spark, data_dir, bundle_dir)
     return whatif.compare_scenarios(vectors, model, ["row_id"], whatif.FINANCIAL_SUPPORT)
 

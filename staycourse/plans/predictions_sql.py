@@ -22,7 +22,8 @@ _SCENARIOS = """
     )
     FROM (
         SELECT *,
-            unnest(['none', 'clear_debt', 'pay_tuition', 'grant_scholarship', 'all_three']) AS scenario
+            unnest(['none', 'clear_debt', 'pay_tuition', 'grant_scholarship', 'all_three'])
+                AS scenario
         FROM prepared_rows
     )"""
 

@@ -9,7 +9,7 @@ from staycourse.operators.explain import SAMPLE_SIZE
 from staycourse.operators.ordering import with_row_number
 from staycourse.operators.sampling import sample_rows, with_split
 from staycourse.operators.scaling import fit_scaler
-from staycourse.sources.folders import Outputs
+from staycourse.sources.outputs import Outputs
 from staycourse.sources.tables import read_spread, read_table
 
 
@@ -22,7 +22,9 @@ def engineer_features(
     """
     students = read_table(spark, data_dir, "students")
     derived = features.derive_features(features.scorable(students), ["record_id", "target"])
-    Outputs(spark, "engineer_features", output_dir).save("quarantine", features.unscorable(students))
+    Outputs(spark, "engineer_features", output_dir).save(
+        "quarantine", features.unscorable(students)
+    )
     return derived.select("record_id", *FEATURES, "target")
 
 
@@ -53,14 +55,17 @@ def labelled_feature_vectors(
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign exactly a fifth of the trainable students to the test set, with exact class shares."""
-    rows = features.labelled_vectors(read_table(spark, data_dir, "students"), ["record_id", "target"])
+    rows = features.labelled_vectors(
+        read_table(spark, data_dir, "students"), ["record_id", "target"]
+    )
     return with_split(rows, ["record_id"]).select("record_id", "target", "split_name")
 
 
 def sample_for_explanation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw 600 trainable students at random, repeatably; the first is to be explained in detail."""
     students = features.trainable(read_table(spark, data_dir, "students"))
-    return sample_rows(students, ["record_id"], SAMPLE_SIZE).select("record_id", "draw_no", "target")
+    sample = sample_rows(students, ["record_id"], SAMPLE_SIZE)
+    return sample.select("record_id", "draw_no", "target")
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +78,8 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh the trainable students so that a rare outcome counts as much as a common one."""
-    rows = features.labelled_vectors(read_table(spark, data_dir, "students"), ["record_id", "target"])
+    rows = features.labelled_vectors(
+        read_table(spark, data_dir, "students"), ["record_id", "target"]
+    )
     weighted = labels.with_balanced_weights(rows, labels.class_sizes(rows))
     return weighted.select("record_id", "target", "weight")

@@ -15,7 +15,8 @@ ENGINEERED_FEATURES = f"SELECT record_id, {DERIVED}, target FROM students WHERE
 OFFENDING_CELLS = """
     SELECT record_id, column_name, 'missing' AS problem, NULL::VARCHAR AS found
     FROM (
-        SELECT record_id, unnest(['debtor', 'tuition_paid', 'scholarship', 'target']) AS column_name,
+        SELECT record_id,
+            unnest(['debtor', 'tuition_paid', 'scholarship', 'target']) AS column_name,
             unnest([debtor::VARCHAR, tuition_paid::VARCHAR, scholarship::VARCHAR, target]) AS cell
         FROM students
     )

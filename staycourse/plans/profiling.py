@@ -46,7 +46,9 @@ def column_modes_and_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the exact number of distinct values, the mode and the median of every raw column."""
     students = read_spread(spark, data_dir, "students")
     spread = frequencies.distribution(frequencies.value_counts(students, given_vector(RAW_COLUMNS)))
-    named = profile.for_every_name(frequencies.modes_and_medians(spread), RAW_COLUMNS, "column_name")
+    named = profile.for_every_name(
+        frequencies.modes_and_medians(spread), RAW_COLUMNS, "column_name"
+    )
     return named.fillna(0, ["distinct_count", "mode_count"]).select(
         "column_name", "distinct_count", "mode_value", "mode_count", "median_value"
     )

@@ -16,9 +16,10 @@ from staycourse.operators.input_checks import unseen_codes
 from staycourse.operators.scoring import score_records, with_predictions
 from staycourse.sources.bundle import load_features, load_model
 from staycourse.sources.delimited import write_delimited
-from staycourse.sources.folders import Outputs, new_folder, written
 from staycourse.sources.keyed_table import KeyedTable
+from staycourse.sources.outputs import Outputs
 from staycourse.sources.tables import read_spread, read_table
+from staycourse.storage import new_folder, written
 
 STUDENTS_PER_COURSE = 10
 
@@ -79,7 +80,8 @@ def unseen_category_codes(
     """List the codes in scorable reports that the model never met, and so can only guess at."""
     reports = features.scorable(read_table(spark, data_dir, "roster_rows"))
     derived = features.derive_features(reports, ["row_id"])
-    return unseen_codes(derived, load_features(spark, bundle_dir or data_dir), ["row_id"]).distinct()
+    trained = load_features(spark, bundle_dir or data_dir)
+    return unseen_codes(derived, trained, ["row_id"]).distinct()
 
 
 def course_risk_summary(
@@ -112,7 +114,9 @@ def highest_risk_per_course(
     """List each course's ten flagged students at greatest risk, judged by their latest report."""
     model = load_model(spark, bundle_dir or data_dir)
     keep = ["student_no", "course", *risk.REPORT_ORDER]
-    reports = features.feature_vectors(read_table(spark, data_dir, "roster_rows"), keep, model.feature_names)
+    reports = features.feature_vectors(
+        read_table(spark, data_dir, "roster_rows"), keep, model.feature_names
+    )
     scored = with_predictions(risk.current_reports(reports), model)
     return risk.highest_risk(scored, "course", STUDENTS_PER_COURSE).select(
         "course", "rank_no", "student_no", "row_id", "p_dropout"
@@ -126,7 +130,7 @@ def upsert_latest_risk(
     bundle_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Merge the reports, a month of arrivals at a time, into a table of each student's current risk.
+    """Merge the reports, a month of arrivals at a time, into a table of students' current risks.
 
     The table is ``latest_risk`` among the outputs, and later runs with the same ``output_dir`` keep
     merging into it. A report never replaces one that was recorded after it, so loads may be late,
@@ -141,10 +145,14 @@ def upsert_latest_risk(
     month = f"trunc({utc_date('received_at')}, 'month') AS month"
     model = load_model(spark, bundle_dir or data_dir)
     scored = score_records(roster.where("reason IS NULL"), model, [*keep, month])
-    loads = written(scored.select(*keep, *PREDICTION_COLUMNS, "month"), new_folder(spark, "loads"), ["month"])
+    loads = written(
+        scored.select(*keep, *PREDICTION_COLUMNS, "month"), new_folder(spark, "loads"), ["month"]
+    )
 
     schema = loads.drop("month").schema
-    table = KeyedTable(spark, outputs.path("latest_risk"), schema, ["student_no"], risk.REPORT_ORDER)
+    table = KeyedTable(
+        spark, outputs.path("latest_risk"), schema, ["student_no"], risk.REPORT_ORDER
+    )
     for (first_day,) in sorted(loads.select("month").distinct().collect()):
         table.upsert(loads.where(F.col("month") == first_day).drop("month"))
     return table.read().drop("recorded_at")

@@ -9,6 +9,7 @@ from staycourse.plans.shared_sql import (
     SCORABLE,
     scoring,
     unpivoted,
+    without_nan,
 )
 
 _DELIVERIES = f"SELECT delivery, {DERIVED} FROM roster_rows AS delivery WHERE {SCORABLE}"
@@ -23,7 +24,7 @@ SCORED_DELIVERIES = f"""{scoring(_DELIVERIES)}
     SELECT delivery.*, predicted_outcome, {PROBABILITIES}, risk_flag FROM scored"""
 
 PREDICTION_FILE_ROWS = f"""
-    SELECT DISTINCT ON (row_id) row_id, course, if(isnan(s1_grade), NULL, s1_grade) AS s1_grade,
+    SELECT DISTINCT ON (row_id) row_id, course, {without_nan("s1_grade")} AS s1_grade,
         nullif(target, '') AS target, nullif(advisor_note, '') AS advisor_note, predicted_outcome,
         p_dropout, CASE WHEN risk_flag THEN 'True' ELSE 'False' END AS risk_flag_text
     FROM ({SCORED_DELIVERIES})"""

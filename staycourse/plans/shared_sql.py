@@ -19,9 +19,14 @@ def each(template: str, names: Iterable[str]) -> str:
     return ", ".join(template.format(name=name, number=no) for no, name in enumerate(names, 1))
 
 
+def without_nan(name: str) -> str:
+    """A column with NaN made null. Parquet statistics omit NaN, so DuckDB may skip ``isnan``."""
+    return f"if(contains({name}::VARCHAR, 'nan'), NULL, {name})"
+
+
 def unpivoted(names: Iterable[str], kind: str = "DOUBLE") -> str:
     """Select items that give one row per column: its name, its number and its value or null."""
-    values = each(f"CASE WHEN NOT isnan({{name}}::DOUBLE) THEN {{name}}::{kind} END", names)
+    values = ", ".join(f"{without_nan(name)}::{kind}" for name in names)
     return f"""unnest({text_list(names)}) AS feature,
         unnest([{each("{number}", names)}]) AS feature_no, unnest([{values}]) AS value"""
 
@@ -37,7 +42,7 @@ def _unit_ratio(units: str, enrolled: str) -> str:
 
 
 _FORMULAS = {
-    **{name: f"if(isnan({name}), NULL, {name})" for name in GRADES + RATES},
+    **{name: without_nan(name) for name in GRADES + RATES},
     **{name: f"trunc({name})" for name in FLAGS},
     "approval_ratio_1st": _unit_ratio("s1_approved", "s1_enrolled"),
     "approval_ratio_2nd": _unit_ratio("s2_approved", "s2_enrolled"),
@@ -110,7 +115,7 @@ def scoring(rows: str) -> str:
     walk(id, node_id) AS (
         SELECT id, unnest((SELECT list(node_id) FROM roots)) FROM model_input
         UNION ALL
-        SELECT id, CASE WHEN coalesce(value < threshold, missing_left) THEN left_id ELSE right_id END
+        SELECT id, if(coalesce(value < threshold, missing_left), left_id, right_id)
         FROM walk JOIN model_splits USING (node_id) JOIN inputs USING (id, feature)
     ),
     reached AS (SELECT * FROM walk JOIN model_leaves USING (node_id)),
@@ -173,7 +178,8 @@ def explaining(rows: str, classes: str = "true") -> str:
     ),
     patterns AS MATERIALIZED (
         SELECT id, class_code, leaf_id,
-            bit_or(flag * coalesce(value >= at_least AND value < below, takes_missing)::INT) AS passed
+            bit_or(flag * coalesce(value >= at_least AND value < below, takes_missing)::INT)
+                AS passed
         FROM asked JOIN inputs USING (id) JOIN players USING (class_code, feature)
         GROUP BY ALL
     ),

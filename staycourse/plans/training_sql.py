@@ -10,7 +10,8 @@ def _score(rows: str, hits: str) -> str:
 
 BEST_FIRST_SPLITS = f"""
     WITH judged AS (
-        SELECT *, unnest(['Dropout', 'Enrolled', 'Graduate']) AS class_name FROM ({STUDENT_FEATURES})
+        SELECT *, unnest(['Dropout', 'Enrolled', 'Graduate']) AS class_name
+        FROM ({STUDENT_FEATURES})
     ),
     counts AS (
         SELECT class_name, feature, value, count(*) AS n, count(*) FILTER (target = class_name) AS c

@@ -11,8 +11,9 @@ from staycourse.operators.scoring import score_batch
 from staycourse.operators.uploads import UPLOAD_LINE_KEY
 from staycourse.sources.bundle import load_features, load_model
 from staycourse.sources.delimited import read_delimited, write_delimited, write_scored_uploads
-from staycourse.sources.folders import Outputs, checkpointed
 from staycourse.sources.lines import read_upload_lines, read_uploads
+from staycourse.sources.outputs import Outputs
+from staycourse.storage import checkpointed
 
 PREVIEW_LINES = 5
 PREVIEW_PREDICTIONS = 50
@@ -38,7 +39,9 @@ def preview_uploads(spark: SparkSession, location: str) -> DataFrame:
     return uploads.first_lines(read_upload_lines(spark, location), PREVIEW_LINES)
 
 
-def missing_upload_columns(spark: SparkSession, location: str, *, file_kind: str = "raw") -> DataFrame:
+def missing_upload_columns(
+    spark: SparkSession, location: str, *, file_kind: str = "raw"
+) -> DataFrame:
     """Name every header that an upload needs, given its kind, and lacks."""
     return uploads.absent_columns(*read_uploads(spark, location, file_kind))
 
@@ -78,13 +81,12 @@ def score_uploads(
     files, lines = read_uploads(spark, location, file_kind, risk_threshold)
     checked = checkpointed(uploads.check_uploads(files, lines, model.features))
     outputs = Outputs(spark, "score_uploads", output_dir)
-    outputs.save("rejected", uploads.rejections(checked))
-
     kept = [*UPLOAD_LINE_KEY, "fields", "predicted_code", *PREDICTION_COLUMNS]
     scored = outputs.save("predictions", uploads.score_accepted(checked, lines, model).select(kept))
-    outputs.save("summary", scored.groupBy("upload_id").agg(*outcome_counts()))
-    outputs.save(
-        "preview", top_per_group(scored, ["upload_id"], ["line_no"], PREVIEW_PREDICTIONS, "row_no")
+    outputs.save_all(
+        rejected=uploads.rejections(checked),
+        summary=scored.groupBy("upload_id").agg(*outcome_counts()),
+        preview=top_per_group(scored, ["upload_id"], ["line_no"], PREVIEW_PREDICTIONS, "row_no"),
     )
     write_scored_uploads(scored, checked, outputs.path("files"))
     return scored.select(*UPLOAD_LINE_KEY, *PREDICTION_COLUMNS)

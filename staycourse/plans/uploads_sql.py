@@ -31,7 +31,8 @@ _FILES = f"""
         ) = 1
     ),
     file_columns AS (
-        SELECT upload_id, generate_subscripts(headers, 1)::INT AS column_no, unnest(headers) AS header
+        SELECT upload_id, generate_subscripts(headers, 1)::INT AS column_no,
+            unnest(headers) AS header
         FROM files
     ),
     data_lines AS (
@@ -54,7 +55,8 @@ _FILES = f"""
     lacking AS (SELECT * FROM needs ANTI JOIN file_columns USING (upload_id, header)),
     needed_cells AS (SELECT * FROM file_cells JOIN needs USING (upload_id, header)),
     faults(upload_id, precedence, status, line_no) AS (
-        SELECT upload_id, 1, 'no_rows', NULL::BIGINT FROM uploads ANTI JOIN data_lines USING (upload_id)
+        SELECT upload_id, 1, 'no_rows', NULL::BIGINT FROM uploads
+            ANTI JOIN data_lines USING (upload_id)
         UNION SELECT upload_id, 2, 'duplicate_column', NULL FROM file_columns
             GROUP BY upload_id, header HAVING count(*) > 1
         UNION SELECT upload_id, 3, 'missing_column', NULL FROM lacking

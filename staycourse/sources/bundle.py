@@ -1,6 +1,5 @@
 """A model at rest: four Parquet tables that hold all that scoring and explaining need."""
 
-from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 import numpy as np
@@ -8,13 +7,12 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from staycourse.columns import CLASSES
 from staycourse.functions.sql import pick
 from staycourse.kernels.trees import LEAF, NODE
-from staycourse.model import MAX_DEPTH, MAX_FEATURES, MAX_NODES, Feature, Model
-from staycourse.sources.folders import Versions
+from staycourse.model import MAX_DEPTH, MAX_FEATURES, MAX_NODES, Bundle, Feature, Model
+from staycourse.sources.outputs import Versions, write_together
 from staycourse.sources.tables import has_table, table_path
 
 _NODE_KEY = "node_id bigint, tree_id bigint, round_no int, class_code int"
@@ -32,32 +30,13 @@ class BundleError(ValueError):
     """A bundle lacks a required part, or its parts do not fit together."""
 
 
-@dataclass(frozen=True)
-class Bundle:
-    """The tables of a model. ``classes`` maps names to codes and codes to names."""
-
-    splits: DataFrame
-    leaves: DataFrame
-    features: DataFrame
-    classes: DataFrame
-
-    @property
-    def nodes(self) -> DataFrame:
-        """Splits and leaves together; what does not apply to a node is null."""
-        return self.splits.unionByName(self.leaves, allowMissingColumns=True)
-
-    def up_to_round(self, round_no: int) -> "Bundle":
-        """The model as it was after a boosting round."""
-        reached = F.col("round_no") <= round_no
-        return replace(self, splits=self.splits.where(reached), leaves=self.leaves.where(reached))
-
-
 def save_bundle(bundle: Bundle, path: str) -> None:
     """Save a bundle. It replaces an earlier one at ``path`` only once it is completely written."""
-    versions = Versions(bundle.splits.sparkSession, path)
+    spark = bundle.splits.sparkSession
+    versions = Versions(spark, path)
     with versions.publish(versions.next_number) as folder:
-        for part in SCHEMAS:
-            getattr(bundle, part).write.parquet(table_path(folder, f"model_{part}"))
+        tables = {table_path(folder, f"model_{part}"): getattr(bundle, part) for part in SCHEMAS}
+        write_together(spark, tables)
 
 
 def load_bundle(spark: SparkSession, path: str) -> Bundle:

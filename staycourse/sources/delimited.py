@@ -1,7 +1,6 @@
-"""Delimited files of one layout through Spark's CSV reader and writer, as spreadsheets quote them."""
+"""Read and write delimited files, quoted as spreadsheet programs quote them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staycourse.columns import PREDICTION_HEADERS, PROBABILITY_COLUMNS
@@ -39,8 +38,8 @@ def read_delimited(
 ) -> DataFrame:
     """Read files that share one header, under its normalised names. A malformed value is an error.
 
-    Without a ``delimiter`` it is detected. Without a ``schema``, one pass over all rows infers it: a
-    column is text if some cell is not a number, bigint if all are whole numbers, and else double.
+    Without a ``delimiter`` it is detected. Without a ``schema``, one pass over all rows infers it:
+    a column is text if some cell is not a number, bigint if all are whole numbers, and else double.
     ``multi_line`` allows line feeds within quotes, at the price of one task per file.
     """
     options = {"sep": delimiter or detect_delimiter(spark, path), "multiLine": multi_line}
@@ -63,10 +62,16 @@ def read_delimited(
 
 
 def _cell_kinds(texts: DataFrame) -> list[set[str]]:
-    """For each column of texts, which of the four kinds of cell occur in it."""
+    """For each column of texts, which of the four kinds of cell occur in it.
+
+    A whole number beyond 64 bits is most likely an identifier, and is kept whole as text.
+    """
     spread = texts.selectExpr(f"posexplode({array_of(texts.columns)}) AS (position, cell)")
+    found = spread.selectExpr("*", f"{cells.cell_kind('cell')} AS kind").selectExpr(
+        "position", "if(kind = 'integer' AND try_cast(cell AS bigint) IS NULL, 'text', kind)"
+    )
     kinds = [set() for _ in texts.columns]
-    for position, kind in spread.selectExpr("position", cells.cell_kind("cell")).distinct().collect():
+    for position, kind in found.distinct().collect():
         kinds[position].add(kind)
     return kinds
 

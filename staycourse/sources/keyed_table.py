@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from staycourse.operators.ordering import last_per_group
-from staycourse.sources.folders import Versions
+from staycourse.sources.outputs import Versions
 from staycourse.sources.tables import read_parts
 
 # Every version whose number is a multiple of this holds the whole table. The versions in between

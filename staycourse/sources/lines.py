@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staycourse.columns import RISK_THRESHOLD
-from staycourse.sources.folders import new_folder, written
 from staycourse.sources.tables import has_table, read_spread, read_table
+from staycourse.storage import new_folder, written
 
 FILE_KINDS = ("raw", "engineered")
 
@@ -36,7 +36,8 @@ def read_text_files(spark: SparkSession, paths: str | list[str]) -> tuple[DataFr
     blocks = pieces.groupBy("file_name", "block").agg(
         F.min("serial").alias("first"), F.count("*").alias("size")
     )
-    lines_before = F.sum("size").over(Window.partitionBy("file_name").orderBy("block")) - F.col("size")
+    so_far = Window.partitionBy("file_name").orderBy("block")
+    lines_before = F.sum("size").over(so_far) - F.col("size")
     shifts = blocks.withColumn("shift", lines_before - F.col("first") + 1).join(files, "file_name")
     lines = pieces.join(shifts, ["file_name", "block"])
     return files, lines.selectExpr("file_id", "serial + shift AS line_no", "line")

@@ -6,10 +6,10 @@ from contextlib import closing
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from staycourse.sources.folders import exists
+from staycourse.storage import exists
 
 MAX_FOOTERS_READ = 16
-MIN_TASK_ROWS = 7_000
+MIN_TASK_ROWS = 12_000
 
 
 def table_path(data_dir: str, name: str) -> str:

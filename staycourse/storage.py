@@ -1,20 +1,15 @@
-"""Where jobs keep intermediate tables and results.
+"""Paths on any Hadoop file system, and intermediate tables in the cluster's shared folder.
 
-Everything lies on storage that all executors share, so losing an executor loses no finished work.
-Nothing is ever overwritten: a result goes to a new folder, or becomes a new version.
+Nothing is kept on an executor alone, so losing one loses no finished work.
 """
 
-import logging
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-log = logging.getLogger(__name__)
-
 
 def _located(spark: SparkSession, path: str) -> tuple:
     """The Hadoop file system that holds a path, and the path in its terms."""
@@ -39,6 +34,19 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.getFileStatus(location).isFile()
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if it does not exist."""
+    files, location = _located(spark, folder)
+    entries = files.listStatus(location) if files.exists(location) else []
+    return sorted(entry.getPath().getName() for entry in entries)
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, which must not exist yet."""
+    files, location = _located(spark, path)
+    files.create(location, False).close()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
@@ -83,60 +91,3 @@ class ScratchTable:
         self.rows.unpersist()
         files, location = _located(self.rows.sparkSession, self._path)
         files.delete(location, True)
-
-
-class Outputs:
-    """The folder in which one job leaves its tables: ``output_dir``, or else a new shared one."""
-
-    def __init__(self, spark: SparkSession, job: str, output_dir: str | None = None):
-        self.root = output_dir or new_folder(spark, job)
-        log.info("%s writes to %s", job, self.root)
-
-    def path(self, name: str) -> str:
-        """The location of one output."""
-        return f"{self.root}/{name}"
-
-    def save(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write a table, which must not exist yet, and return it as written."""
-        return written(rows, self.path(name))
-
-    def save_version(self, name: str, rows: DataFrame) -> None:
-        """Write the next version of a table, for jobs that run again in the same folder."""
-        versions = Versions(rows.sparkSession, self.path(name))
-        with versions.publish(versions.next_number) as path:
-            rows.write.parquet(path)
-
-
-class Versions:
-    """Numbered results below one folder, for one writer at a time.
-
-    A version counts once its marker in ``_commits`` exists. A writer that is stopped leaves an
-    unmarked folder that no reader looks at, so no rename or deletion has to be atomic.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self._spark = spark
-        self._root = root
-        files, commits = _located(spark, f"{root}/_commits")
-        markers = files.listStatus(commits) if files.exists(commits) else []
-        names = sorted(marker.getPath().getName() for marker in markers)
-        self.paths = {int(name.partition("-")[0]): f"{root}/{name}" for name in names}
-
-    @property
-    def next_number(self) -> int:
-        """The number after the highest so far; 0 at first."""
-        return max(self.paths, default=-1) + 1
-
-    @property
-    def latest(self) -> str | None:
-        """The folder of the highest version, if there is one."""
-        return self.paths.get(self.next_number - 1)
-
-    @contextmanager
-    def publish(self, number: int) -> Iterator[str]:
-        """Give a new folder to fill, and make it version ``number`` if that succeeds."""
-        name = f"{number:08d}-{uuid.uuid4().hex}"
-        yield f"{self._root}/{name}"
-        files, marker = _located(self._spark, f"{self._root}/_commits/{name}")
-        files.create(marker, False).close()
-        self.paths[number] = f"{self._root}/{name}"

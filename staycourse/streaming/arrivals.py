@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from staycourse.columns import FEATURES, INTEGER_COLUMNS, RAW_COLUMNS
-from staycourse.sources.folders import is_file
 from staycourse.sources.tables import table_path
+from staycourse.storage import is_file
 
 SCHEMAS = {
     "roster_rows": [
@@ -54,8 +54,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_file_names(spark: SparkSession, folder: str) -> DataFrame:
     """The ``path`` of every file that appears below a folder. Contents are not read."""
     schema = "path string, modificationTime timestamp, length bigint, content binary"
-    reader = spark.readStream.format("binaryFile").schema(schema).option("recursiveFileLookup", True)
-    return reader.option("maxFilesPerTrigger", BATCH_FILES).load(folder).select("path")
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=BATCH_FILES)
+    return reader.load(folder, "binaryFile", schema).select("path")
 
 
 def each_once(stream: DataFrame, key: str) -> DataFrame:

@@ -15,9 +15,10 @@ from staycourse.operators.scoring import with_predictions
 from staycourse.operators.whatif import answer_profiles
 from staycourse.sources.bundle import load_features, load_model
 from staycourse.sources.delimited import write_scored_uploads
-from staycourse.sources.folders import Outputs, checkpointed, literal_path
 from staycourse.sources.lines import files_as_uploads
+from staycourse.sources.outputs import Outputs
 from staycourse.sources.tables import read_parts, read_spread
+from staycourse.storage import checkpointed, literal_path
 from staycourse.streaming.arrivals import each_once, stream_file_names, stream_table
 from staycourse.streaming.sinks import append_rows, publish_batches, upsert_rows
 
@@ -49,7 +50,9 @@ def stream_score_roster(
     roster = stream_table(spark, data_dir, "roster_rows")
     scored = _scored_once(roster, load_model(spark, bundle_dir or data_dir), ["student_no"])
     append_rows(features.unscorable(roster), outputs, "quarantine")
-    return append_rows(scored.select("row_id", "student_no", *PREDICTION_COLUMNS), outputs, "scores")
+    return append_rows(
+        scored.select("row_id", "student_no", *PREDICTION_COLUMNS), outputs, "scores"
+    )
 
 
 def stream_daily_risk_counts(
@@ -97,7 +100,9 @@ def stream_confusion_matrix(
     outputs = Outputs(spark, "stream_confusion_matrix", output_dir)
     model = load_model(spark, bundle_dir or data_dir)
     roster = stream_table(spark, data_dir, "roster_rows")
-    examples = each_once(features.labelled_vectors(roster, ["row_id"], model.feature_names), "row_id")
+    examples = each_once(
+        features.labelled_vectors(roster, ["row_id"], model.feature_names), "row_id"
+    )
     cells = metrics.confusion_cells(metrics.confusion_counts(with_predictions(examples, model)))
     return upsert_rows(cells, outputs, "confusion", ["true_outcome", "predicted_outcome"])
 
@@ -109,7 +114,7 @@ def stream_input_quality(
     bundle_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Keep ``input_quality``: per feature, the missing values and unseen codes of all deliveries."""
+    """Keep ``input_quality``: per feature, the gaps and unseen codes of all deliveries."""
     outputs = Outputs(spark, "stream_input_quality", output_dir)
     derived = features.derive_features(stream_table(spark, data_dir, "roster_rows"))
     counts = input_quality(derived, load_features(spark, bundle_dir or data_dir))
@@ -128,7 +133,9 @@ def stream_whatif_answers(
     model = load_model(spark, bundle_dir or data_dir)
     profiles = each_once(stream_table(spark, data_dir, "whatif_profiles"), "profile_id")
     keep = ["profile_id", "predicted_outcome", *PROBABILITY_COLUMNS]
-    reasons = strongest_features(answer_profiles(profiles, model, ["profile_id"]), model, keep, count=1)
+    reasons = strongest_features(
+        answer_profiles(profiles, model, ["profile_id"]), model, keep, count=1
+    )
     answers = reasons.selectExpr(*keep, "feature AS top_feature", "attribution AS top_attribution")
     return append_rows(answers, outputs, "answers")
 

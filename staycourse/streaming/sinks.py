@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from staycourse.sources.folders import Outputs, Versions
 from staycourse.sources.keyed_table import KeyedTable
+from staycourse.sources.outputs import Outputs, Versions
 
 # State grows with the keys seen, so unless the session says otherwise it is kept off the heap.
 STATE_SETTINGS = {

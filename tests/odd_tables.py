@@ -1,4 +1,4 @@
-"""A small data folder that is far dirtier than real data. Everything in it is made up for the tests.
+"""A small data folder, far dirtier than real data. Everything in it is made up for the tests.
 
 It has gaps in every column, ties, redelivered and late rows, one student and one course with a
 third of the rows, and files with every fault that the readers must cope with.
@@ -24,7 +24,16 @@ from staycourse.columns import (
 )
 from staycourse.functions.cells import BOM
 
-TARGETS = [*CLASSES * 6, None, "", "dropout", " Enrolled", "Échange", "\N{GRADUATION CAP}", "\N{FULLWIDTH TILDE}"]
+TARGETS = [
+    *CLASSES * 6,
+    None,
+    "",
+    "dropout",
+    " Enrolled",
+    "Échange",
+    "\N{GRADUATION CAP}",
+    "\N{FULLWIDTH TILDE}",
+]
 NOTES = [
     None,
     "",
@@ -47,7 +56,9 @@ NOTES = [
     "long, " * 4_000,
 ]
 NUMBER_SPELLINGS = ["{}", "{}", "{}", "{}", " {} ", "+{}", "{}e0", "0{}"]
-NOT_NUMBERS = ["12,5", "n/a", " ", "Infinity", "1d", "0x10", "1 2", ".", "-", "1e", "٣", "\t4", "nan"]
+NOT_NUMBERS = [
+    "12,5", "n/a", " ", "Infinity", "1d", "0x10", "1 2", ".", "-", "1e", "٣", "\t4", "nan"
+]
 NEVER_MISSING = ("gender", "daytime", "marital_status", "application_mode")
 START = datetime(2025, 9, 29, 22, tzinfo=UTC)
 
@@ -78,8 +89,8 @@ def _records(chance: random.Random, names: tuple[str, ...], count: int, **option
 
 def _line(chance: random.Random, fields: list[str], delimiter: str) -> str:
     def spelt(field: str) -> str:
-        must_quote = any(mark in field for mark in ',;\t|"')
-        return '"' + field.replace('"', '""') + '"' if must_quote or chance.random() < 0.01 else field
+        is_quoted = any(mark in field for mark in ',;\t|"') or chance.random() < 0.01
+        return '"' + field.replace('"', '""') + '"' if is_quoted else field
 
     return delimiter.join(map(spelt, fields))
 
@@ -101,7 +112,9 @@ def _file(chance: random.Random, names: list[str], delimiter: str, count: int, f
     """The numbered lines of one file, about a fifth of which have the fault."""
     headers = [HEADERS.get(name, name) for name in names]
     headers = [
-        chance.choice([header] * 5 + [f"{header}\t", f" {BOM}{header}", header.replace(" ", "\xa0 ")])
+        chance.choice(
+            [header] * 5 + [f"{header}\t", f" {BOM}{header}", header.replace(" ", "\xa0 ")]
+        )
         for header in headers
     ]
     lines = [chance.choice(["", BOM]) + _line(chance, headers, delimiter)]
@@ -166,7 +179,9 @@ def _roster(chance: random.Random) -> list[dict]:
             **record,
             "row_id": number,
             "student_no": chance.choice([7] * 20 + [None] * 3 + list(range(100, 140))),
-            "recorded_at": chance.choice([None, *(START + timedelta(hours=h) for h in range(0, 90, 5))]),
+            "recorded_at": chance.choice(
+                [None, *(START + timedelta(hours=h) for h in range(0, 90, 5))]
+            ),
             "received_at": START + timedelta(days=chance.choice([0, 1, 32, 300]), hours=number % 4),
             "target": chance.choice(TARGETS),
             "advisor_note": NOTES[number % len(NOTES)],
@@ -182,7 +197,12 @@ def write_odd_tables(folder: Path, template_dir: str) -> None:
     uploads, upload_lines = _uploads(chance)
     faults = {"": 20, "long": 12, "text": 70, "flag": 12, "short": 12, "empty": 0}
     profiles = [
-        {**record, "profile_id": number, "submitted_at": START, "use_typical": [None, True, False][number % 3]}
+        {
+            **record,
+            "profile_id": number,
+            "submitted_at": START,
+            "use_typical": [None, True, False][number % 3],
+        }
         for number, record in enumerate(_records(chance, FEATURES, 20, gap_rate=0.7) + [{}] * 3)
     ]
     tables = {
@@ -192,7 +212,9 @@ def write_odd_tables(folder: Path, template_dir: str) -> None:
         ],
         "roster_rows": _roster(chance),
         "prepared_rows": [
-            {**record, "row_id": number} for number, record in enumerate(_records(chance, FEATURES, 30) + [{}])
+            {**record, "row_id": number} for number, record in enumerate(
+                _records(chance, FEATURES, 30) + [{}]
+            )
         ],
         "whatif_profiles": profiles + profiles[:4],
         "uploads": uploads,

@@ -24,7 +24,8 @@ def random_model(chance: random.Random, feature_count: int, rounds: int, depth:
             if level == depth or chance.random() < 0.15:
                 nodes.append((LEAF, 0, False, 0, 0, chance.uniform(-1, 1), *tail))
                 continue
-            question = chance.randrange(feature_count - 1), chance.randint(0, 4), chance.random() < 0.5
+            feature = chance.randrange(feature_count - 1)
+            question = feature, chance.randint(0, 4), chance.random() < 0.5
             nodes.append((*question, len(pending), len(pending) + 1, 0.0, *tail))
             left_cover = cover * chance.uniform(0.05, 0.95)
             pending.extend([(left_cover, level + 1), (cover - left_cover, level + 1)])
@@ -59,7 +60,9 @@ def shapley_values(model: Model, code: int, row: list) -> list[float]:
     worth = {frozenset(each): margin(model, code, row, each) for each in coalitions}
     return [
         sum(
-            (worth[others | {feature}] - worth[others]) / (count * math.comb(count - 1, len(others)))
+            (worth[others | {feature}] - worth[others]) / (
+                count * math.comb(count - 1, len(others))
+            )
             for others in worth
             if feature not in others
         )
@@ -126,7 +129,10 @@ def logistic_optimum(values: np.ndarray, labels: np.ndarray) -> np.ndarray:
         gradient = (errors.T @ design).ravel() + penalty * solution.ravel()
         hessian = np.block(
             [
-                [design.T * (weights * odds[:, a] * ((a == b) - odds[:, b])) @ design for b in range(3)]
+                [
+                    design.T * (weights * odds[:, a] * ((a == b) - odds[:, b])) @ design
+                    for b in range(3)
+                ]
                 for a in range(3)
             ]
         )

@@ -16,7 +16,9 @@ def test_the_help_lists_every_job():
     assert all(name in listing for name in cli.available_jobs())
 
 
-@pytest.mark.parametrize("words", [["gain_importance", ".", "--seed", "1"], ["score_arrivals", "."]])
+@pytest.mark.parametrize(
+    "words", [["gain_importance", ".", "--seed", "1"], ["score_arrivals", "."]]
+)
 def test_foreign_and_absent_options_are_refused(words):
     with pytest.raises(SystemExit):
         cli.build_parser().parse_args(words)
@@ -25,7 +27,15 @@ def test_foreign_and_absent_options_are_refused(words):
 def test_a_model_is_trained_and_then_used(spark, small_dir, tmp_path, capsys):
     model = ["--bundle-dir", f"{tmp_path}/model"]
     settings = ["--rounds", "2", "--max-depth", "2"]
-    run(spark, "train_and_save_bundle", small_dir, *model, *settings, "--result", f"{tmp_path}/nodes")
+    run(
+        spark,
+        "train_and_save_bundle",
+        small_dir,
+        *model,
+        *settings,
+        "--result",
+        f"{tmp_path}/nodes",
+    )
     assert load_model(spark, f"{tmp_path}/model").rounds == 2
     assert spark.read.parquet(f"{tmp_path}/nodes").count() <= 6 * 7
 

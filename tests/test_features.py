@@ -17,7 +17,10 @@ from tests.support import tuples
 
 def raw_records(spark, changes):
     """One record of ones per entry, with the entry's columns changed."""
-    rows = [[number, *(each.get(name, 1.0) for name in RAW_COLUMNS)] for number, each in enumerate(changes)]
+    rows = [
+        [number, *(each.get(name, 1.0) for name in RAW_COLUMNS)]
+        for number, each in enumerate(changes)
+    ]
     return spark.createDataFrame(rows, ", ".join(["id int", *(f"{n} double" for n in RAW_COLUMNS)]))
 
 
@@ -26,8 +29,13 @@ def value_of(spark, expression):
 
 
 def test_ratios_are_guarded_and_clamped_and_keep_gaps(spark):
-    cases = [(0.0, 0.0), (3.0, 0.0), (7.0, 5.0), (-1.0, 5.0), (2.0, 8.0), (None, 5.0), (3.0, math.nan)]
-    changes = [{"s1_approved": a, "s1_enrolled": e, "s2_evaluations": a, "s2_enrolled": e} for a, e in cases]
+    cases = [
+        (0.0, 0.0), (3.0, 0.0), (7.0, 5.0), (-1.0, 5.0), (2.0, 8.0), (None, 5.0), (3.0, math.nan)
+    ]
+    changes = [
+        {"s1_approved": a, "s1_enrolled": e, "s2_evaluations": a, "s2_enrolled": e}
+        for a, e in cases
+    ]
     derived = derive_features(raw_records(spark, changes), ["id"])
     expected = [0, 1, 1, 0, 0.25, None, None]
     assert derived.columns == ["id", *FEATURES]
@@ -38,7 +46,8 @@ def test_ratios_are_guarded_and_clamped_and_keep_gaps(spark):
 
 def test_trends_use_the_counts_as_given(spark):
     records = raw_records(spark, [{"s1_approved": 6.0, "s1_enrolled": 0.0, "s2_enrolled": 5.0}])
-    assert tuples(derive_features(records).select("approval_trend", "enrollment_trend")) == [(-5, 5)]
+    trends = derive_features(records).select("approval_trend", "enrollment_trend")
+    assert tuples(trends) == [(-5, 5)]
 
 
 def test_flags_are_cut_toward_zero(spark):
@@ -57,7 +66,9 @@ def test_a_missing_flag_sets_a_record_aside_or_fails_a_strict_query(spark):
 
 def test_all_absent_columns_are_named_in_required_order(spark):
     with pytest.raises(schema.MissingColumnsError) as failure:
-        derive_features(raw_records(spark, [{}]).drop("gdp", "course").withColumnRenamed("age", "Age"))
+        derive_features(
+            raw_records(spark, [{}]).drop("gdp", "course").withColumnRenamed("age", "Age")
+        )
     assert failure.value.columns == ["course", "age", "gdp"]
 
 
@@ -92,12 +103,16 @@ def test_huge_margins_do_not_overflow(spark):
     assert value_of(spark, softmax(literal([2e3, 2e3, -2e3]), 3)) == [0.5, 0.5, 0]
 
 
-@pytest.mark.parametrize("risk, flag", [(0.6, True), (0.599999, False), (None, False), (math.nan, False)])
+@pytest.mark.parametrize(
+    "risk, flag", [(0.6, True), (0.599999, False), (None, False), (math.nan, False)]
+)
 def test_the_risk_threshold_is_inclusive(spark, risk, flag):
     assert value_of(spark, at_risk(literal(risk), literal(0.6))) is flag
 
 
-@pytest.mark.parametrize("value", ["it's \\ \t \"${env:HOME}\" $", -(2**63), 5e-324, -math.inf, [True]])
+@pytest.mark.parametrize(
+    "value", ["it's \\ \t \"${env:HOME}\" $", -(2**63), 5e-324, -math.inf, [True]]
+)
 def test_constants_reach_spark_unchanged(spark, value):
     assert value_of(spark, literal(value)) == value
 

@@ -59,8 +59,12 @@ def test_a_table_reads_the_same_under_any_delimiter(spark, tmp_path, delimiter):
     text = f'{BOM}"Id "@Grade@Age@Note\r\n1@12@NA@"a@""b"""\r\n\r\n2@1e1@ 20 @7\r\n3@NaN\r\n'
     (tmp_path / "table.csv").write_text(text.replace("@", delimiter), "utf-8", newline="")
     table = read_delimited(spark, str(tmp_path))
-    assert dict(table.dtypes) == {"Id": "bigint", "Grade": "double", "Age": "bigint", "Note": "string"}
-    assert tuples(table) == [(1, 12, None, f'a{delimiter}"b"'), (2, 10, 20, "7"), (3, None, None, None)]
+    assert dict(table.dtypes) == {
+        "Id": "bigint", "Grade": "double", "Age": "bigint", "Note": "string"
+    }
+    assert tuples(table) == [
+        (1, 12, None, f'a{delimiter}"b"'), (2, 10, 20, "7"), (3, None, None, None)
+    ]
 
 
 def test_a_long_line_is_an_error_and_a_given_schema_is_kept(spark, tmp_path):
@@ -77,7 +81,9 @@ def test_written_files_suit_other_readers_and_read_back_whole(spark, tmp_path):
     rows = [(number, note, number == 0, 1 / 3e7, moment) for number, note in enumerate(NOTES)]
     table = spark.createDataFrame(rows, "id int, note string, flag boolean, p double, at timestamp")
     read_back = write_delimited(table, f"{tmp_path}/out")
-    assert tuples(read_back) == [(no, note or None, str(flag), p, at) for no, note, flag, p, at in rows]
+    assert tuples(read_back) == [
+        (no, note or None, str(flag), p, at) for no, note, flag, p, at in rows
+    ]
 
     notes = {}
     for path in tmp_path.glob("out/*.csv"):
@@ -87,7 +93,9 @@ def test_written_files_suit_other_readers_and_read_back_whole(spark, tmp_path):
 
 
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
-    contents = {"a b.txt": [f"line {n}" * (n % 4) for n in range(1, 900)], "b.txt": [], "c.txt": ["x"]}
+    contents = {
+        "a b.txt": [f"line {n}" * (n % 4) for n in range(1, 900)], "b.txt": [], "c.txt": ["x"]
+    }
     for name, lines in contents.items():
         (tmp_path / name).write_text("".join(f"{line}\n" for line in lines))
     session = spark.newSession()
@@ -103,7 +111,9 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
 
 def test_an_export_reads_from_files_as_from_its_table(spark, odd_dir, tmp_path):
     write_as_files(odd_dir, "export_lines", tmp_path)
-    from_files, from_table = (exports.read_training_export(spark, at) for at in (str(tmp_path), odd_dir))
+    from_files, from_table = (
+        exports.read_training_export(spark, at) for at in (str(tmp_path), odd_dir)
+    )
     assert_same_rows(from_files.drop("file_id", "line_no"), from_table.drop("file_id", "line_no"))
 
     (tmp_path / "other.csv").write_text("Course;Target\n33;Dropout\n")
@@ -118,12 +128,16 @@ def test_the_model_table_accounts_for_every_line(spark, odd_dir, tmp_path):
         for name in ("quarantine", "parsed_lines", "shape", "preview")
     )
     assert len(table) + quarantine.count() == parsed.count()
-    assert {row.reason for row in quarantine.collect()} == {"bad_number", "long_line", "missing_flag"}
+    assert {row.reason for row in quarantine.collect()} == {
+        "bad_number", "long_line", "missing_flag"
+    }
     assert tuples(shape) == [(len(table), 37, table.isna().sum().sum())]
     assert preview.count() == 5
 
 
-def test_scored_uploads_are_written_back_with_their_own_columns(spark, odd_dir, tmp_path, monkeypatch):
+def test_scored_uploads_are_written_back_with_their_own_columns(
+    spark, odd_dir, tmp_path, monkeypatch
+):
     monkeypatch.setattr("staycourse.sources.delimited.LINES_PER_PART", 1000)
     scored = tuples(uploads.score_uploads(spark, odd_dir, output_dir=str(tmp_path)))
     expected = {row[:2]: {} for row in scored}

@@ -33,7 +33,9 @@ def test_running_totals_equal_those_of_a_window(skewed, group):
 
 def test_row_numbers_follow_a_descending_order(skewed):
     order = [F.desc("points"), "place"]
-    expected = skewed.withColumn("no", F.row_number().over(Window.partitionBy("team").orderBy(*order)))
+    expected = skewed.withColumn(
+        "no", F.row_number().over(Window.partitionBy("team").orderBy(*order))
+    )
     assert_same_rows(ordering.with_row_number(skewed, ["team"], order, "no"), expected)
 
 
@@ -49,7 +51,9 @@ def test_one_group_is_shared_among_tasks(skewed):
 
 
 def test_the_last_row_wins_and_null_counts_as_earliest(spark):
-    rows = spark.sql("FROM VALUES (1, NULL, 9), (1, 5, 1), (1, 5, 2), (2, NULL, 3) AS t(key, at, id)")
+    rows = spark.sql(
+        "FROM VALUES (1, NULL, 9), (1, 5, 1), (1, 5, 2), (2, NULL, 3) AS t(key, at, id)"
+    )
     assert tuples(ordering.last_per_group(rows, ["key"], ["at", "id"])) == [(1, 5, 2), (2, None, 3)]
 
 

@@ -23,7 +23,10 @@ def random_case(spark, depth, row_count):
     """A model, and rows whose values are often missing or lie exactly on a threshold."""
     chance = random.Random(depth)
     model = slow_models.random_model(chance, WIDTH, rounds=1 if depth > 6 else 4, depth=depth)
-    rows = [[chance.choice([None, -1.0, 0.0, 1.0, 2.0, 2.5, 4.0]) for _ in range(WIDTH)] for _ in range(row_count)]
+    rows = [
+        [chance.choice([None, -1.0, 0.0, 1.0, 2.0, 2.5, 4.0]) for _ in range(WIDTH)]
+        for _ in range(row_count)
+    ]
     vectors = [(number, row) for number, row in enumerate([*rows, [None] * WIDTH])]
     return spark.createDataFrame(vectors, "id int, features array<double>"), model
 
@@ -61,7 +64,9 @@ def test_a_waterfall_leads_from_the_base_value_to_the_margin(spark, steps):
 
 def test_equal_attributions_rank_in_feature_order(spark):
     vectors, model = random_case(spark, 0, 0)
-    strongest = explain.strongest_features(explain.for_predicted_class(vectors, model), model, [], 2)
+    strongest = explain.strongest_features(
+        explain.for_predicted_class(vectors, model), model, [], 2
+    )
     assert tuples(strongest.select("rank_no", "feature")) == [(1, "x0"), (2, "x1")]
 
 
@@ -86,7 +91,9 @@ def stored_model(spark, odd_dir):
 
 
 def under_untidy_headers(table):
-    return table.select(*(F.col(n).alias(f" {HEADERS.get(n, n)}\t") for n in reversed(table.columns)))
+    return table.select(
+        *(F.col(n).alias(f" {HEADERS.get(n, n)}\t") for n in reversed(table.columns))
+    )
 
 
 @pytest.mark.parametrize("file_kind", ["raw", "engineered"])
@@ -116,7 +123,9 @@ def test_a_table_that_cannot_be_scored_is_refused(spark, odd_dir, stored_model):
 
 
 def test_a_class_that_is_never_predicted_scores_zero(spark):
-    pairs = spark.sql("FROM VALUES (0, 0), (0, 2), (1, 2), (2, 2) AS t(target_code, predicted_code)")
+    pairs = spark.sql(
+        "FROM VALUES (0, 0), (0, 2), (1, 2), (2, 2) AS t(target_code, predicted_code)"
+    )
     scores = metrics.class_scores(metrics.confusion_counts(pairs))
     assert tuples(scores.select("class_name", "as_enrolled", *metrics.SCORES, "accuracy")) == [
         ("Dropout", 0, 1, 0.5, 2 / 3, 0.5),
@@ -127,7 +136,8 @@ def test_a_class_that_is_never_predicted_scores_zero(spark):
 
 def test_the_sweep_is_exact_at_every_threshold(spark):
     scored = spark.range(101).selectExpr(
-        "explode(array(id / 100D, greatest(id / 100D - 1.2e-16, 0D))) AS p_dropout", "0 AS target_code"
+        "explode(array(id / 100D, greatest(id / 100D - 1.2e-16, 0D))) AS p_dropout",
+        "0 AS target_code",
     )
     sweep = metrics.threshold_sweep(scored).select("threshold_pct", "flagged_count")
     assert tuples(sweep) == [(0, 202), *((pct, 201 - 2 * pct) for pct in range(1, 101))]

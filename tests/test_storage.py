@@ -12,8 +12,9 @@ from staycourse.columns import FEATURES
 from staycourse.plans import preparation, roster, roster_sql
 from staycourse.sources import bundle as bundles
 from staycourse.sources.bundle import BundleError, load_bundle, load_model, save_bundle, to_model
-from staycourse.sources.folders import Versions, shared_folder
 from staycourse.sources.keyed_table import KeyedTable
+from staycourse.sources.outputs import Versions
+from staycourse.storage import shared_folder
 from tests.support import assert_same_rows, run_sql, tuples
 
 
@@ -38,7 +39,8 @@ def test_absent_options_and_defaults_load_as_empty(spark, bundle, tmp_path):
     save_bundle(replace(bundle, features=bare), str(tmp_path))
     model = load_model(spark, str(tmp_path))
     assert model.feature_names == FEATURES
-    assert {(f.is_categorical, f.options, f.default_value) for f in model.features} == {(False, (), None)}
+    for each in model.features:
+        assert (each.is_categorical, each.options, each.default_value) == (False, (), None)
 
 
 @pytest.mark.parametrize(
@@ -88,7 +90,9 @@ def test_a_keyed_table_ignores_late_repeated_and_failed_loads(spark, tmp_path, m
     table().upsert(load((1, 5, "new"), (2, 1, "old"), (3, 1, "only")))
     table().upsert(load((1, 2, "late"), (2, 3, "new")))
     with pytest.raises(PySparkException, match="lost"):
-        table().upsert(load((1, 9, "")).selectExpr("key", "day", "string(raise_error('lost')) value"))
+        table().upsert(
+            load((1, 9, "")).selectExpr("key", "day", "string(raise_error('lost')) value")
+        )
     table().upsert(load((1, 2, "late")))
     table().upsert(load((2, 3, "new")))
     assert tuples(table().read()) == [(1, 5, "new"), (2, 3, "new"), (3, 1, "only")]

@@ -37,7 +37,9 @@ def assert_beats_the_largest_class(report, row_count, margin):
 def optimum(medium_dir):
     students = run_sql(medium_dir, shared_sql.STUDENT_FEATURES).to_pandas().dropna()
     values = students[list(FEATURES)].to_numpy(float)
-    return values, slow_models.logistic_optimum(values, students.target.map(CLASSES.index).to_numpy())
+    return values, slow_models.logistic_optimum(
+        values, students.target.map(CLASSES.index).to_numpy()
+    )
 
 
 def test_baseline_coefficients_are_the_optimum(spark, medium_dir, optimum):
@@ -81,10 +83,14 @@ def test_the_baseline_report_covers_a_fifth_of_the_complete_rows(spark, medium_d
 
 def test_the_boosted_report_accounts_for_every_line(spark, medium_dir, tmp_path):
     row_count = run_sql(medium_dir, EXPORT_EXAMPLES).num_rows
-    report = training.train_boosted_report(spark, medium_dir, output_dir=str(tmp_path), params=SHORT)
+    report = training.train_boosted_report(
+        spark, medium_dir, output_dir=str(tmp_path), params=SHORT
+    )
     assert_beats_the_largest_class(report.collect(), row_count, 0.22)
     parsed, quarantine, averages = (
-        spark.read.parquet(f"{tmp_path}/{name}") for name in ("parsed_lines", "quarantine", "averages")
+        spark.read.parquet(f"{tmp_path}/{name}") for name in (
+            "parsed_lines", "quarantine", "averages"
+        )
     )
     assert parsed.count() == row_count + quarantine.count()
     weighted = averages.where("averaging = 'weighted'").first()
@@ -132,8 +138,11 @@ def test_both_models_predict_the_same_held_out_students(spark, medium_dir, tmp_p
     is_incomplete = students.isna().any(axis=1)[compared.record_id]
     assert list(compared.baseline_outcome.isna()) == list(is_incomplete)
     reports = spark.read.parquet(f"{tmp_path}/class_report")
-    assert_beats_the_largest_class(reports.where("model = 'boosted'").collect(), len(students), 0.22)
-    assert tuples(reports.groupBy("model").sum("support"))[0] == ("baseline", (~is_incomplete).sum())
+    assert_beats_the_largest_class(
+        reports.where("model = 'boosted'").collect(), len(students), 0.22
+    )
+    supports = dict(reports.groupBy("model").sum("support").collect())
+    assert supports["baseline"] == (~is_incomplete).sum()
 
 
 def test_a_retrained_model_scores_each_report_once(spark, medium_dir):
@@ -163,6 +172,8 @@ def test_a_stopped_run_resumes_from_its_last_save(spark, small_dir, tmp_path, mo
     assert (halfway.rounds, finished.rounds) == (290, 300)
     for kept in (halfway.trees, bundle.load_model(spark, small_dir).trees[:840]):
         assert all(map(np.array_equal, kept, finished.trees))
+    stored, saved = (bundle.load_bundle(spark, at) for at in (small_dir, f"{tmp_path}/bundle"))
+    assert tuples(saved.up_to_round(280).nodes) == tuples(stored.up_to_round(280).nodes)
 
 
 def test_the_stages_fit_evaluate_save_and_load_in_mllib(spark, small_dir, tmp_path):
@@ -176,4 +187,6 @@ def test_the_stages_fit_evaluate_save_and_load_in_mllib(spark, small_dir, tmp_pa
     fitted.save(f"{tmp_path}/stages")
     loaded = PipelineModel.load(f"{tmp_path}/stages")
     kept = ["record_id", "prediction", "p_dropout"]
-    assert_same_rows(loaded.transform(students).select(kept), fitted.transform(students).select(kept))
+    assert_same_rows(
+        loaded.transform(students).select(kept), fitted.transform(students).select(kept)
+    )
