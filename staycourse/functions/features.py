@@ -65,7 +65,11 @@ def given_vector(names: Sequence[str] = FEATURES) -> str:
     return array_of(nan_to_null(quoted(name)) for name in names)
 
 
-IS_SCORABLE = " AND ".join(f"{name} IS NOT NULL AND NOT isnan({name})" for name in FLAGS)
+def _all_known(names: Sequence[str]) -> str:
+    return " AND ".join(f"{name} IS NOT NULL AND NOT isnan({name})" for name in names)
+
+
+IS_SCORABLE = _all_known(FLAGS)
 IS_TRAINABLE = f"{IS_SCORABLE} AND target IS NOT NULL AND {is_one_of('target', CLASSES)}"
 
 # Why a raw row is not scorable, or not trainable; null if it is.
@@ -78,4 +82,5 @@ UNTRAINABLE_REASON = first_that_applies(
     }
 )
 
-IS_COMPLETE = "forall(features, value -> value IS NOT NULL)"
+# Every raw column feeds some feature, so a row has all features exactly if it has all columns.
+IS_COMPLETE = _all_known(RAW_COLUMNS)

@@ -125,7 +125,10 @@ def add_leaf_values(margins: np.ndarray, trees: Sequence[np.ndarray], rows: RowS
         margin += sums[rows.numbers(digits)]
 
 
-def log_probabilities(margins: np.ndarray) -> np.ndarray:
-    """The logarithm of the softmax of each row's margins."""
+def loss_and_hits(margins: np.ndarray, labels: np.ndarray) -> tuple[float, int]:
+    """A batch's summed log loss, and its rows whose first most probable class is the true one."""
     shifted = margins - margins.max(axis=0)
-    return shifted - np.log(np.exp(shifted).sum(axis=0))
+    own = shifted.ravel()[labels * len(labels) + np.arange(len(labels))]
+    loses_tie = ((shifted == 0) & (np.arange(len(margins))[:, None] < labels)).any(axis=0)
+    loss = np.log(np.exp(shifted).sum(axis=0)).sum() - own.sum()
+    return loss, np.count_nonzero((own == 0) & ~loses_tie)

@@ -38,10 +38,13 @@ from staycourse.operators.frequencies import bin_edges, distribution, value_coun
 from staycourse.operators.growing import BoostingParams, GrowingTree
 from staycourse.operators.iteration import dealt_for_passes
 from staycourse.operators.scoring import with_margins
+from staycourse.session import WIDE_ROW_SETTINGS, default_settings
 from staycourse.storage import ScratchTable
 
 log = logging.getLogger(__name__)
 
+MIN_TASK_ROWS = 10_000
+
 # Margins are written out after this many rounds; until then, each pass replays the newer trees.
 ROUNDS_PER_REWRITE = 30
 
@@ -67,9 +70,11 @@ def fit_boosted(
     """
     if start.rounds >= params.rounds:
         return start
-    edges = _fit_bins(rows, len(start.features), params.max_bins)
+    with default_settings(rows.sparkSession, WIDE_ROW_SETTINGS):
+        edges = _fit_bins(rows, len(start.features), params.max_bins)
+        training = _TrainingRows(rows, key, start, edges, params.seed)
     trees = list(start.trees)
-    with closing(_TrainingRows(rows, key, start, edges, params.seed)) as training:
+    with closing(training):
         for round_no, new_trees in _grow_rounds(training, params):
             trees += (_with_real_thresholds(tree, edges) for tree in new_trees)
             if round_no % progress_interval == 0 or round_no == params.rounds:
@@ -151,7 +156,7 @@ class _TrainingRows:
             binned("features").alias("bins"), "target_code", draw, "margins"
         )
         self.bin_counts = np.array([len(each) + 1 for each in edges])
-        self._table = ScratchTable(dealt_for_passes(compact, row_count))
+        self._table = ScratchTable(dealt_for_passes(compact, row_count, MIN_TASK_ROWS))
         self._stored_round = start.rounds
         self._newer_rounds: list[list[np.ndarray]] = []
 

@@ -19,7 +19,9 @@ from staycourse.functions.features import (
 from staycourse.functions.sql import array_of, first_that_applies, is_one_of, nan_to_null, quoted
 from staycourse.operators.schema import require_columns
 
-_FLOATING = ("float", "double")
+
+def _floating_columns(records: DataFrame) -> set[str]:
+    return {name for name, kind in records.dtypes if kind in ("float", "double")}
 
 
 def scorable(records: DataFrame) -> DataFrame:
@@ -59,17 +61,26 @@ def offending_cells(records: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 def derive_features(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The ``keep`` columns, then the features as columns. A missing input gives a null feature."""
-    types = dict(require_columns(records, RAW_COLUMNS).dtypes)
-    formulas = feature_formulas(lambda name: known(name) if types[name] in _FLOATING else name)
+    floating = _floating_columns(require_columns(records, RAW_COLUMNS))
+    formulas = feature_formulas(lambda name: known(name) if name in floating else name)
     features = (f"{formula} AS {name}" for name, formula in formulas.items())
     return records.selectExpr(*map(quoted, keep), *features)
 
 
+def _vector(records: DataFrame, names: Sequence[str]) -> str:
+    """The select item for ``features``. Integer columns are spared the check for NaN."""
+    floating = _floating_columns(records)
+    vector = derived_vector(
+        names, lambda name: nan_to_null(name) if name in floating else f"double({name})"
+    )
+    return f"{vector} AS features"
+
+
 def feature_vectors(
     records: DataFrame, keep: Sequence[str], names: Sequence[str] = FEATURES
 ) -> DataFrame:
     """The scorable records as their ``keep`` columns and the array ``features``."""
-    return scorable(records).selectExpr(*keep, f"{derived_vector(names)} AS features")
+    return scorable(records).selectExpr(*keep, _vector(records, names))
 
 
 def strict_vectors(records: DataFrame) -> DataFrame:
@@ -83,7 +94,7 @@ def labelled_vectors(
 ) -> DataFrame:
     """The trainable records as their ``keep`` columns, ``features`` and ``target_code``."""
     return trainable(records).selectExpr(
-        *keep, f"{derived_vector(names)} AS features", f"{class_code('target')} AS target_code"
+        *keep, _vector(records, names), f"{class_code('target')} AS target_code"
     )
 
 

@@ -4,11 +4,10 @@ import math
 
 from pyspark.sql import DataFrame
 
-MIN_TASK_ROWS = 8_000
 MAX_TASK_ROWS = 2_000_000
 
 
-def dealt_for_passes(rows: DataFrame, row_count: int) -> DataFrame:
+def dealt_for_passes(rows: DataFrame, row_count: int, min_task_rows: int) -> DataFrame:
     """Deal rows out evenly, since every pass waits for its slowest task.
 
     A large table fills whole waves of tasks. A small one uses fewer cores, because each task has a
@@ -16,4 +15,4 @@ def dealt_for_passes(rows: DataFrame, row_count: int) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     waves = math.ceil(row_count / (cores * MAX_TASK_ROWS))
-    return rows.repartition(max(2, min(cores * waves, math.ceil(row_count / MIN_TASK_ROWS))))
+    return rows.repartition(max(2, min(cores * waves, math.ceil(row_count / min_task_rows))))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from staycourse.session import default_settings
 from staycourse.sources.keyed_table import KeyedTable
 from staycourse.sources.outputs import Outputs, Versions
 
@@ -20,15 +21,9 @@ STATE_SETTINGS = {
 
 def _catch_up(spark: SparkSession, writer: DataStreamWriter, outputs: Outputs, name: str) -> None:
     """Process all that has arrived and stop. A query takes its own copy of the settings."""
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
     writer = writer.option("checkpointLocation", outputs.path(f"progress/{name}"))
-    try:
-        for key in unset:
-            spark.conf.set(key, STATE_SETTINGS[key])
+    with default_settings(spark, STATE_SETTINGS):
         query = writer.trigger(availableNow=True).start()
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
     try:
         query.awaitTermination()
     finally:
