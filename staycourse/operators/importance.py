@@ -14,6 +14,7 @@ def feature_gains(bundle: Bundle) -> DataFrame:
         F.sum("gain").alias("total_gain"),
         F.avg("gain").alias("importance"),
     )
+    # The ranking sees one row per feature.
     return gains.join(bundle.features, "feature").select(
         "feature",
         F.expr(normalized_header("trained_name")).alias("feature_label"),

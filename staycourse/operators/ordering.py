@@ -19,8 +19,15 @@ Order = Sequence[str | Column]
 def _sliced(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
     """Rows with the number of their range. The checkpoint fixes the sampled range bounds."""
     ranged = rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
+    return checkpointed(ranged)
+
+
+def _with_carried(sliced: DataFrame, group: Sequence[str], carried: DataFrame) -> DataFrame:
+    """Join what is carried into a group's ``_piece`` of a slice, with one slice to each task."""
+    apart = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice")
     # Unlike bare columns, structs are equal in a join when their fields are both null.
-    return checkpointed(ranged).withColumn("_piece", F.struct("_slice", *group))
+    pieces = apart.withColumn("_piece", F.struct("_slice", *group))
+    return pieces.join(F.broadcast(carried), "_piece", "left")
 
 
 def with_running_totals(
@@ -50,7 +57,7 @@ def with_running_totals(
         start = F.expr(f"coalesce(_start.{name}, 0) - {name}")
         sums[f"{name}_before"] = start + F.sum(name).over(so_far)
         sums[f"{name}_total"] = F.coalesce(f"_total.{name}", F.sum(name).over(whole))
-    joined = sliced.join(F.broadcast(carried), "_piece", "left")
+    joined = _with_carried(sliced, group, carried)
     return joined.withColumns(sums).select(*rows.columns, *sums)
 
 
@@ -65,15 +72,15 @@ def with_previous(
 ) -> DataFrame:
     """Add the struct ``previous``: the ``order`` and ``values`` of the group's preceding row."""
     sliced = _sliced(rows, group, order)
-    entry = F.struct(*order, *values)
-    endings = sliced.groupBy("_slice", *group).agg(F.max(entry).alias("_last"))
-    carried = endings.select(
-        F.struct("_slice", *group).alias("_piece"),
-        F.lag("_last").over(Window.partitionBy(*group).orderBy("_slice")).alias("_carried"),
-    ).where("_carried IS NOT NULL")
+    entry = F.struct(*order, *values).alias("_carried")
+    endings = sliced.groupBy("_slice").agg(F.max(F.struct(*group, entry)).alias("_last"))
+    # This window sees one row per slice, and hands each slice's last row on to the next slice.
+    next_slice = F.lead("_slice").over(Window.orderBy("_slice"))
+    handed_on = endings.select(next_slice.alias("_slice"), "_last.*")
+    carried = handed_on.select(F.struct("_slice", *group).alias("_piece"), "_carried")
 
     within_slice = F.lag(entry).over(Window.partitionBy("_slice", *group).orderBy(*order))
-    joined = sliced.join(F.broadcast(carried), "_piece", "left")
+    joined = _with_carried(sliced, group, carried)
     return joined.select(*rows.columns, F.coalesce(within_slice, "_carried").alias("previous"))
 
 

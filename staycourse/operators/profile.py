@@ -9,14 +9,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staycourse.functions.features import given_vector
-from staycourse.functions.sql import array_of, nan_to_null, pick, quoted
+from staycourse.functions.sql import array_of, literal, nan_to_null, pick, quoted
 from staycourse.operators.reshape import by_percent, elements, for_every_name
 
 # 2**14 registers put the standard error of a distinct count at 0.8%.
-SKETCH_BITS = 14
+DISTINCT_SKETCH_BITS = 14
 
-# The rank of an estimated quantile is off by at most this fraction's inverse of the rows.
-QUANTILE_ACCURACY = 4_000
+# In 99 cases of 100, a KLL sketch of this size misses a rank by less than 0.03% of the rows.
+QUANTILE_SKETCH_SIZE = 10_000
+
+MERGE_GROUPS = 256
 
 
 def column_profile(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -35,6 +37,7 @@ def column_profile(rows: DataFrame, names: Sequence[str]) -> DataFrame:
         "aggregate(gaps, 0L, (total, gap) -> total + gap) AS table_missing",
         "posexplode(gaps) AS (position, missing_cells)",
     )
+    # The ranking sees one row per column.
     emptiest_first = Window.orderBy(F.desc("missing_cells"), "position")
     return per_column.select(
         F.expr(pick(names, "position")).alias("column_name"),
@@ -56,17 +59,26 @@ def table_shape(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
-def estimated_distinct_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Per numeric column its exact ``known_count`` and a HyperLogLog ``distinct_estimate``."""
+def _column_sketches(rows: DataFrame, names: Sequence[str], build: str, merge: str) -> DataFrame:
+    """Per numeric column its ``known_count`` and a ``sketch`` of its values, null if it has none.
+
+    Sketches are merged in two steps, so that no task has to take in one from every other task.
+    """
     known = elements(rows, given_vector(names)).where("value IS NOT NULL")
-    sketched = known.groupBy("position").agg(
-        F.count("*").alias("known"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("value"), SKETCH_BITS)).alias("kinds"),
+    parts = known.groupBy("position", F.expr(f"spark_partition_id() % {MERGE_GROUPS} AS part")).agg(
+        F.count("*").alias("known_count"), F.expr(build).alias("sketch")
     )
-    return for_every_name(sketched, names, "column_name").selectExpr(
-        "column_name",
-        "coalesce(known, 0) AS known_count",
-        "coalesce(kinds, 0) AS distinct_estimate",
+    merged = parts.groupBy("position").agg(
+        F.sum("known_count").alias("known_count"), F.expr(merge).alias("sketch")
+    )
+    return for_every_name(merged, names, "column_name").fillna(0, "known_count")
+
+
+def estimated_distinct_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Per numeric column its exact ``known_count`` and a HyperLogLog ``distinct_estimate``."""
+    build = f"hll_sketch_agg(xxhash64(value), {DISTINCT_SKETCH_BITS})"
+    return _column_sketches(rows, names, build, "hll_union_agg(sketch)").selectExpr(
+        "column_name", "known_count", "nvl(hll_sketch_estimate(sketch), 0) AS distinct_estimate"
     )
 
 
@@ -74,15 +86,12 @@ def estimated_quantiles(
     rows: DataFrame, names: Sequence[str], percents: Sequence[int]
 ) -> DataFrame:
     """Per numeric column and percentage, a value of the column that lies near that rank."""
-    fractions = [percent / 100 for percent in percents]
-    sketched = elements(rows, given_vector(names)).groupBy("position").agg(
-        F.count("value").alias("known"),
-        F.percentile_approx("value", fractions, QUANTILE_ACCURACY).alias("estimates"),
-    )
-    named = for_every_name(sketched, names, "column_name")
-    return by_percent(named, percents).selectExpr(
-        "column_name", "pct", "coalesce(known, 0) AS known_count", "estimate"
-    )
+    build = f"kll_sketch_agg_double(value, {QUANTILE_SKETCH_SIZE})"
+    merge = f"kll_merge_agg_double(sketch, {QUANTILE_SKETCH_SIZE})"
+    fractions = literal(percent / 100 for percent in percents)
+    estimates = F.expr(f"kll_sketch_get_quantile_double(sketch, {fractions})")
+    sketched = _column_sketches(rows, names, build, merge).withColumn("estimates", estimates)
+    return by_percent(sketched, percents).select("column_name", "pct", "known_count", "estimate")
 
 
 def feature_means(vectors: DataFrame, names: Sequence[str], by: str) -> DataFrame:

@@ -1,28 +1,32 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+from contextlib import chdir
 
 import pytest
 
 from staycourse.session import build_session
 from tests.odd_tables import write_odd_tables
 
+SETTINGS = {
+    "spark.driver.memory": "4g",
+    # Tests run many small queries, for which quick compilation beats thorough compilation.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+    "spark.sql.shuffle.partitions": "4",
+    # Tiny tables stay in several partitions, as large ones would.
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    # No result may depend on the session being in UTC.
+    "spark.sql.session.timeZone": "America/Los_Angeles",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "local[4]",
-        {
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "4",
-            # Tiny tables stay in several partitions, as large ones would.
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            # No result may depend on the session being in UTC.
-            "spark.sql.session.timeZone": "America/Los_Angeles",
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
+    shared = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))}
+    # Started from another folder, Python workers cannot import the package, as on a cluster.
+    with chdir(tmp_path_factory.mktemp("workers")):
+        session = build_session("local[4]", SETTINGS | shared)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

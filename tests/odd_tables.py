@@ -48,6 +48,11 @@ NOTES = [
     "\n",
     "carriage\rreturn",
     "both\r\nkinds",
+    " ",
+    "\t",
+    f"{BOM}marked",
+    "nul\0byte",
+    "next\x85line\N{LINE SEPARATOR}\N{GRADUATION CAP}",
     "NA",
     "NULL",
     "#remark",
