@@ -32,6 +32,11 @@ _COLUMN_TYPE = first_that_applies(
 )
 
 
+def _origin(lines: DataFrame) -> list[str]:
+    """The columns that say where a line comes from."""
+    return [name for name in lines.columns if name != "line"]
+
+
 def _with_fields(lines: DataFrame) -> DataFrame:
     """The data lines with their unquoted ``fields``."""
     return (
@@ -71,7 +76,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         {"long_line": f"size(fields) > {_WIDTH}", "bad_number": cells.has_bad_number("numbers")}
     )
     return _with_fields(lines).selectExpr("*", f"{numbers} AS numbers").selectExpr(
-        *LINE_KEY,
+        *_origin(lines),
         *(f"get(numbers, {position}) AS {name}" for position, name in enumerate(RAW_COLUMNS)),
         f"{cells.cell_text(f'get(fields, {_TARGET})')} AS target",
         f"{reason} AS reason",
@@ -82,7 +87,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 def long_lines(lines: DataFrame) -> DataFrame:
     """The data lines that have more fields than the header."""
     too_long = lines.where(f"{cells.IS_DATA_LINE} AND {_IS_LONG}")
-    return too_long.selectExpr(*LINE_KEY, "'long_line' AS reason", "line")
+    return too_long.selectExpr(*_origin(lines), "'long_line' AS reason", "line")
 
 
 def first_rows(lines: DataFrame, count: int) -> DataFrame:

@@ -74,8 +74,8 @@ def score_uploads(
 ) -> DataFrame:
     """Score every line of the accepted uploads, and write each upload back with its predictions.
 
-    Saves the files under ``files``, and the tables ``rejected``, ``predictions``, ``summary`` (the
-    outcome and high-risk counts per upload) and ``preview`` (each upload's first 50 rows).
+    Saves the files under ``files``, and the tables ``rejected``, ``predictions``, ``summary``
+    (each upload's name, outcome counts and high risks) and ``preview`` (its first 50 rows).
     """
     model = load_model(spark, bundle_dir or location)
     files, lines = read_uploads(spark, location, file_kind, risk_threshold)
@@ -83,9 +83,10 @@ def score_uploads(
     outputs = Outputs(spark, "score_uploads", output_dir)
     kept = [*UPLOAD_LINE_KEY, "fields", "predicted_code", *PREDICTION_COLUMNS]
     scored = outputs.save("predictions", uploads.score_accepted(checked, lines, model).select(kept))
+    counts = scored.groupBy("upload_id").agg(*outcome_counts())
     outputs.save_all(
         rejected=uploads.rejections(checked),
-        summary=scored.groupBy("upload_id").agg(*outcome_counts()),
+        summary=files.select("upload_id", "file_name").join(counts, "upload_id"),
         preview=top_per_group(scored, ["upload_id"], ["line_no"], PREVIEW_PREDICTIONS, "row_no"),
     )
     write_scored_uploads(scored, checked, outputs.path("files"))

@@ -40,11 +40,11 @@ def read_text_files(spark: SparkSession, paths: str | list[str]) -> tuple[DataFr
     lines_before = F.sum("size").over(so_far) - F.col("size")
     shifts = blocks.withColumn("shift", lines_before - F.col("first") + 1).join(files, "file_name")
     lines = pieces.join(shifts, ["file_name", "block"])
-    return files, lines.selectExpr("file_id", "serial + shift AS line_no", "line")
+    return files, lines.selectExpr("file_id", "file_name", "serial + shift AS line_no", "line")
 
 
 def read_export_lines(spark: SparkSession, location: str) -> DataFrame:
-    """The lines of the training export."""
+    """The lines of the training export; read from text files, they also name their file."""
     if has_table(spark, location, "export_lines"):
         return read_spread(spark, location, "export_lines")
     return read_text_files(spark, location)[1]
@@ -65,7 +65,7 @@ def files_as_uploads(
         F.lit(file_kind).alias("file_kind"),
         F.lit(float(risk_threshold)).alias("risk_threshold"),
     )
-    return uploads, lines.withColumnRenamed("file_id", "upload_id")
+    return uploads, lines.selectExpr("file_id AS upload_id", "line_no", "line")
 
 
 def read_uploads(
@@ -84,4 +84,4 @@ def read_upload_lines(spark: SparkSession, location: str) -> DataFrame:
     """The lines of the uploads alone."""
     if has_table(spark, location, "upload_lines"):
         return read_spread(spark, location, "upload_lines")
-    return read_text_files(spark, location)[1].withColumnRenamed("file_id", "upload_id")
+    return files_as_uploads(spark, location, "raw", RISK_THRESHOLD)[1]

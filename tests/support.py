@@ -1,10 +1,13 @@
 """Run DuckDB over a data folder, and compare tables regardless of row order."""
 
 import math
+from collections.abc import Callable, Hashable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 
@@ -69,3 +72,15 @@ def write_as_files(data_dir: str, table: str, folder: Path) -> None:
     ):
         with (folder / f"{file_id}.csv").open("a", encoding="utf-8", newline="") as file:
             file.write(f"{line}\n")
+
+
+def side_by_side(work: Callable, cases: Iterable[Hashable]) -> dict[Hashable, Future]:
+    """Work on several cases at once. On small tables, one job alone leaves most cores idle."""
+    with ThreadPoolExecutor(5) as pool:
+        return {case: pool.submit(work, case) for case in dict.fromkeys(cases)}
+
+
+def selected(request: pytest.FixtureRequest, parameter: str) -> list:
+    """The values of a parameter in those tests of the requesting module that are going to run."""
+    tests = (item for item in request.session.items if item.module is request.module)
+    return [item.callspec.params[parameter] for item in tests if parameter in item.fixturenames]

@@ -6,6 +6,7 @@ All their contents, the garbled ones included, are made up for these tests.
 import csv
 import io
 from datetime import datetime
+from urllib.parse import unquote
 
 import pytest
 from hypothesis import given, settings
@@ -101,9 +102,10 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 1000)
     files, lines = read_text_files(session, str(tmp_path))
-    assert tuples(files.select("file_id")) == [(1,), (2,), (3,)]
+    names = dict(files.collect())
+    assert [unquote(names[file_id]).split("/")[-1] for file_id in (1, 2, 3)] == list(contents)
     assert tuples(lines) == [
-        (file_id, line_no, line)
+        (file_id, names[file_id], line_no, line)
         for file_id, texts in enumerate(contents.values(), start=1)
         for line_no, line in enumerate(texts, start=1)
     ]
@@ -114,7 +116,9 @@ def test_an_export_reads_from_files_as_from_its_table(spark, odd_dir, tmp_path):
     from_files, from_table = (
         exports.read_training_export(spark, at) for at in (str(tmp_path), odd_dir)
     )
-    assert_same_rows(from_files.drop("file_id", "line_no"), from_table.drop("file_id", "line_no"))
+    origin = ["file_id", "file_name", "line_no"]
+    assert_same_rows(from_files.drop(*origin), from_table.drop(*origin))
+    assert from_files.where("file_id = 1").first().file_name.endswith("/0.csv")
 
     (tmp_path / "other.csv").write_text("Course;Target\n33;Dropout\n")
     with pytest.raises(ValueError, match="1 export file.*Course"):

@@ -59,6 +59,6 @@ def test_a_scan_reads_only_the_columns_and_rows_that_matter(spark, small_dir):
 
 def test_only_a_table_of_few_row_groups_is_dealt_out(spark, tmp_path):
     spark.range(50_000, numPartitions=1).write.parquet(f"{tmp_path}/one.parquet")
-    spark.range(50_000, numPartitions=4).write.parquet(f"{tmp_path}/many.parquet")
+    spark.range(50_000, numPartitions=8).write.parquet(f"{tmp_path}/many.parquet")
     assert "Exchange" in physical_plan(tables.read_spread(spark, str(tmp_path), "one"))
     assert "Exchange" not in physical_plan(tables.read_spread(spark, str(tmp_path), "many"))

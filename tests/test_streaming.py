@@ -8,7 +8,7 @@ import pytest
 
 from staycourse.plans import uploads, uploads_sql
 from staycourse.streaming import jobs, jobs_sql
-from tests.support import assert_same_rows, run_sql, tuples, write_as_files
+from tests.support import assert_same_rows, run_sql, selected, side_by_side, tuples, write_as_files
 
 STREAMS = {
     jobs.stream_score_roster: ("roster_rows", jobs_sql.REPORT_SCORES),
@@ -29,20 +29,33 @@ def forget_last_commit(output_dir: Path) -> None:
         (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
-@pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
-def test_a_restart_after_a_crash_loses_and_repeats_nothing(spark, odd_dir, tmp_path, job):
-    table, statement = STREAMS[job]
-    arrivals = tmp_path / f"{table}.parquet"
-    arrivals.mkdir()
-    shutil.copy(f"{odd_dir}/upload_lines.parquet", tmp_path)
-    rows = pq.read_table(f"{odd_dir}/{table}.parquet")
-    options = {"bundle_dir": odd_dir, "output_dir": f"{tmp_path}/out"}
+@pytest.fixture(scope="module")
+def restarted(request, spark, odd_dir, tmp_path_factory):
+    """Each job's result after half of its rows, a crash, and the other half."""
+    root = tmp_path_factory.mktemp("streams")
+
+    def run_with_crash(job):
+        table, _ = STREAMS[job]
+        folder = root / job.__name__
+        arrivals = folder / f"{table}.parquet"
+        arrivals.mkdir(parents=True)
+        shutil.copy(f"{odd_dir}/upload_lines.parquet", folder)
+        rows = pq.read_table(f"{odd_dir}/{table}.parquet")
+        options = {"bundle_dir": odd_dir, "output_dir": f"{folder}/out"}
+
+        pq.write_table(rows[len(rows) // 2 :], arrivals / "first.parquet")
+        job(spark, str(folder), **options)
+        forget_last_commit(folder / "out")
+        pq.write_table(rows[: len(rows) // 2], arrivals / "second.parquet")
+        return job(spark, str(folder), **options).toArrow()
 
-    pq.write_table(rows[len(rows) // 2 :], arrivals / "first.parquet")
-    job(spark, str(tmp_path), **options)
-    forget_last_commit(tmp_path / "out")
-    pq.write_table(rows[: len(rows) // 2], arrivals / "second.parquet")
-    assert_same_rows(job(spark, str(tmp_path), **options), run_sql(odd_dir, statement))
+    return side_by_side(run_with_crash, selected(request, "job"))
+
+
+@pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
+def test_a_restart_after_a_crash_loses_and_repeats_nothing(restarted, odd_dir, job):
+    _, statement = STREAMS[job]
+    assert_same_rows(restarted[job].result(), run_sql(odd_dir, statement))
 
 
 def test_files_in_an_inbox_are_scored_once_each(spark, odd_dir, tmp_path):

@@ -16,9 +16,19 @@ from staycourse.plans import exports_sql, shared_sql, training
 from staycourse.sources import bundle
 from staycourse.sources.tables import read_table
 from tests import slow_models
-from tests.support import assert_same_rows, run_sql, tuples
+from tests.support import assert_same_rows, run_sql, side_by_side, tuples
 
 SHORT = BoostingParams(rounds=10, max_depth=3, learning_rate=0.4, lookahead=3)
+JOB_OPTIONS = {
+    training.compare_holdout_predictions: {"params": SHORT},
+    training.train_and_explain: {"params": SHORT},
+    training.retrain_and_score_roster: {"params": SHORT},
+    training.train_boosted_report: {"params": SHORT},
+    training.train_and_rank_features: {"params": SHORT},
+    training.train_baseline_report: {},
+    training.fit_baseline_coefficients: {},
+    training.baseline_score_roster: {},
+}
 EXPORT_EXAMPLES = f"""
     SELECT {shared_sql.DERIVED}, target
     FROM ({exports_sql.READABLE_LINES}) WHERE {shared_sql.TRAINABLE}"""
@@ -33,29 +43,42 @@ def assert_beats_the_largest_class(report, row_count, margin):
         assert row.as_dropout + row.as_enrolled + row.as_graduate == row.support
 
 
+@pytest.fixture(scope="module")
+def ran(spark, medium_dir, tmp_path_factory):
+    """A function that gives a job's result, and a reader for its further outputs."""
+    root = tmp_path_factory.mktemp("training")
+
+    def run(job):
+        folder = f"{root}/{job.__name__}"
+        result = job(spark, medium_dir, output_dir=folder, **JOB_OPTIONS[job])
+        return result, lambda name: spark.read.parquet(f"{folder}/{name}")
+
+    runs = side_by_side(run, JOB_OPTIONS)
+    return lambda job: runs[job].result()
+
+
 @pytest.fixture(scope="module")
 def optimum(medium_dir):
     students = run_sql(medium_dir, shared_sql.STUDENT_FEATURES).to_pandas().dropna()
     values = students[list(FEATURES)].to_numpy(float)
-    return values, slow_models.logistic_optimum(
-        values, students.target.map(CLASSES.index).to_numpy()
-    )
+    labels = students.target.map(CLASSES.index).to_numpy()
+    return values, slow_models.logistic_optimum(values, labels)
 
 
-def test_baseline_coefficients_are_the_optimum(spark, medium_dir, optimum):
-    fitted = training.fit_baseline_coefficients(spark, medium_dir).toPandas()
+def test_baseline_coefficients_are_the_optimum(ran, optimum):
+    fitted = ran(training.fit_baseline_coefficients)[0].toPandas()
     matrix = fitted.pivot(index="class_name", columns="term", values="coefficient")
     assert matrix[[*FEATURES, "intercept"]].to_numpy() == pytest.approx(optimum[1], abs=2e-4)
 
 
-def test_the_baseline_scores_complete_reports_like_the_optimum(spark, medium_dir, optimum):
+def test_the_baseline_scores_complete_reports_like_the_optimum(ran, medium_dir, optimum):
     values, solution = optimum
     reports = run_sql(medium_dir, f"{shared_sql.REPORT_FEATURES} ORDER BY row_id").to_pandas()
     reports = reports.dropna(subset=list(FEATURES))
     scaled = (reports[list(FEATURES)].to_numpy(float) - values.mean(axis=0)) / values.std(axis=0)
     expected = slow_models.softmax(scaled @ solution[:, :-1].T + solution[:, -1])
 
-    scored = training.baseline_score_roster(spark, medium_dir).toPandas().sort_values("row_id")
+    scored = ran(training.baseline_score_roster)[0].toPandas().sort_values("row_id")
     assert list(scored.row_id) == list(reports.row_id)
     assert scored[list(PROBABILITY_COLUMNS)].to_numpy() == pytest.approx(expected, abs=5e-4)
 
@@ -73,27 +96,21 @@ def test_the_baseline_copes_with_constant_and_collinear_features(spark):
     assert fitted == pytest.approx(slow_models.logistic_optimum(values, labels), abs=2e-4)
 
 
-def test_the_baseline_report_covers_a_fifth_of_the_complete_rows(spark, medium_dir, tmp_path):
+def test_the_baseline_report_covers_a_fifth_of_the_complete_rows(ran, medium_dir):
     examples = run_sql(medium_dir, EXPORT_EXAMPLES).to_pandas()
-    report = training.train_baseline_report(spark, medium_dir, output_dir=str(tmp_path)).collect()
+    result, output = ran(training.train_baseline_report)
+    report = result.collect()
     assert_beats_the_largest_class(report, len(examples.dropna()), 0.18)
     assert min(row.recall_score for row in report) >= 0.5
-    assert spark.read.parquet(f"{tmp_path}/incomplete").count() == examples.isna().any(axis=1).sum()
+    assert output("incomplete").count() == examples.isna().any(axis=1).sum()
 
 
-def test_the_boosted_report_accounts_for_every_line(spark, medium_dir, tmp_path):
+def test_the_boosted_report_accounts_for_every_line(ran, medium_dir):
     row_count = run_sql(medium_dir, EXPORT_EXAMPLES).num_rows
-    report = training.train_boosted_report(
-        spark, medium_dir, output_dir=str(tmp_path), params=SHORT
-    )
+    report, output = ran(training.train_boosted_report)
     assert_beats_the_largest_class(report.collect(), row_count, 0.22)
-    parsed, quarantine, averages = (
-        spark.read.parquet(f"{tmp_path}/{name}") for name in (
-            "parsed_lines", "quarantine", "averages"
-        )
-    )
-    assert parsed.count() == row_count + quarantine.count()
-    weighted = averages.where("averaging = 'weighted'").first()
+    assert output("parsed_lines").count() == row_count + output("quarantine").count()
+    weighted = output("averages").where("averaging = 'weighted'").first()
     assert weighted.recall_score == pytest.approx(weighted.accuracy)
 
 
@@ -112,32 +129,29 @@ def test_a_bundle_from_dirty_files_describes_all_rows(spark, odd_dir, tmp_path):
     assert described["international"].default_value is None
 
 
-def test_features_are_ranked_by_mean_gain(spark, medium_dir):
-    ranked = training.train_and_rank_features(spark, medium_dir, params=SHORT).toPandas()
-    ranked = ranked.sort_values("rank_no")
+def test_features_are_ranked_by_mean_gain(ran):
+    ranked = ran(training.train_and_rank_features)[0].toPandas().sort_values("rank_no")
     assert list(ranked.rank_no) == list(range(1, 16))
     assert ranked.importance.is_monotonic_decreasing
     assert list(ranked.importance) == pytest.approx(list(ranked.total_gain / ranked.split_count))
     assert {"approval_ratio_2nd", "tuition_paid"} <= set(ranked.feature[:8])
 
 
-def test_held_out_students_are_explained(spark, medium_dir, tmp_path):
-    leaders = training.train_and_explain(spark, medium_dir, output_dir=str(tmp_path), params=SHORT)
+def test_held_out_students_are_explained(ran):
+    leaders, output = ran(training.train_and_explain)
     assert tuples(leaders.groupBy("sample_rows").count()) == [(600, 60)]
     first_three = leaders.where("rank_no <= 3 AND feature = 'approval_ratio_2nd'").collect()
     assert {"Dropout", "Graduate"} <= {row.class_name for row in first_three}
     sizes = {"attributions": 600 * 108, "example_prediction": 1, "example_waterfall": 12}
-    assert {name: spark.read.parquet(f"{tmp_path}/{name}").count() for name in sizes} == sizes
+    assert {name: output(name).count() for name in sizes} == sizes
 
 
-def test_both_models_predict_the_same_held_out_students(spark, medium_dir, tmp_path):
+def test_both_models_predict_the_same_held_out_students(ran, medium_dir):
     students = run_sql(medium_dir, shared_sql.STUDENT_FEATURES).to_pandas().set_index("record_id")
-    compared = training.compare_holdout_predictions(
-        spark, medium_dir, output_dir=str(tmp_path), params=SHORT
-    ).toPandas()
+    result, output = ran(training.compare_holdout_predictions)
+    compared, reports = result.toPandas(), output("class_report")
     is_incomplete = students.isna().any(axis=1)[compared.record_id]
     assert list(compared.baseline_outcome.isna()) == list(is_incomplete)
-    reports = spark.read.parquet(f"{tmp_path}/class_report")
     assert_beats_the_largest_class(
         reports.where("model = 'boosted'").collect(), len(students), 0.22
     )
@@ -145,8 +159,8 @@ def test_both_models_predict_the_same_held_out_students(spark, medium_dir, tmp_p
     assert supports["baseline"] == (~is_incomplete).sum()
 
 
-def test_a_retrained_model_scores_each_report_once(spark, medium_dir):
-    scored = training.retrain_and_score_roster(spark, medium_dir, params=SHORT).toPandas()
+def test_a_retrained_model_scores_each_report_once(ran, medium_dir):
+    scored = ran(training.retrain_and_score_roster)[0].toPandas()
     reports = run_sql(medium_dir, shared_sql.REPORT_FEATURES).to_pandas()
     assert sorted(scored.row_id) == sorted(reports.row_id)
     known = scored.merge(reports[reports.target.isin(CLASSES)])
