@@ -8,11 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staycourse.columns import PREDICTION_COLUMNS, PREDICTION_HEADERS, RISK_THRESHOLD
+from staycourse.columns import PREDICTION_COLUMNS, PREDICTION_HEADERS, RAW_COLUMNS, RISK_THRESHOLD
 from staycourse.functions.features import UNSCORABLE_REASON
 from staycourse.functions.sql import utc_date
 from staycourse.operators import features, risk
 from staycourse.operators.input_checks import unseen_codes
+from staycourse.operators.schema import require_columns
 from staycourse.operators.scoring import score_records, with_predictions
 from staycourse.sources.bundle import load_features, load_model
 from staycourse.sources.delimited import write_delimited
@@ -45,7 +46,7 @@ def score_roster(
 
     Rows that lack a flag go to ``quarantine``.
     """
-    roster = read_spread(spark, data_dir, "roster_rows")
+    roster = require_columns(read_spread(spark, data_dir, "roster_rows"), RAW_COLUMNS)
     scored = score_records(roster, load_model(spark, bundle_dir or data_dir), ["*"], risk_threshold)
     Outputs(spark, "score_roster", output_dir).save("quarantine", features.unscorable(roster))
     return scored.drop("features", "margins", "probabilities", "predicted_code")

@@ -191,6 +191,7 @@ def score_arrivals(
     model = load_model(spark, bundle_dir)
 
     def score(arrived: DataFrame, batch: Outputs) -> None:
+        # Only the names of a batch's files are fetched, and a batch has a limited number of them.
         paths = [literal_path(row.path) for row in arrived.collect()]
         files, lines = files_as_uploads(spark, paths, file_kind, risk_threshold)
         checked = _checked(files, lines, model, batch)

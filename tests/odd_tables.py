@@ -217,9 +217,8 @@ def write_odd_tables(folder: Path, template_dir: str) -> None:
         ],
         "roster_rows": _roster(chance),
         "prepared_rows": [
-            {**record, "row_id": number} for number, record in enumerate(
-                _records(chance, FEATURES, 30) + [{}]
-            )
+            {**record, "row_id": number}
+            for number, record in enumerate(_records(chance, FEATURES, 30) + [{}])
         ],
         "whatif_profiles": profiles + profiles[:4],
         "uploads": uploads,

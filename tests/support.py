@@ -67,9 +67,8 @@ def physical_plan(rows: DataFrame) -> str:
 
 def write_as_files(data_dir: str, table: str, folder: Path) -> None:
     """Write a table of lines out as the files ``<id>.csv``."""
-    for file_id, _, line in zip(
-        *run_sql(data_dir, f"FROM {table} ORDER BY 1, 2").to_pydict().values()
-    ):
+    lines = run_sql(data_dir, f"FROM {table} ORDER BY 1, 2")
+    for file_id, _, line in zip(*lines.to_pydict().values()):
         with (folder / f"{file_id}.csv").open("a", encoding="utf-8", newline="") as file:
             file.write(f"{line}\n")
 
