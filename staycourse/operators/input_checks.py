@@ -4,8 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from staycourse.functions.sql import array_of, is_one_of, literal, quoted
+from staycourse.functions.sql import array_of, is_one_of, literal, pick, quoted
 from staycourse.model import Feature
+from staycourse.operators.reshape import elements
 
 
 def _is_unseen(feature: Feature) -> str:
@@ -18,11 +19,11 @@ def _is_unseen(feature: Feature) -> str:
 def unseen_codes(rows: DataFrame, features: Sequence[Feature], keep: Sequence[str]) -> DataFrame:
     """One row per value of a categorical feature column that is not among its options."""
     codes = array_of(
-        f"struct({literal(each.name)} AS feature,"
-        f" if({_is_unseen(each)}, bigint({quoted(each.name)}), NULL) AS code)"
-        for each in features
+        f"bigint(if({_is_unseen(each)}, {quoted(each.name)}, NULL))" for each in features
     )
-    return rows.selectExpr(*keep, f"inline({codes})").where("code IS NOT NULL")
+    unseen = elements(rows, codes, keep).where("value IS NOT NULL")
+    feature = pick([each.name for each in features], "position")
+    return unseen.selectExpr(*keep, f"{feature} AS feature", "value AS code")
 
 
 def input_quality(rows: DataFrame, features: Sequence[Feature]) -> DataFrame:

@@ -1,6 +1,7 @@
 """Read and write delimited files, quoted as spreadsheet programs quote them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staycourse.columns import PREDICTION_HEADERS, PROBABILITY_COLUMNS
@@ -18,7 +19,7 @@ CSV_OPTIONS = {
 }
 
 # An upload with more lines than this is written back in several parts, each with the header.
-LINES_PER_PART = 1_000_000
+LINES_PER_PART = 100_000
 
 
 def detect_delimiter(spark: SparkSession, path: str) -> str:
@@ -121,7 +122,10 @@ def write_scored_uploads(scored: DataFrame, checked: DataFrame, path: str) -> No
     header = cells.csv_line(f"concat(array_except(headers, {added}), {added})")
     parts = body.select(*part).distinct().join(checked, "upload_id")
     headers = parts.selectExpr(*part, "NULL AS line_no", f"{header} AS text")
-    # A fixed task count, because the cost lies in the number of files as much as in their size.
+    # Files cost by their number as much as by their size, so the number of tasks is fixed. The
+    # parts of a large upload go to the tasks in turn.
     tasks = int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = body.union(headers).repartition(tasks, *part).sortWithinPartitions(*part, "line_no")
+    task_no = F.expr(f"int(pmod(hash(upload_id) + part, {tasks}))")
+    dealt = body.union(headers).repartitionById(tasks, task_no)
+    ordered = dealt.sortWithinPartitions(*part, "line_no")
     ordered.drop("line_no").write.partitionBy(*part).text(path)

@@ -30,8 +30,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a table for work that costs far more per row than reading does.
 
-    A Parquet row group is read by one task, so a table of a few row groups would leave most cores
-    idle. Only such a table is dealt out anew; a large one is never shuffled here.
+    Spark divides a scan by bytes, and never within a row group, so a compact table can leave most
+    cores idle. Only such a table is dealt out anew; a large one is never shuffled here.
     """
     rows = read_table(spark, data_dir, name)
     cores, files = spark.sparkContext.defaultParallelism, rows.inputFiles()
@@ -39,8 +39,10 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         return rows
     shapes = [_file_shape(spark, path) for path in files]
     tasks = min(cores, sum(size for size, _ in shapes) // MIN_TASK_ROWS)
-    row_groups = sum(groups for _, groups in shapes)
-    return rows.repartition(tasks) if tasks >= 2 * row_groups > 0 else rows
+    readers = sum(row_groups for _, row_groups in shapes)
+    if readers > 1:
+        readers = min(readers, rows.rdd.getNumPartitions())
+    return rows.repartition(tasks) if tasks >= 2 * readers > 0 else rows
 
 
 def _file_shape(spark: SparkSession, uri: str) -> tuple[int, int]:

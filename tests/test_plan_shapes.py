@@ -2,6 +2,8 @@
 
 import re
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from staycourse.plans import evaluation, explanations, predictions, preparation, roster, uploads
@@ -57,8 +59,10 @@ def test_a_scan_reads_only_the_columns_and_rows_that_matter(spark, small_dir):
     assert "PushedFilters: [IsNotNull(debtor)" in plan
 
 
-def test_only_a_table_of_few_row_groups_is_dealt_out(spark, tmp_path):
+def test_only_a_table_that_few_tasks_would_read_is_dealt_out(spark, tmp_path):
     spark.range(50_000, numPartitions=1).write.parquet(f"{tmp_path}/one.parquet")
     spark.range(50_000, numPartitions=8).write.parquet(f"{tmp_path}/many.parquet")
+    pq.write_table(pa.table({"id": range(50_000)}), tmp_path / "compact.parquet", 1_000)
     assert "Exchange" in physical_plan(tables.read_spread(spark, str(tmp_path), "one"))
+    assert "Exchange" in physical_plan(tables.read_spread(spark, str(tmp_path), "compact"))
     assert "Exchange" not in physical_plan(tables.read_spread(spark, str(tmp_path), "many"))
