@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staycourse.columns import RISK_THRESHOLD
+from staycourse.operators.lookup import join_lookup
 from staycourse.sources.tables import has_table, read_spread, read_table
-from staycourse.storage import new_folder, written
+from staycourse.storage import checkpointed, new_folder, written
 
 FILE_KINDS = ("raw", "engineered")
 
@@ -27,19 +28,19 @@ def read_text_files(spark: SparkSession, paths: str | list[str]) -> tuple[DataFr
     numbered = pa.table({"file_id": range(1, len(names) + 1), "file_name": names})
     files = spark.createDataFrame(numbered, "file_id bigint, file_name string")
     scanned = text.selectExpr(
-        "replace(_metadata.file_path, ':///', ':/') AS file_name",
-        "_metadata.file_block_start AS block",
+        """struct(
+            replace(_metadata.file_path, ':///', ':/') AS file_name, _metadata.file_block_start
+        ) AS block""",
         "monotonically_increasing_id() AS serial",
         "value AS line",
     )
     pieces = written(scanned, new_folder(spark, "lines"))
-    blocks = pieces.groupBy("file_name", "block").agg(
-        F.min("serial").alias("first"), F.count("*").alias("size")
-    )
-    so_far = Window.partitionBy("file_name").orderBy("block")
-    lines_before = F.sum("size").over(so_far) - F.col("size")
-    shifts = blocks.withColumn("shift", lines_before - F.col("first") + 1).join(files, "file_name")
-    lines = pieces.join(shifts, ["file_name", "block"])
+    blocks = pieces.groupBy("block").agg(F.min("serial").alias("first"), F.count("*").alias("size"))
+    so_far = Window.partitionBy("block.file_name").orderBy("block.file_block_start")
+    shift = F.sum("size").over(so_far) - F.col("size") - F.col("first") + 1
+    shifts = blocks.select("block", "block.file_name", shift.alias("shift"))
+    # A block is no larger than one task's input, so it needs no further shards.
+    lines = join_lookup(pieces, checkpointed(shifts.join(files, "file_name")), "block", shard="0")
     return files, lines.selectExpr("file_id", "file_name", "serial + shift AS line_no", "line")
 
 

@@ -93,7 +93,9 @@ def test_written_files_suit_other_readers_and_read_back_whole(spark, tmp_path):
     assert notes == {number: note or "" for number, note in enumerate(NOTES)}
 
 
-def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
+@pytest.mark.parametrize("limit", [0, 1 << 20], ids=["shuffled", "broadcast"])
+def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr("staycourse.operators.lookup.MAX_BROADCAST_BYTES", limit)
     contents = {
         "a b.txt": [f"line {n}" * (n % 4) for n in range(1, 900)], "b.txt": [], "c.txt": ["x"]
     }
