@@ -26,7 +26,7 @@ def spark(tmp_path_factory):
     shared = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))}
     # Started from another folder, Python workers cannot import the package, as on a cluster.
     with chdir(tmp_path_factory.mktemp("workers")):
-        session = build_session("local[8]", SETTINGS | shared)
+        session = build_session("local[8, 2]", SETTINGS | shared)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 
@@ -83,3 +84,14 @@ def selected(request: pytest.FixtureRequest, parameter: str) -> list:
     """The values of a parameter in those tests of the requesting module that are going to run."""
     tests = (item for item in request.session.items if item.module is request.module)
     return [item.callspec.params[parameter] for item in tests if parameter in item.fixturenames]
+
+
+def failing_once(rows: DataFrame) -> DataFrame:
+    """The same rows, but every task that computes them fails on its first attempt."""
+
+    def pass_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("The executor is gone")
+
+    return rows.mapInArrow(pass_on, rows.schema)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from staycourse.operators import lookup, ordering, uploads
 from staycourse.plans import exports, exports_sql, uploads_sql
 from staycourse.plans.uploads import summarize_upload_predictions
-from tests.support import assert_same_rows, physical_plan, run_sql, tuples
+from tests.support import assert_same_rows, failing_once, physical_plan, run_sql, tuples
 
 
 @pytest.fixture(scope="module")
@@ -45,6 +45,13 @@ def test_previous_rows_equal_those_of_a_window(skewed):
     assert_same_rows(actual, skewed.withColumn("previous", previous))
 
 
+def test_retried_tasks_do_not_change_row_numbers(skewed):
+    numbered = ordering.with_row_number(failing_once(skewed), ["team"], ["place"], "no")
+    assert_same_rows(
+        failing_once(numbered), ordering.with_row_number(skewed, ["team"], ["place"], "no")
+    )
+
+
 def test_one_group_is_shared_among_tasks(skewed):
     numbered = ordering.with_row_number(skewed, [], ["place"], "no")
     assert len({row[0] for row in numbered.select(F.spark_partition_id(), "no").collect()}) > 1
