@@ -16,15 +16,16 @@ from staycourse.storage import checkpointed
 Order = Sequence[str | Column]
 
 
-def _sliced(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
-    """Rows with the number of their range. The checkpoint fixes the sampled range bounds."""
+def in_slices(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
+    """Rows with their range's number in ``_slice``. The checkpoint fixes the sampled bounds."""
     ranged = rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
     return checkpointed(ranged)
 
 
-def _with_carried(sliced: DataFrame, group: Sequence[str], carried: DataFrame) -> DataFrame:
+def with_carried(sliced: DataFrame, group: Sequence[str], carried: DataFrame) -> DataFrame:
     """Join what is carried into a group's ``_piece`` of a slice, with one slice to each task."""
-    apart = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice")
+    most_slices = int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    apart = sliced.repartitionById(most_slices, "_slice")
     # Unlike bare columns, structs are equal in a join when their fields are both null.
     pieces = apart.withColumn("_piece", F.struct("_slice", *group))
     return pieces.join(F.broadcast(carried), "_piece", "left")
@@ -34,7 +35,7 @@ def with_running_totals(
     rows: DataFrame, group: Sequence[str], order: Order, amounts: Sequence[str]
 ) -> DataFrame:
     """Add ``<amount>_before``, summed over a group's earlier rows, and ``<amount>_total``."""
-    sliced = _sliced(rows, group, order)
+    sliced = in_slices(rows, group, order)
     pieces = sliced.groupBy("_slice", *group).agg(*(F.sum(name).alias(name) for name in amounts))
     all_pieces = Window.partitionBy(*group)
     earlier_pieces = all_pieces.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -57,7 +58,7 @@ def with_running_totals(
         start = F.expr(f"coalesce(_start.{name}, 0) - {name}")
         sums[f"{name}_before"] = start + F.sum(name).over(so_far)
         sums[f"{name}_total"] = F.coalesce(f"_total.{name}", F.sum(name).over(whole))
-    joined = _with_carried(sliced, group, carried)
+    joined = with_carried(sliced, group, carried)
     return joined.withColumns(sums).select(*rows.columns, *sums)
 
 
@@ -71,7 +72,7 @@ def with_previous(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], values: Sequence[str]
 ) -> DataFrame:
     """Add the struct ``previous``: the ``order`` and ``values`` of the group's preceding row."""
-    sliced = _sliced(rows, group, order)
+    sliced = in_slices(rows, group, order)
     entry = F.struct(*order, *values).alias("_carried")
     endings = sliced.groupBy("_slice").agg(F.max(F.struct(*group, entry)).alias("_last"))
     # This window sees one row per slice, and hands each slice's last row on to the next slice.
@@ -80,7 +81,7 @@ def with_previous(
     carried = handed_on.select(F.struct("_slice", *group).alias("_piece"), "_carried")
 
     within_slice = F.lag(entry).over(Window.partitionBy("_slice", *group).orderBy(*order))
-    joined = _with_carried(sliced, group, carried)
+    joined = with_carried(sliced, group, carried)
     return joined.select(*rows.columns, F.coalesce(within_slice, "_carried").alias("previous"))
 
 

@@ -3,13 +3,21 @@
 Nothing is kept on an executor alone, so losing one loses no finished work.
 """
 
+import os
 import re
-import tempfile
 import uuid
 from collections.abc import Sequence
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staycourse.session import default_settings
+
+LOCAL_FOLDER_VARIABLE = "STAYCOURSE_LOCAL_DIR"
+
+# Once a table is written, nothing reads the shuffle files that led to it.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def _located(spark: SparkSession, path: str) -> tuple:
     """The Hadoop file system that holds a path, and the path in its terms."""
@@ -48,13 +56,18 @@ def create_marker(spark: SparkSession, path: str) -> None:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may leave that unset. It then uses the folder in the environment variable
+    ``STAYCOURSE_LOCAL_DIR``, or else one below its warehouse.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="staycourse-")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        folder = os.environ.get(LOCAL_FOLDER_VARIABLE, f"{warehouse}/checkpoints")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -77,6 +90,35 @@ def written(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Dat
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _stored_at(rows: DataFrame, path: str) -> DataFrame:
+    with default_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        return written(rows, path)
+
+
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute rows once, into a table in the shared folder that a job's result goes on reading."""
+    return _stored_at(rows, new_folder(rows.sparkSession, purpose))
+
+
+class Scratch:
+    """A new shared folder for tables that are needed only until the end of a ``with`` block."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._path = new_folder(spark, "scratch")
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        files, location = _located(self._spark, self._path)
+        files.delete(location, True)
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Compute rows once and cut their lineage."""
+        return _stored_at(rows, f"{self._path}/{uuid.uuid4().hex}")
+
+
 class ScratchTable:
     """A written and cached table for iterative work, removed again by whoever made it."""
 
