@@ -30,6 +30,12 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its file system and from its root, so that it means the same on an executor."""
+    files, location = _located(spark, path)
+    return files.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or a folder at a path."""
     files, location = _located(spark, path)
