@@ -1,14 +1,25 @@
 """Corpus jobs over the tables of a data folder, with the settings used in production."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import UTC, datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staycourse.llm import bpe, mixing, quality, substrings, token_counts
-from staycourse.llm.frames import WORD, texts_of, word_count
+from staycourse.llm import bpe, mixing, quality, substrings, token_counts, toxicity, warc
+from staycourse.llm.frames import SALTS, WORD, only, texts_of, word_count
+from staycourse.llm.near_duplicates import find_near_duplicates
+from staycourse.llm.neighbours import nearest_neighbours
 from staycourse.llm.quality_rules import BASE_RULES
+from staycourse.llm.signatures import MinHash
 from staycourse.llm.vocabulary import ByteBpe, WordPieces, tokenizer_file
+from staycourse.operators.lookup import join_lookup
+from staycourse.sources.outputs import Outputs
 from staycourse.sources.tables import read_table
+from staycourse.storage import Scratch
 
+NEIGHBOURS = 5
+QUERY_EVERY = 50
+FOLDS = 5
 SOURCE_WEIGHTS = (1.0, 2.0, 3.0)
 QUALITY_REPORT = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -75,3 +86,42 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return source_mix(read_table(spark, data_dir, "documents")).selectExpr(
         "doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies"
     )
+
+
+def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write all pages to WARC files in ``archives``, and report each record as it is read back."""
+    folder = Outputs(spark, "archive_pages", output_dir).path("archives")
+    now = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    chunks = warc.page_chunks(read_table(spark, data_dir, "pages"), now)
+    warc.write_archives(chunks, folder, in_order=True)
+    return warc.verified_records(warc.read_archives(spark, folder)).selectExpr(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "original_page_id AS refers_to"
+    )
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its group of near duplicates, by shingles of four words."""
+    docs = read_table(spark, data_dir, "documents")
+    return find_near_duplicates(docs, MinHash(shingle_words=4)).drop("text_hash")
+
+
+def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the five nearest of all embeddings for every fiftieth one."""
+    is_query = F.col("vec_id") % QUERY_EVERY == 0
+    return nearest_neighbours(read_table(spark, data_dir, "embeddings"), is_query, NEIGHBOURS)
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on the labelled documents outside one fold in five, and score every document."""
+    docs = texts_of(read_table(spark, data_dir, "documents"))
+    labels = only(read_table(spark, data_dir, "labels"), "doc_id", "toxic").where(~_is_held_out())
+    with Scratch(spark) as scratch:
+        known = scratch.table(labels.groupBy("doc_id").agg(F.max("toxic").alias("label")))
+        model = toxicity.fit(join_lookup(docs, known, "doc_id", f"pmod(xxhash64(text), {SALTS})"))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    held_out = _is_held_out().alias("held_out")
+    return toxicity.score(docs, model).select("doc_id", held_out, "score", predicted)

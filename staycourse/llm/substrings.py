@@ -124,13 +124,21 @@ def _cut_all(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array(kept, texts.type)
 
 
-def remove_repeats(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, width: int = WINDOW_WORDS, length_column: str | None = None
+) -> DataFrame:
     """All rows and columns, with the words of ``repeated_spans`` taken out of ``text``.
 
     The rest of a text keeps its white space, and a text without repeats, null included, is
-    unchanged. One that is repeated throughout becomes empty.
+    unchanged. One that is repeated throughout becomes empty. If the table has the column named by
+    ``length_column``, it gets the new length of each changed text.
     """
-    rows = extras_renamed(docs, "doc_id", "text")
+    lengths = [name for name in docs.columns if name == length_column]
+    rows = extras_renamed(docs, "doc_id", "text", *lengths)
     cut = F.arrow_udf(_cut_all, "binary")(F.col("text").cast("binary"), "spans")
     joined = rows.join(repeated_spans(docs, width), "doc_id", "left")
-    return joined.withColumn("text", cut.cast("string")).select(rows.columns).toDF(*docs.columns)
+    cleaned = joined.withColumn("text", cut.cast("string"))
+    for name in lengths:
+        length = F.length("text").cast(rows.schema[name].dataType)
+        cleaned = cleaned.withColumn(name, F.nvl2("spans", length, name))
+    return cleaned.select(rows.columns).toDF(*docs.columns)
