@@ -150,7 +150,7 @@ def write_archives(
 def _file_chunks(uri: str, chunk_bytes: int) -> Iterator[dict]:
     with io.BufferedReader(opened(uri), 1 << 20) as raw:
         is_compressed = raw.peek(2).startswith(b"\x1f\x8b")
-        stream = io.BufferedReader(gzip.open(raw), 1 << 16) if is_compressed else raw
+        stream = gzip.open(raw) if is_compressed else raw
         try:
             for row in read_records(stream, chunk_bytes):
                 yield row | {"file": uri}
