@@ -3,20 +3,26 @@
 from dataclasses import dataclass, field, replace
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycourse.columns import CLASSES, FEATURES, HEADERS
 from staycourse.functions.cells import normalize_name
-from staycourse.kernels.trees import LEAF
+from staycourse.kernels.trees import LEAF, NODE
 
-# A node takes about 50 bytes, so no broadcast model exceeds 15 MB. Three hundred rounds of full
-# trees of depth 6 have 114,300 nodes, however many rows they were fitted to.
-MAX_NODES = 250_000
+# A node takes about 50 bytes, so by default no broadcast model exceeds 50 MB. Three hundred rounds
+# of full trees of depth 6 have 114,300 nodes, however many rows they were fitted to.
+NODE_LIMIT_SETTING = "spark.staycourse.maxModelNodes"
+DEFAULT_NODE_LIMIT = 1_000_000
 MAX_DEPTH = 10
 MAX_FEATURES = 1_000
 
 
+def node_limit(spark: SparkSession) -> int:
+    """The number of nodes of the largest model that a session will train, load and broadcast."""
+    return int(spark.conf.get(NODE_LIMIT_SETTING, str(DEFAULT_NODE_LIMIT)))
+
+
 @dataclass(frozen=True)
 class Feature:
     """One input of a model, and what training found out about it."""
@@ -52,9 +58,14 @@ class Model:
     intercepts: tuple[float, ...] = (0.0,) * len(CLASSES)
     trees: tuple[np.ndarray, ...] = field(default=(), repr=False)
 
-    def __post_init__(self) -> None:
-        if sum(map(len, self.trees)) > MAX_NODES:
-            raise ValueError(f"A model may have at most {MAX_NODES} nodes")
+    def up_to_round(self, round_no: int) -> "Model":
+        """The model as it was after a round. Round 0 gets leaves of 0, so that it can be saved."""
+        trees = tuple(tree for tree in self.trees if tree["round_no"][0] <= round_no)
+        if not trees:
+            leaves = np.zeros(len(CLASSES), NODE)
+            leaves[["feature", "cover"]], leaves["class_code"] = (LEAF, 1), range(len(CLASSES))
+            trees = tuple(np.split(leaves, len(CLASSES)))
+        return replace(self, trees=trees)
 
     @property
     def feature_names(self) -> tuple[str, ...]:

@@ -33,7 +33,7 @@ from staycourse.kernels.gradients import (
     unpack_bins,
 )
 from staycourse.kernels.trees import LEAF, RowSets, add_leaf_values, to_matrix, to_vectors
-from staycourse.model import Model
+from staycourse.model import NODE_LIMIT_SETTING, Model, node_limit
 from staycourse.operators.frequencies import bin_edges, distribution, value_counts
 from staycourse.operators.growing import BoostingParams, GrowingTree
 from staycourse.operators.iteration import dealt_for_passes
@@ -70,6 +70,9 @@ def fit_boosted(
     """
     if start.rounds >= params.rounds:
         return start
+    new_nodes = (params.rounds - start.rounds) * len(CLASSES) * params.max_tree_nodes
+    if (most := sum(map(len, start.trees)) + new_nodes) > node_limit(rows.sparkSession):
+        raise ValueError(f"The model could grow to {most} nodes; raise {NODE_LIMIT_SETTING} first")
     with default_settings(rows.sparkSession, WIDE_ROW_SETTINGS):
         edges = _fit_bins(rows, len(start.features), params.max_bins)
         training = _TrainingRows(rows, key, start, edges, params.seed)

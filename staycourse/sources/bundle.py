@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staycourse.columns import CLASSES
 from staycourse.functions.sql import pick
 from staycourse.kernels.trees import LEAF, NODE
-from staycourse.model import MAX_DEPTH, MAX_FEATURES, MAX_NODES, Bundle, Feature, Model
+from staycourse.model import MAX_DEPTH, MAX_FEATURES, Bundle, Feature, Model, node_limit
 from staycourse.sources.outputs import Versions, write_together
 from staycourse.sources.tables import has_table, table_path
 
@@ -25,27 +25,32 @@ SCHEMAS = {
     "classes": "class_name string, class_code int, intercept double",
 }
 
+# The columns that a bundle may lack or leave empty. All others must have a value in every row.
+OPTIONAL_COLUMNS = ("trained_name", "is_categorical", "options", "default_value")
+
 
 class BundleError(ValueError):
     """A bundle lacks a required part, or its parts do not fit together."""
 
 
 def save_bundle(bundle: Bundle, path: str) -> None:
-    """Save a bundle. It replaces an earlier one at ``path`` only once it is completely written."""
+    """Save a bundle. It replaces an earlier one at ``path`` only once it is written and loads."""
     spark = bundle.splits.sparkSession
     versions = Versions(spark, path)
     with versions.publish(versions.next_number) as folder:
         tables = {table_path(folder, f"model_{part}"): getattr(bundle, part) for part in SCHEMAS}
         write_together(spark, tables)
+        load_model(spark, folder)
 
 
 def load_bundle(spark: SparkSession, path: str) -> Bundle:
     """Open the bundle last saved at ``path``, or the model tables that lie directly in it.
 
-    All four tables are required. Categorical marks, options and defaults are optional columns and
-    load as empty where they are absent.
+    It must pass the checks of ``to_model``. The ``OPTIONAL_COLUMNS`` load as empty where absent.
     """
-    return Bundle(**_read_parts(spark, path, list(SCHEMAS)))
+    bundle = Bundle(**_read_parts(spark, path, list(SCHEMAS)))
+    to_model(bundle)
+    return bundle
 
 
 def load_features(spark: SparkSession, path: str) -> tuple[Feature, ...]:
@@ -55,7 +60,7 @@ def load_features(spark: SparkSession, path: str) -> tuple[Feature, ...]:
 
 def load_model(spark: SparkSession, path: str) -> Model:
     """Load a bundle and check it, ready for scoring."""
-    return to_model(load_bundle(spark, path))
+    return to_model(Bundle(**_read_parts(spark, path, list(SCHEMAS))))
 
 
 def _read_parts(spark: SparkSession, path: str, parts: list[str]) -> dict[str, DataFrame]:
@@ -73,7 +78,7 @@ def _collect_at_most(rows: DataFrame, limit: int) -> pa.Table:
     """All rows of a model's table, or an error if there are more than ``limit``."""
     table = rows.limit(limit + 1).toArrow()
     if table.num_rows > limit:
-        raise BundleError(f"A model may have at most {MAX_FEATURES} features and {MAX_NODES} nodes")
+        raise BundleError(f"The model is too large to broadcast: at most {limit} rows are allowed")
     return table
 
 
@@ -101,18 +106,20 @@ def to_model(bundle: Bundle) -> Model:
     """Gather a bundle into its compact form, provided that it is whole and of a bounded size."""
     tagged = (getattr(bundle, part).selectExpr("*", f"'{part}' AS part") for part in SCHEMAS)
     united = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
-    table = _collect_at_most(united, MAX_NODES + MAX_FEATURES + len(CLASSES))
-
-    def rows_of(*parts: str) -> pa.Table:
-        return table.filter(pc.is_in(table["part"], pa.array(parts)))
+    table = _collect_at_most(united, node_limit(united.sparkSession) + MAX_FEATURES + len(CLASSES))
 
-    features = _ordered_features(rows_of("features"))
-    classes, nodes = rows_of("classes").sort_by("class_code"), rows_of("splits", "leaves")
+    rows = {part: table.filter(pc.equal(table["part"], part)) for part in SCHEMAS}
+    features, classes = _ordered_features(rows["features"]), rows["classes"].sort_by("class_code")
+    nodes = pa.concat_tables([rows["splits"], rows["leaves"]])
     if tuple(classes["class_name"].to_pylist()) != CLASSES:
         raise BundleError(f"The bundle lacks the class names {', '.join(CLASSES)}, in this order")
     if not nodes.num_rows:
         raise BundleError("The bundle lacks its trees")
-    intercepts = tuple(classes["intercept"].fill_null(0.0).to_pylist())
+    for part, schema in SCHEMAS.items():
+        required = {column.split()[0] for column in schema.split(",")} - set(OPTIONAL_COLUMNS)
+        if gaps := sorted(name for name in required if rows[part][name].null_count):
+            raise BundleError(f"The bundle's {part} lack their {', '.join(gaps)}")
+    intercepts = tuple(classes["intercept"].to_pylist())
     return Model(features, intercepts, _linked_trees(nodes, [each.name for each in features]))
 
 

@@ -1,6 +1,7 @@
 """Run DuckDB over a data folder, and compare tables regardless of row order."""
 
 import math
+import uuid
 from collections.abc import Callable, Hashable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
@@ -9,7 +10,7 @@ import duckdb
 import pyarrow as pa
 import pytest
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
@@ -95,3 +96,30 @@ def failing_once(rows: DataFrame) -> DataFrame:
             raise ConnectionError("The executor is gone")
 
     return rows.mapInArrow(pass_on, rows.schema)
+
+
+def executed_plans(spark: SparkSession, work: Callable[[], object]) -> list[str]:
+    """The final physical plans, with their details, of all queries that a piece of work runs."""
+    description = uuid.uuid4().hex
+    spark.sparkContext.setJobDescription(description)
+    try:
+        work()
+    finally:
+        spark.sparkContext.setJobDescription(None)
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    store = spark._jsparkSession.sharedState().statusStore()
+    latest = store.executionsList(max(store.executionsCount() - 200, 0), 200)
+    runs = (latest.apply(place) for place in range(latest.size()))
+    return [run.physicalPlanDescription() for run in runs if run.description() == description]
+
+
+def counting_scans(rows: DataFrame) -> tuple[DataFrame, Callable[[], float]]:
+    """The same rows, and a function that tells how many times over they have been computed."""
+    seen, size = rows.sparkSession.sparkContext.accumulator(0), rows.count()
+
+    def pass_on(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(pass_on, rows.schema), lambda: seen.value / size

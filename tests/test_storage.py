@@ -5,16 +5,19 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
 from staycourse.columns import FEATURES
+from staycourse.model import NODE_LIMIT_SETTING, Bundle
 from staycourse.plans import preparation, roster, roster_sql
+from staycourse.plans.bundles import save_and_load_bundle
 from staycourse.sources import bundle as bundles
 from staycourse.sources.bundle import BundleError, load_bundle, load_model, save_bundle, to_model
 from staycourse.sources.keyed_table import KeyedTable
 from staycourse.sources.outputs import Versions
-from staycourse.storage import shared_folder
+from staycourse.storage import LOCAL_FOLDER_VARIABLE, Scratch, shared_folder
 from tests.support import assert_same_rows, run_sql, tuples
 
 
@@ -62,10 +65,48 @@ def test_a_folder_without_a_bundle_is_refused(spark, tmp_path):
         load_bundle(spark, str(tmp_path))
 
 
-def test_a_model_too_large_to_broadcast_is_refused(bundle, monkeypatch):
-    monkeypatch.setattr(bundles, "MAX_NODES", 100)
+def test_a_model_too_large_to_broadcast_is_refused(spark, small_dir):
+    session = spark.newSession()
+    session.conf.set(NODE_LIMIT_SETTING, 100)
     with pytest.raises(BundleError, match="at most"):
-        to_model(bundle)
+        load_model(session, small_dir)
+
+
+@pytest.fixture(scope="module")
+def published(spark, small_dir, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("published"))
+    save_and_load_bundle(spark, small_dir, output_dir=folder)
+    return folder
+
+
+@pytest.mark.parametrize(
+    "emptied, dropped",
+    [
+        (["classes"], None),
+        (["splits", "leaves"], None),
+        *(([], name) for name in ("class_name", "feature_no", "leaf_value", "threshold")),
+    ],
+)
+def test_a_broken_bundle_neither_loads_nor_replaces_a_good_one(
+    spark, small_dir, tmp_path, published, emptied, dropped
+):
+    for part in bundles.SCHEMAS:
+        rows = pq.read_table(f"{small_dir}/model_{part}.parquet")
+        rows = rows.select([name for name in rows.column_names if name != dropped])
+        pq.write_table(rows[:0] if part in emptied else rows, tmp_path / f"model_{part}.parquet")
+    with pytest.raises(BundleError):
+        save_and_load_bundle(spark, str(tmp_path), output_dir=published)
+
+    parts = (spark.read.parquet(f"{tmp_path}/model_{part}.parquet") for part in bundles.SCHEMAS)
+    with pytest.raises(BundleError):
+        save_bundle(Bundle(*parts), f"{published}/bundle")
+    assert load_model(spark, f"{published}/bundle").rounds == 300
+
+
+def test_a_model_of_no_rounds_can_be_saved(spark, bundle, tmp_path):
+    save_bundle(bundles.to_bundle(spark, to_model(bundle).up_to_round(0)), str(tmp_path))
+    model = load_model(spark, str(tmp_path))
+    assert (model.rounds, model.base_values) == (0, list(model.intercepts))
 
 
 def test_an_unfinished_version_is_never_read(spark, tmp_path):
@@ -119,3 +160,20 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_a_local_session_falls_back_on_a_named_folder_or_its_warehouse(monkeypatch):
+    local = Mock(conf={"spark.sql.warehouse.dir": "file:/warehouse"})
+    local.sparkContext.master, local.sparkContext.getCheckpointDir.return_value = "local[2]", None
+    monkeypatch.setenv(LOCAL_FOLDER_VARIABLE, "/named")
+    assert shared_folder(local) == "/named"
+    monkeypatch.delenv(LOCAL_FOLDER_VARIABLE)
+    assert shared_folder(local) == "file:/warehouse/checkpoints"
+
+
+def test_scratch_tables_go_even_if_their_job_fails(spark):
+    with pytest.raises(InterruptedError), Scratch(spark) as scratch:
+        file = Path(scratch.table(spark.range(3)).inputFiles()[0].removeprefix("file://"))
+        assert file.exists()
+        raise InterruptedError
+    assert not file.parent.parent.exists() and file.parent.parent.parent.exists()
