@@ -7,7 +7,7 @@ counts; no aggregate ever holds all the values of a column.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staycourse.operators.ordering import with_row_number, with_running_totals
@@ -50,7 +50,7 @@ def quantiles(spread: DataFrame, fractions: Mapping[str, float]) -> DataFrame:
     )
 
 
-def modes_and_medians(spread: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def modes_and_medians(spread: DataFrame, by: Sequence[str] = (), *more: Column) -> DataFrame:
     """Per position of a ``distribution``: counts, the mode (smallest on a tie) and the median."""
     commonest = "min(if(value IS NULL, NULL, struct(-known AS rarity, value)))"
     return spread.groupBy(*by, "position").agg(
@@ -59,6 +59,7 @@ def modes_and_medians(spread: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.expr(f"{commonest}.value AS mode_value"),
         F.expr("max(known) AS mode_count"),
         F.expr(f"{_quantile(0.5)} AS median_value"),
+        *more,
     )
 
 
