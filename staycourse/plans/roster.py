@@ -8,10 +8,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staycourse.columns import PREDICTION_COLUMNS, PREDICTION_HEADERS, RAW_COLUMNS, RISK_THRESHOLD
+from staycourse.columns import (
+    FEATURES,
+    PREDICTION_COLUMNS,
+    PREDICTION_HEADERS,
+    RAW_COLUMNS,
+    RISK_THRESHOLD,
+)
 from staycourse.functions.features import UNSCORABLE_REASON
-from staycourse.functions.sql import utc_date
+from staycourse.functions.sql import pick, utc_date
 from staycourse.operators import features, risk
+from staycourse.operators.drift import feature_drift
 from staycourse.operators.input_checks import unseen_codes
 from staycourse.operators.schema import require_columns
 from staycourse.operators.scoring import score_records, with_predictions
@@ -85,6 +92,23 @@ def unseen_category_codes(
     return unseen_codes(derived, trained, ["row_id"]).distinct()
 
 
+def monthly_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each UTC month's reports with the past students, to see when to train again.
+
+    Per feature, it gives both sides' share of gaps and mean, and the largest ``distance`` between
+    their distributions.
+    """
+    past = features.labelled_vectors(read_spread(spark, data_dir, "students"), [])
+    month = f"left(string({utc_date('received_at')}), 7) AS received_month"
+    roster = read_table(spark, data_dir, "roster_rows")
+    reports = features.feature_vectors(roster, ["row_id", month]).distinct()
+    return feature_drift(past, reports, "received_month").selectExpr(
+        "received_month",
+        f"{pick(FEATURES, 'position')} AS feature",
+        "* EXCEPT (received_month, position)",
+    )
+
+
 def course_risk_summary(
     spark: SparkSession, data_dir: str, *, bundle_dir: str | None = None
 ) -> DataFrame:

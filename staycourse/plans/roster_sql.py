@@ -7,6 +7,7 @@ from staycourse.plans.shared_sql import (
     PROBABILITIES,
     REPORT_FEATURES,
     SCORABLE,
+    STUDENT_FEATURES,
     scoring,
     unpivoted,
     without_nan,
@@ -35,6 +36,35 @@ UNSEEN_CODES = f"""
     JOIN model_features USING (feature)
     WHERE is_categorical AND len(options) > 0 AND NOT list_contains(options::DOUBLE[], value)"""
 
+MONTHLY_DRIFT = f"""
+    WITH past AS MATERIALIZED (SELECT {unpivoted(FEATURES)} FROM ({STUDENT_FEATURES})),
+    months AS MATERIALIZED (
+        SELECT strftime(make_timestamp(epoch_us(received_at)), '%Y-%m') AS received_month,
+            {unpivoted(FEATURES)}
+        FROM ({REPORT_FEATURES})
+    ),
+    sides AS (
+        SELECT *, true AS is_own FROM months
+        UNION ALL
+        SELECT unnest((SELECT list(DISTINCT received_month) FROM months)), *, false FROM past
+    ),
+    gaps AS (
+        SELECT *, abs(
+            count(value) FILTER (is_own) OVER below
+                / nullif(count(value) FILTER (is_own) OVER whole, 0)
+            - count(value) FILTER (NOT is_own) OVER below
+                / nullif(count(value) FILTER (NOT is_own) OVER whole, 0)
+        ) AS gap
+        FROM sides
+        WINDOW whole AS (PARTITION BY received_month, feature), below AS (whole ORDER BY value)
+    )
+    SELECT received_month, feature, count(*) FILTER (is_own) AS row_count,
+        avg((value IS NULL)::INT) FILTER (is_own) AS missing_share,
+        avg((value IS NULL)::INT) FILTER (NOT is_own) AS past_missing_share,
+        avg(value) FILTER (is_own) AS mean_value, avg(value) FILTER (NOT is_own) AS past_mean_value,
+        max(gap) AS distance
+    FROM gaps GROUP BY ALL"""
+
 RISK_BY_COURSE = f"""{scoring(REPORT_FEATURES)}
     SELECT course, {OUTCOME_COUNTS}, avg(p_dropout) AS mean_p_dropout FROM scored GROUP BY course"""
 
