@@ -45,6 +45,8 @@ OPTIONS = {
     "output_dir": {"help": "folder for the job's further results and its progress"},
     "file_kind": {"choices": FILE_KINDS, "help": "whether files hold raw columns or features"},
     "risk_threshold": {"type": float, "help": "dropout probability from which to flag a student"},
+    "missing_texts": {"nargs": "+", "help": "all cell texts that stand for a missing value"},
+    "depths": {"nargs": "+", "type": int, "help": "tree depths to choose from"},
     "stopped_after": {"type": int, "help": "last boosting round to keep of the stopped run"},
 }
 

@@ -1,6 +1,7 @@
 """The lines, headers and cells of delimited text."""
 
 import re
+from collections.abc import Sequence
 
 from staycourse.functions.sql import is_one_of, literal
 
@@ -10,6 +11,13 @@ DELIMITERS = {"comma": ",", "semicolon": ";", "tab": "\t", "pipe": "|"}
 # The cell texts that stand for a missing value.
 MISSING_TEXTS = ("", "NA", "N/A", "NaN", "NULL")
 
+# Those, and the further spellings that spreadsheet and statistics programs write.
+ALL_MISSING_TEXTS = (
+    *MISSING_TEXTS,
+    *("n/a", "nan", "-NaN", "-nan", "null", "None", "<NA>", "#NA", "#N/A", "#N/A N/A"),
+    *("1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
+)
+
 BOM = "\ufeff"
 
 # A run of Unicode white space, spelt so that Python and Java read it alike.
@@ -20,7 +28,8 @@ _NUMERALS = r"\A[-+.0-9 ]*+\z"
 _QUOTED_FIELD = r'(?:"[^"]*+")++'
 
 IS_HEADER_LINE = "line_no = 1"
-IS_DATA_LINE = r"line_no != 1 AND line != '' AND line != '\r'"
+HAS_TEXT = r"line != '' AND line != '\r'"
+IS_DATA_LINE = f"line_no != 1 AND {HAS_TEXT}"
 
 
 def normalize_name(name: str) -> str:
@@ -44,6 +53,11 @@ def header_text(line: str) -> str:
     return f"regexp_replace({line}, {pattern}, '')"
 
 
+def has_open_quote(line: str) -> str:
+    """Whether a text has an odd number of quotes."""
+    return f"""((octet_length({line}) - octet_length(replace({line}, '"', ''))) % 2 = 1)"""
+
+
 def field_count(line: str, delimiter: str) -> str:
     """The number of fields in a line, at a fraction of the cost of splitting it."""
     without_quoted = f"regexp_replace({line}, {literal(_QUOTED_FIELD)}, '')"
@@ -80,6 +94,12 @@ def split_headers(text: str, delimiter: str) -> str:
     return f"transform({split_fields(text, delimiter)}, name -> {normalized_header('name')})"
 
 
+def fields_at(fields: str, places: str) -> str:
+    """The fields at some places, counted from 0; null where there is none."""
+    # Named directly in the inner function, the fields could be inlined and split anew per place.
+    return f"transform(array({fields}), own -> transform({places}, place -> get(own, place)))[0]"
+
+
 def padded(fields: str, width: str | int) -> str:
     """A line's fields filled up with nulls to the header's width; null if it has too many."""
     filling = f"array_repeat(string(NULL), {width} - size({fields}))"
@@ -89,17 +109,17 @@ def padded(fields: str, width: str | int) -> str:
     END"""
 
 
-def is_missing(cell: str) -> str:
+def is_missing(cell: str, missing_texts: Sequence[str] = MISSING_TEXTS) -> str:
     """Whether a cell is absent or holds one of the texts that mean so."""
-    return f"({cell} IS NULL OR {is_one_of(cell, MISSING_TEXTS)})"
+    return f"({cell} IS NULL OR {is_one_of(cell, missing_texts)})"
 
 
-def cell_text(cell: str) -> str:
+def cell_text(cell: str, missing_texts: Sequence[str] = MISSING_TEXTS) -> str:
     """A cell's text, or null if it is missing."""
-    return f"if({is_missing(cell)}, NULL, {cell})"
+    return f"if({is_missing(cell, missing_texts)}, NULL, {cell})"
 
 
-def cell_numbers(cells: str) -> str:
+def cell_numbers(cells: str, missing_texts: Sequence[str] = MISSING_TEXTS) -> str:
     """An array of cells as doubles: null for a missing cell, NaN for any other that is no number.
 
     Spark's cast also takes ``Infinity``, ``1d`` and ``0x1p3``, so on its own it is trusted only
@@ -111,7 +131,7 @@ def cell_numbers(cells: str) -> str:
         {cast},
         transform({cells}, cell -> CASE
             WHEN cell RLIKE {literal(_NUMBER)} THEN double(cell)
-            WHEN NOT {is_missing("cell")} THEN double('NaN')
+            WHEN NOT {is_missing("cell", missing_texts)} THEN double('NaN')
         END)
     )"""
 
@@ -121,30 +141,22 @@ def has_bad_number(numbers: str) -> str:
     return f"array_contains({numbers}, double('NaN'))"
 
 
-def cell_kind(cell: str) -> str:
+def cell_kind(cell: str, missing_texts: Sequence[str] = MISSING_TEXTS) -> str:
     """What a cell holds: 'integer', 'float', 'missing' or 'text'."""
     return f"""CASE
         WHEN {cell} RLIKE {literal(_WHOLE_NUMBER)} THEN 'integer'
         WHEN {cell} RLIKE {literal(_NUMBER)} THEN 'float'
-        WHEN {is_missing(cell)} THEN 'missing'
+        WHEN {is_missing(cell, missing_texts)} THEN 'missing'
         ELSE 'text'
     END"""
 
 
-def csv_line(fields: str) -> str:
-    """An array of texts as one comma-separated line, quoted where needed; null is left empty."""
-    return rf"""array_join(
-        transform(
-            {fields},
-            field -> if(
-                contains(field, ',') OR contains(field, '"') OR contains(field, '\r'),
-                concat('"', replace(field, '"', '""'), '"'),
-                field
-            )
-        ),
-        ',',
-        ''
-    )"""
+def csv_line(fields: str, delimiter: str = ",") -> str:
+    """An array of texts as one delimited record, quoted where needed; null is left empty."""
+    needs_quotes = " OR ".join(f"contains(field, {literal(mark)})" for mark in f'{delimiter}"\r\n')
+    in_quotes = """concat('"', replace(field, '"', '""'), '"')"""
+    spelt = f"transform({fields}, field -> if({needs_quotes}, {in_quotes}, field))"
+    return f"array_join({spelt}, {literal(delimiter)}, '')"
 
 
 def boolean_text(flag: str) -> str:

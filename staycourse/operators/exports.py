@@ -1,9 +1,10 @@
 """Read and profile the training export: semicolon-separated files, as a table of their lines.
 
-Lines carry ``file_id``, ``line_no`` and ``line``. All files have the same columns, so every line
-can be read on its own, and a large file is spread over as many tasks as small ones are.
+Lines carry ``file_id``, ``line_no`` and ``line``. Once ``in_standard_layout``, every line can be
+read on its own, and a large file is spread over as many tasks as small ones are.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,9 @@ from pyspark.sql import functions as F
 from staycourse.columns import HEADERS, RAW_COLUMNS
 from staycourse.functions import cells
 from staycourse.functions.sql import first_that_applies, literal
+from staycourse.operators.lookup import join_lookup
 from staycourse.operators.reshape import for_every_name
+from staycourse.operators.uploads import file_headers
 from staycourse.storage import checkpointed
 
 LINE_KEY = ("file_id", "line_no")
@@ -24,7 +27,9 @@ LISTED_COLUMNS = 10
 _WIDTH = len(EXPORT_HEADERS)
 _TARGET = len(RAW_COLUMNS)
 _DELIMITER = literal(";")
+_IS_OPEN = cells.has_open_quote("line")
 _IS_LONG = f"({cells.field_count('line', _DELIMITER)} > {_WIDTH})"
+_MISFIT = first_that_applies({"open_quote": _IS_OPEN, "long_line": _IS_LONG})
 
 # As in data frame libraries without nullable integers, one gap makes a column 'float'.
 _COLUMN_TYPE = first_that_applies(
@@ -46,68 +51,99 @@ def _with_fields(lines: DataFrame) -> DataFrame:
     )
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
-    """Every file's normalised ``headers``."""
-    return (
-        lines.where(cells.IS_HEADER_LINE)
-        .selectExpr("file_id", f"{cells.header_text('line')} AS text")
-        .selectExpr("file_id", f"{cells.split_headers('text', _DELIMITER)} AS headers")
-    )
+def _layouts(lines: DataFrame) -> DataFrame:
+    """Every file's ``delimiter``, normalised ``headers`` and ``column_count``."""
+    headed = file_headers(lines.withColumnRenamed("file_id", "upload_id"))
+    return headed.withColumnRenamed("upload_id", "file_id")
 
 
-def check_headers(lines: DataFrame) -> None:
-    """Fail if a file has other columns than an export must, since cells are read by position."""
-    unexpected = file_headers(lines).where(f"headers != {literal(EXPORT_HEADERS)}")
-    count, example = unexpected.selectExpr("count(*)", "min(struct(file_id, headers))").first()
-    if count:
+def in_standard_layout(lines: DataFrame) -> DataFrame:
+    """The same lines, with those of files in another order or delimiter rewritten to the standard.
+
+    Columns are matched by name, and further ones are left out. A file that lacks or repeats a
+    column is an error.
+    """
+    standard = literal(EXPORT_HEADERS)
+    is_usable = f"size(array_except({standard}, headers)) = 0 AND array_distinct(headers) = headers"
+    layouts = _layouts(lines).withColumn(
+        "is_standard", F.expr(f"headers = {standard} AND delimiter = {_DELIMITER}")
+    )
+    others, unusable, example = layouts.selectExpr(
+        "count_if(NOT is_standard)",
+        f"count_if(NOT ({is_usable}))",
+        f"min(struct(file_id, headers)) FILTER (WHERE NOT ({is_usable}))",
+    ).first()
+    if unusable:
         raise ValueError(
-            f"{count} export file(s) have unexpected headers; file {example.file_id} has "
+            f"{unusable} export file(s) lack or repeat a column; file {example.file_id} has "
             f"{example.headers}"
         )
-
-
-def parse_lines(lines: DataFrame) -> DataFrame:
+    if not others:
+        return lines
+    places = f"transform({standard}, name -> int(array_position(headers, name) - 1)) AS places"
+    layouts = checkpointed(layouts.selectExpr("* EXCEPT (headers)", places))
+    placed = join_lookup(lines, layouts, "file_id", "line_no DIV 100000")
+    split = placed.withColumn("text", F.expr(cells.without_line_end("line"))).withColumn(
+        "fields", F.expr(cells.split_fields("text", "delimiter"))
+    )
+    # Surplus fields stay, so that a long line is still too long.
+    surplus = "slice(fields, column_count + 1, size(fields))"
+    rewritten = cells.csv_line(f"concat({cells.fields_at('fields', 'places')}, {surplus})", ";")
+    line = f"""CASE
+        WHEN is_standard OR NOT ({cells.HAS_TEXT}) OR {_IS_OPEN} THEN line
+        WHEN {cells.IS_HEADER_LINE} THEN {literal(";".join(EXPORT_HEADERS))}
+        ELSE {rewritten}
+    END"""
+    return split.selectExpr(*_origin(lines), f"{line} AS line")
+
+
+def parse_lines(lines: DataFrame, missing_texts: Sequence[str]) -> DataFrame:
     """Every data line as a raw record with a target.
 
-    A line that cannot be read has a ``reason``, 'long_line' or 'bad_number', and keeps its text.
+    A line that cannot be read keeps its text, and has the ``reason`` 'open_quote', 'long_line' or
+    'bad_number'.
     """
-    numbers = cells.cell_numbers(f"slice(fields, 1, {_TARGET})")
+    numbers = cells.cell_numbers(f"slice(fields, 1, {_TARGET})", missing_texts)
     reason = first_that_applies(
-        {"long_line": f"size(fields) > {_WIDTH}", "bad_number": cells.has_bad_number("numbers")}
+        {
+            "open_quote": _IS_OPEN,
+            "long_line": f"size(fields) > {_WIDTH}",
+            "bad_number": cells.has_bad_number("numbers"),
+        }
     )
     return _with_fields(lines).selectExpr("*", f"{numbers} AS numbers").selectExpr(
         *_origin(lines),
         *(f"get(numbers, {position}) AS {name}" for position, name in enumerate(RAW_COLUMNS)),
-        f"{cells.cell_text(f'get(fields, {_TARGET})')} AS target",
+        f"{cells.cell_text(f'get(fields, {_TARGET})', missing_texts)} AS target",
         f"{reason} AS reason",
         f"if({reason} IS NULL, NULL, line) AS line",
     )
 
 
-def long_lines(lines: DataFrame) -> DataFrame:
-    """The data lines that have more fields than the header."""
-    too_long = lines.where(f"{cells.IS_DATA_LINE} AND {_IS_LONG}")
-    return too_long.selectExpr(*_origin(lines), "'long_line' AS reason", "line")
+def misfit_lines(lines: DataFrame) -> DataFrame:
+    """The data lines that have more fields than the header, or a quote that never closes."""
+    judged = lines.where(cells.IS_DATA_LINE).withColumn("reason", F.expr(_MISFIT))
+    return judged.where("reason IS NOT NULL").select(*_origin(lines), "reason", "line")
 
 
-def first_rows(lines: DataFrame, count: int) -> DataFrame:
+def first_rows(lines: DataFrame, count: int, missing_texts: Sequence[str]) -> DataFrame:
     """The first lines of the export that fit its header, with their cells as text."""
-    fitting = lines.where(f"{cells.IS_DATA_LINE} AND NOT {_IS_LONG}")
+    fitting = lines.where(f"{cells.IS_DATA_LINE} AND {_MISFIT} IS NULL")
     return _with_fields(fitting.orderBy(*LINE_KEY).limit(count)).selectExpr(
         *LINE_KEY,
         *(
-            f"{cells.cell_text(f'get(fields, {position})')} AS {name}"
+            f"{cells.cell_text(f'get(fields, {position})', missing_texts)} AS {name}"
             for position, name in enumerate((*RAW_COLUMNS, "target"))
         ),
     )
 
 
-def _cells(lines: DataFrame) -> DataFrame:
-    """One row per column of every data line that is not too long, with the ``kind`` of its cell."""
-    spread = _with_fields(lines).selectExpr(
+def _cells(lines: DataFrame, missing_texts: Sequence[str]) -> DataFrame:
+    """One row per column of every data line that fits the header, with the ``kind`` of its cell."""
+    spread = _with_fields(lines.where(f"NOT {_IS_OPEN}")).selectExpr(
         "file_id", f"posexplode({cells.padded('fields', _WIDTH)}) AS (position, cell)"
     )
-    return spread.selectExpr("*", f"{cells.cell_kind('cell')} AS kind")
+    return spread.selectExpr("*", f"{cells.cell_kind('cell', missing_texts)} AS kind")
 
 
 def _kind_counts() -> list[Column]:
@@ -118,12 +154,12 @@ def _kind_counts() -> list[Column]:
     ]
 
 
-def column_types(lines: DataFrame) -> DataFrame:
+def column_types(lines: DataFrame, missing_texts: Sequence[str]) -> DataFrame:
     """Per file and column: its missing and its non-numeric cells, and the type that they imply."""
-    headers = file_headers(lines).selectExpr(
+    headers = _layouts(lines).selectExpr(
         "file_id", "posexplode_outer(headers) AS (position, header)"
     )
-    counts = _cells(lines).groupBy("file_id", "position").agg(*_kind_counts())
+    counts = _cells(lines, missing_texts).groupBy("file_id", "position").agg(*_kind_counts())
     return headers.join(counts, ["file_id", "position"], "left").selectExpr(
         "file_id",
         "position + 1 AS column_no",
@@ -134,10 +170,10 @@ def column_types(lines: DataFrame) -> DataFrame:
     )
 
 
-def cell_census(lines: DataFrame) -> DataFrame:
+def cell_census(lines: DataFrame, missing_texts: Sequence[str]) -> DataFrame:
     """The cells of all files, counted by kind for each column, and in Target for each ``label``."""
-    label = F.expr(f"if(position = {_TARGET}, {cells.cell_text('cell')}, NULL) AS label")
-    return _cells(lines).groupBy("position", label).agg(*_kind_counts())
+    label = F.expr(f"if(position = {_TARGET} AND kind != 'missing', cell, NULL) AS label")
+    return _cells(lines, missing_texts).groupBy("position", label).agg(*_kind_counts())
 
 
 def profile_report(census: DataFrame) -> DataFrame:

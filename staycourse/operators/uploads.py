@@ -19,6 +19,7 @@ from staycourse.columns import (
     RISK_THRESHOLD,
 )
 from staycourse.functions import cells
+from staycourse.functions.cells import MISSING_TEXTS
 from staycourse.functions.classes import class_name
 from staycourse.functions.features import derived_vector
 from staycourse.functions.sql import array_of, first_that_applies, is_one_of, literal, looked_up
@@ -26,15 +27,16 @@ from staycourse.model import STANDARD_FEATURES, Feature, Model
 from staycourse.operators.lookup import join_lookup
 from staycourse.operators.ordering import top_per_group
 from staycourse.operators.scoring import with_predictions
-from staycourse.storage import checkpointed
+from staycourse.storage import checkpointed, stored
 
 UPLOAD_LINE_KEY = ("upload_id", "line_no")
 
 # Line numbers are unique within a file, so no join key ever has more lines than this.
-LINES_PER_SHARD = 100_000
+_SHARD = "line_no DIV 100000"
 
 # The faults of a single line, in the order in which they are reported.
 _LINE_FAULTS = {
+    "open_quote": cells.has_open_quote("line"),
     "long_line": "size(fields) > column_count",
     "bad_number": cells.has_bad_number("numbers"),
     "missing_flag": "file_kind = 'raw' AND ({})".format(
@@ -71,8 +73,7 @@ def header_columns(lines: DataFrame) -> DataFrame:
 
 def _with_layout(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """The data lines of the files in the stored table ``layouts``, each with its file's row."""
-    shard = f"line_no DIV {LINES_PER_SHARD}"
-    return join_lookup(lines, layouts, "upload_id", shard).where(cells.IS_DATA_LINE)
+    return join_lookup(lines, layouts, "upload_id", _SHARD).where(cells.IS_DATA_LINE)
 
 
 def _with_fields(lines: DataFrame, layouts: DataFrame) -> DataFrame:
@@ -123,14 +124,29 @@ def first_lines(lines: DataFrame, count: int) -> DataFrame:
     )
 
 
-def _layouts(uploads: DataFrame, lines: DataFrame, features: Sequence[Feature]) -> DataFrame:
-    """Every upload with its headers, those it ``needs`` and their ``places`` (-1 if absent)."""
+def _needed_headers(features: Sequence[Feature]) -> str:
     raw, engineered = literal(RAW_HEADERS.values()), literal(each.label for each in features)
-    places = "transform(needs, name -> int(coalesce(array_position(headers, name), 0) - 1))"
-    return (
-        uploads.join(file_headers(lines), "upload_id", "left")
-        .withColumn("needs", F.expr(f"if(file_kind = 'raw', {raw}, {engineered})"))
-        .withColumn("places", F.expr(places))
+    return f"if(file_kind = 'raw', {raw}, {engineered})"
+
+
+def matched_layouts(uploads: DataFrame, lines: DataFrame, needs: str) -> DataFrame:
+    """Every upload with its headers and the ``places`` of those in the SQL array ``needs``.
+
+    An absent one has the place -1 and is named in ``absent_columns``. ``header_fault`` says what,
+    if anything, is wrong with the headers.
+    """
+    places = f"transform({needs}, name -> int(coalesce(array_position(headers, name), 0) - 1))"
+    header_fault = first_that_applies(
+        {
+            "duplicate_column": "size(array_distinct(headers)) < column_count",
+            "missing_column": "array_contains(places, -1)",
+        }
+    )
+    headed = uploads.join(file_headers(lines), "upload_id", "left")
+    return headed.withColumn("places", F.expr(places)).selectExpr(
+        "*",
+        f"filter({needs}, (name, position) -> places[position] < 0) AS absent_columns",
+        f"{header_fault} AS header_fault",
     )
 
 
@@ -138,53 +154,56 @@ def absent_columns(
     uploads: DataFrame, lines: DataFrame, features: Sequence[Feature] = STANDARD_FEATURES
 ) -> DataFrame:
     """One row per upload and header that its kind needs and it lacks."""
-    needed = _layouts(uploads, lines, features).selectExpr(
-        "upload_id", "needs", "posexplode_outer(places) AS (position, place)"
+    needs = _needed_headers(features)
+    needed = matched_layouts(uploads, lines, needs).selectExpr(
+        "upload_id", f"{needs} AS needs", "posexplode_outer(places) AS (position, place)"
     )
     return needed.where("place < 0").selectExpr(
         "upload_id", "position + 1 AS required_no", "needs[position] AS header"
     )
 
 
-def _with_numbers(lines: DataFrame, layouts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """``_with_fields``, and the cells under the needed headers as ``numbers``, in needed order."""
-    layouts = layouts.select("upload_id", "file_kind", "delimiter", "column_count", "places", *keep)
-    # Named directly in the inner function, ``fields`` could be inlined and split anew per place.
-    needed = F.expr(
-        "transform(array(fields), own -> transform(places, place -> get(own, place)))[0]"
-    )
+def with_numbers(
+    lines: DataFrame, layouts: DataFrame, missing_texts: Sequence[str], keep: Sequence[str]
+) -> DataFrame:
+    """The data lines with their ``fields``, and the needed cells as ``numbers``, in needed order.
+
+    ``keep`` are further select items over the stored ``matched_layouts``. The lines of a file with
+    faulty headers are not split.
+    """
+    delimiter = "if(header_fault IS NULL, delimiter, NULL) AS delimiter"
+    layouts = layouts.selectExpr("upload_id", delimiter, "column_count", "places", *keep)
+    needed = F.expr(f"nvl2(delimiter, {cells.fields_at('fields', 'places')}, NULL)")
     ordered = _with_fields(lines, layouts).withColumn("needed", needed)
-    return ordered.withColumn("numbers", F.expr(cells.cell_numbers("needed")))
+    return ordered.withColumn("numbers", F.expr(cells.cell_numbers("needed", missing_texts)))
 
 
-def check_uploads(
-    uploads: DataFrame, lines: DataFrame, features: Sequence[Feature] = STANDARD_FEATURES
-) -> DataFrame:
-    """Every upload with its layout and a ``status``: 'accepted', or the first reason to reject it.
+def _parsed(lines: DataFrame, layouts: DataFrame, missing_texts: Sequence[str]) -> DataFrame:
+    """Every data line's faults and ``numbers``, and its cells as the comma-separated ``inputs``.
 
-    ``absent_columns`` names all headers that it lacks. If the reason lies in its lines,
-    ``bad_lines`` counts them and ``first_bad_line`` points to the first.
+    The inputs of a file that was scored before leave out its earlier predictions.
     """
-    header_fault = first_that_applies(
-        {
-            "duplicate_column": "size(array_distinct(headers)) < column_count",
-            "missing_column": "array_contains(places, -1)",
-        }
-    )
-    layouts = checkpointed(
-        _layouts(uploads, lines, features).selectExpr(
-            "* EXCEPT (needs)",
-            "filter(needs, (name, position) -> places[position] < 0) AS absent_columns",
-            f"{header_fault} AS header_fault",
-        )
+    is_input = f"transform(headers, name -> NOT {is_one_of('name', PREDICTION_HEADERS)})"
+    was_scored = f"arrays_overlap(headers, {literal(PREDICTION_HEADERS)})"
+    keep = ["file_kind", f"if({was_scored}, {is_input}, NULL) AS is_input"]
+    fields = cells.padded("fields", "column_count")
+    own = f"if(is_input IS NULL, {fields}, filter({fields}, (field, place) -> is_input[place]))"
+    inputs = cells.csv_line(f"transform({own}, cell -> {cells.cell_text('cell', missing_texts)})")
+    return with_numbers(lines, layouts, missing_texts, keep).selectExpr(
+        *UPLOAD_LINE_KEY,
+        *(f"{test} AS {fault}" for fault, test in _LINE_FAULTS.items()),
+        "numbers",
+        f"{inputs} AS inputs",
     )
+
+
+def _statuses(layouts: DataFrame, parsed: DataFrame) -> DataFrame:
     faults = array_of(
-        f"struct('{fault}' AS fault, count_if({test}) AS bad_lines,"
-        f" min(if({test}, line_no, NULL)) AS first_bad_line)"
-        for fault, test in _LINE_FAULTS.items()
+        f"struct('{fault}' AS fault, count_if({fault}) AS bad_lines,"
+        f" min(if({fault}, line_no, NULL)) AS first_bad_line)"
+        for fault in _LINE_FAULTS
     )
-    by_upload = _with_numbers(lines, layouts).groupBy("upload_id")
-    findings = by_upload.agg(F.expr(faults).alias("faults"))
+    findings = parsed.groupBy("upload_id").agg(F.expr(faults).alias("faults"))
     finding = "if(header_fault IS NULL, get(filter(faults, each -> each.bad_lines > 0), 0), NULL)"
     judged = layouts.join(findings, "upload_id", "left").withColumn("finding", F.expr(finding))
     return judged.selectExpr(
@@ -195,46 +214,60 @@ def check_uploads(
     )
 
 
+def check_uploads(
+    uploads: DataFrame, lines: DataFrame, missing_texts: Sequence[str] = MISSING_TEXTS
+) -> DataFrame:
+    """Every upload with its layout and a ``status``: 'accepted', or the first reason to reject it.
+
+    ``absent_columns`` names all headers that it lacks. If the reason lies in its lines,
+    ``bad_lines`` counts them and ``first_bad_line`` points to the first.
+    """
+    layouts = checkpointed(matched_layouts(uploads, lines, _needed_headers(STANDARD_FEATURES)))
+    return _statuses(layouts, _parsed(lines, layouts, missing_texts))
+
+
 def rejections(checked: DataFrame) -> DataFrame:
-    """What to tell the senders of the files that ``check_uploads`` did not accept."""
+    """What to tell the senders of the files that were not accepted."""
     return checked.where("status != 'accepted'").select(
         "upload_id", "file_name", "status", "absent_columns", "bad_lines", "first_bad_line"
     )
 
 
-def accepted_vectors(
-    checked: DataFrame, lines: DataFrame, features: Sequence[Feature], keep: Sequence[str] = ()
-) -> DataFrame:
-    """The data lines of the accepted uploads, with their ``fields`` and their ``features``.
+def accept_uploads(
+    uploads: DataFrame,
+    lines: DataFrame,
+    features: Sequence[Feature],
+    missing_texts: Sequence[str] = MISSING_TEXTS,
+    with_inputs: bool = False,
+) -> tuple[DataFrame, DataFrame]:
+    """The uploads as ``check_uploads`` gives them, and the data lines of the accepted ones.
 
-    A raw file's features are derived; an engineered file's are taken as written. The fields of a
-    file that was scored before leave out its earlier predictions. ``checked`` is a stored result of
-    ``check_uploads`` for the same ``features``.
+    Each line is split once, into a stored table that serves both. It has its upload's ``file_name``
+    and ``risk_threshold``, its ``features``, and on request its comma-separated ``inputs``. A raw
+    file's features are derived; an engineered file's are taken as written.
     """
-    accepted = checked.where("status = 'accepted'")
+    layouts = checkpointed(matched_layouts(uploads, lines, _needed_headers(features)))
+    parsed = _parsed(lines, layouts, missing_texts)
+    parsed = stored(parsed if with_inputs else parsed.drop("inputs"), "parsed-uploads")
+    checked = checkpointed(_statuses(layouts, parsed))
+    accepted = checked.where("status = 'accepted'").fillna({"risk_threshold": RISK_THRESHOLD})
+    kept = join_lookup(
+        parsed.drop(*_LINE_FAULTS),
+        accepted.select("upload_id", "file_name", "file_kind", "risk_threshold"),
+        "upload_id",
+        _SHARD,
+    )
     derived = derived_vector(
         [each.name for each in features], lambda name: f"get(numbers, {RAW_COLUMNS.index(name)})"
     )
-    is_input = f"transform(headers, name -> NOT {is_one_of('name', PREDICTION_HEADERS)})"
-    was_scored = f"arrays_overlap(headers, {literal(PREDICTION_HEADERS)})"
-    accepted = accepted.withColumn("is_input", F.expr(f"if({was_scored}, {is_input}, NULL)"))
-    fields = cells.padded("fields", "column_count")
-    input_fields = f"filter({fields}, (field, place) -> is_input[place])"
-    return _with_numbers(lines, accepted, [*keep, "is_input"]).selectExpr(
-        *UPLOAD_LINE_KEY,
-        *keep,
-        f"if(is_input IS NULL, {fields}, {input_fields}) AS fields",
-        f"if(file_kind = 'raw', {derived}, numbers) AS features",
-    )
+    vector = F.expr(f"if(file_kind = 'raw', {derived}, numbers)")
+    return checked, kept.withColumn("features", vector).drop("file_kind", "numbers")
 
 
-def score_accepted(
-    checked: DataFrame, lines: DataFrame, model: Model, keep: Sequence[str] = ()
-) -> DataFrame:
-    """The ``accepted_vectors`` with predictions, flagged by each upload's own threshold."""
-    checked = checked.fillna({"risk_threshold": RISK_THRESHOLD})
-    vectors = accepted_vectors(checked, lines, model.features, [*keep, "risk_threshold"])
-    return with_predictions(vectors, model, "risk_threshold")
+def score_accepted(accepted: DataFrame, model: Model) -> DataFrame:
+    """Lines from ``accept_uploads`` with predictions, flagged by their upload's own threshold."""
+    scored = with_predictions(accepted, model, "risk_threshold")
+    return scored.drop("features", "margins", "probabilities", "risk_threshold")
 
 
 def outcome_summary(scored: DataFrame) -> DataFrame:

@@ -1,56 +1,77 @@
 """Jobs that read the training export and report on it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from staycourse.columns import FEATURES
+from staycourse.functions.cells import ALL_MISSING_TEXTS, MISSING_TEXTS
+from staycourse.functions.classes import class_code
 from staycourse.functions.features import UNSCORABLE_REASON
-from staycourse.operators import exports
+from staycourse.operators import exports, merging
 from staycourse.operators.exports import LINE_KEY
 from staycourse.operators.features import derive_features
 from staycourse.operators.labels import label_index, with_label_codes
 from staycourse.operators.profile import table_shape
 from staycourse.plans.inputs import load_export
-from staycourse.sources.lines import read_export_lines
+from staycourse.sources.lines import read_export_lines, read_inbox
 from staycourse.sources.outputs import Outputs
 from staycourse.storage import checkpointed
 
 
 def read_training_export(
-    spark: SparkSession, location: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    location: str,
+    *,
+    output_dir: str | None = None,
+    missing_texts: Sequence[str] = MISSING_TEXTS,
 ) -> DataFrame:
     """Read the export into one typed table, with values as written; quarantine unreadable lines."""
-    return load_export(spark, location, Outputs(spark, "read_training_export", output_dir))
+    outputs = Outputs(spark, "read_training_export", output_dir)
+    return load_export(spark, location, outputs, missing_texts)
 
 
-def infer_export_schema(spark: SparkSession, location: str) -> DataFrame:
+def infer_export_schema(
+    spark: SparkSession, location: str, *, missing_texts: Sequence[str] = MISSING_TEXTS
+) -> DataFrame:
     """Infer every column's type file by file, to find the files that would change the schema."""
-    return exports.column_types(read_export_lines(spark, location))
+    lines = exports.in_standard_layout(read_export_lines(spark, location))
+    return exports.column_types(lines, missing_texts)
 
 
 def profile_training_export(
-    spark: SparkSession, location: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    location: str,
+    *,
+    output_dir: str | None = None,
+    missing_texts: Sequence[str] = MISSING_TEXTS,
 ) -> DataFrame:
     """Report the export's shape, outcomes, emptiest columns, first columns and column types.
 
     Lines with too many fields count nowhere and go to ``quarantine``. The first three rows are
     saved as ``preview``.
     """
-    lines = read_export_lines(spark, location)
-    exports.check_headers(lines)
+    lines = exports.in_standard_layout(read_export_lines(spark, location))
     outputs = Outputs(spark, "profile_training_export", output_dir)
-    outputs.save_all(quarantine=exports.long_lines(lines), preview=exports.first_rows(lines, 3))
-    return exports.profile_report(checkpointed(exports.cell_census(lines)))
+    outputs.save_all(
+        quarantine=exports.misfit_lines(lines), preview=exports.first_rows(lines, 3, missing_texts)
+    )
+    return exports.profile_report(checkpointed(exports.cell_census(lines, missing_texts)))
 
 
 def build_model_table(
-    spark: SparkSession, location: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    location: str,
+    *,
+    output_dir: str | None = None,
+    missing_texts: Sequence[str] = MISSING_TEXTS,
 ) -> DataFrame:
     """Turn the export into the 36 features and a code for whichever outcome texts occur.
 
     Also saves ``quarantine``, ``label_mapping``, ``shape`` and a five-row ``preview``.
     """
     outputs = Outputs(spark, "build_model_table", output_dir)
-    records = load_export(spark, location, outputs, UNSCORABLE_REASON)
+    records = load_export(spark, location, outputs, missing_texts, UNSCORABLE_REASON)
     mapping = outputs.save("label_mapping", label_index(records))
     coded = with_label_codes(derive_features(records, [*LINE_KEY, "target"]), mapping, LINE_KEY)
     outputs.save_all(
@@ -58,3 +79,32 @@ def build_model_table(
         preview=coded.orderBy(*LINE_KEY).limit(5),
     )
     return coded
+
+
+def merge_training_files(
+    spark: SparkSession,
+    location: str,
+    *,
+    output_dir: str | None = None,
+    missing_texts: Sequence[str] = ALL_MISSING_TEXTS,
+) -> DataFrame:
+    """Merge labelled files of any layout into the table ``merged``: features and outcome codes.
+
+    A file that is cut off, or lacks or repeats a column, goes to ``skipped_files``. A record of
+    another file that cannot be read or trained on goes to ``quarantine``. ``files`` lists them all.
+    """
+    outputs = Outputs(spark, "merge_training_files", output_dir)
+    files, records = read_inbox(spark, location)
+    judged = checkpointed(merging.judge_files(files, records))
+    parsed = merging.parse_records(judged, records, missing_texts)
+    parsed = outputs.save("parsed_records", parsed.withColumnRenamed("file_id", "inbox_id"))
+    skipped = judged.where("reason IS NOT NULL").select(*files.columns, "reason", "absent_columns")
+    key = ["inbox_id", "record_no"]
+    outputs.save_all(
+        files=files.withColumnRenamed("file_id", "inbox_id"),
+        skipped_files=skipped.withColumnRenamed("file_id", "inbox_id"),
+        quarantine=parsed.where("reason IS NOT NULL").select(*key, "reason", "line"),
+    )
+    derived = derive_features(parsed.where("reason IS NULL"), [*key, "target"])
+    code = f"{class_code('target')} AS target_code"
+    return outputs.save("merged", derived.selectExpr(*key, *FEATURES, code))

@@ -4,8 +4,10 @@ from staycourse.columns import RAW_COLUMNS
 from staycourse.plans.shared_sql import (
     DATA_LINE,
     DERIVED,
+    INBOX_RECORDS,
     RAW_HEADER_LIST,
     SCORABLE,
+    TRAINABLE,
     cells_of,
     each,
     headers_of,
@@ -70,3 +72,18 @@ MODEL_TABLE = f"""
         CASE WHEN target IS NOT NULL THEN dense_rank() OVER (ORDER BY target NULLS LAST) - 1
         END::INT AS target_code
     FROM ({READABLE_LINES}) WHERE {SCORABLE}"""
+
+MERGED_RECORDS = f"""{INBOX_RECORDS},
+    by_name AS (
+        SELECT inbox_id, record_no, cells[list_position(headers, 'Target')] AS target,
+            list_transform({RAW_HEADER_LIST}, lambda h: cells[list_position(headers, h)]) AS raw
+        FROM inbox_records
+        WHERE list_has_all(headers, {RAW_HEADER_LIST}) AND len(cells) <= len(headers)
+    ),
+    typed AS (
+        SELECT *, {each("try_cast(raw[{number}] AS DOUBLE) AS {name}", RAW_COLUMNS)}
+        FROM by_name WHERE len(list_filter(raw, lambda c: NOT {is_number("c")})) = 0
+    )
+    SELECT inbox_id, record_no, {DERIVED},
+        (list_position(['Dropout', 'Enrolled', 'Graduate'], target) - 1)::INT AS target_code
+    FROM typed WHERE {TRAINABLE}"""

@@ -1,5 +1,7 @@
 """First steps that jobs of several kinds share."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,16 +15,19 @@ from staycourse.sources.tables import read_spread
 
 
 def load_export(
-    spark: SparkSession, location: str, outputs: Outputs, further_reason: str = "NULL"
+    spark: SparkSession,
+    location: str,
+    outputs: Outputs,
+    missing_texts: Sequence[str],
+    further_reason: str = "NULL",
 ) -> DataFrame:
-    """Check the export's headers, parse its lines once, and return the usable records.
+    """Match the export's columns, parse its lines once, and return the usable records.
 
     Lines that are unreadable, or for which the SQL expression ``further_reason`` gives a reason,
     go to the table ``quarantine``.
     """
-    lines = read_export_lines(spark, location)
-    exports.check_headers(lines)
-    parsed = outputs.save("parsed_lines", exports.parse_lines(lines))
+    lines = exports.in_standard_layout(read_export_lines(spark, location))
+    parsed = outputs.save("parsed_lines", exports.parse_lines(lines, missing_texts))
     judged = parsed.withColumn("reason", F.expr(f"coalesce(reason, {further_reason})"))
     outputs.save("quarantine", judged.where("reason IS NOT NULL"))
     return judged.where("reason IS NULL").drop("reason", "line")

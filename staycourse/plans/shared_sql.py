@@ -7,6 +7,7 @@ values are summed over coalitions, and fields are split without a pattern.
 from collections.abc import Iterable
 
 from staycourse.columns import FEATURES, FLAGS, GRADES, HEADERS, RATES, RAW_COLUMNS
+from staycourse.functions.cells import ALL_MISSING_TEXTS
 
 
 def text_list(texts: Iterable[str]) -> str:
@@ -78,10 +79,10 @@ def fields_of(text: str, delimiter: str) -> str:
     """A line's unquoted fields. Between the quotes of a line, every other stretch is outside."""
     marked = f"""list_transform(
         string_split({text}, '"'),
-        lambda part, i: CASE WHEN i % 2 = 1 THEN replace(part, {delimiter}, chr(10)) ELSE part END
+        lambda part, i: CASE WHEN i % 2 = 1 THEN replace(part, {delimiter}, chr(31)) ELSE part END
     )"""
     return f"""list_transform(
-        string_split(array_to_string({marked}, '"'), chr(10)),
+        string_split(array_to_string({marked}, '"'), chr(31)),
         lambda f: CASE WHEN f LIKE '"%' THEN replace(f[2:-2], '""', '"') ELSE f END
     )"""
 
@@ -103,6 +104,48 @@ def is_number(cell: str) -> str:
     return rf"regexp_full_match(trim({cell}, ' '), '[-+]?(\d+|\d+\.\d*|\.\d+)([eE][-+]?\d+)?')"
 
 
+# A WITH clause that ends in ``inbox_records``: the data records of the whole files that are not cut
+# off and repeat no header, each with its ``cells`` and its file's ``headers``.
+INBOX_RECORDS = rf"""
+    WITH pieces AS (
+        SELECT inbox_id, file_kind, generate_subscripts(lines, 1) AS line_no, unnest(lines) AS piece
+        FROM (SELECT *, string_split(content, chr(10)) AS lines FROM inbox_files)
+        WHERE len(string_split(content, '"')) % 2 = 1
+    ),
+    sided AS (
+        SELECT *, len(string_split(piece, '"')) - 1 AS quotes,
+            (sum(quotes) OVER (PARTITION BY inbox_id ORDER BY line_no) - quotes) % 2 = 0 AS is_start
+        FROM pieces
+    ),
+    joined AS (
+        SELECT inbox_id, file_kind, first_line, string_agg(piece, chr(10) ORDER BY line_no) AS line
+        FROM (
+            SELECT *, max(line_no) FILTER (is_start) OVER (PARTITION BY inbox_id ORDER BY line_no)
+                AS first_line
+            FROM sided
+        )
+        GROUP BY ALL
+    ),
+    layouts AS (
+        SELECT inbox_id, mark, {headers_of("mark")} AS headers
+        FROM (
+            SELECT *, unnest([',', ';', chr(9), '|']) AS mark, unnest([1, 2, 3, 4]) AS precedence
+            FROM joined WHERE first_line = 1
+        )
+        QUALIFY row_number() OVER (PARTITION BY inbox_id ORDER BY -len(headers), precedence) = 1
+    ),
+    inbox_records AS MATERIALIZED (
+        SELECT inbox_id, file_kind, first_line AS line_no, headers,
+            row_number() OVER (PARTITION BY inbox_id ORDER BY first_line) AS record_no,
+            list_transform(
+                {fields_of(LINE_TEXT, "mark")},
+                lambda c: if(list_contains({text_list(ALL_MISSING_TEXTS)}, c), NULL, c)
+            ) AS cells
+        FROM joined JOIN layouts USING (inbox_id)
+        WHERE first_line > 1 AND {LINE_TEXT} != '' AND list_unique(headers) = len(headers)
+    )"""
+
+
 def scoring(rows: str) -> str:
     """A WITH clause that ends in ``scored``: the rows of a query, with the model's predictions."""
     return f"""

@@ -1,8 +1,11 @@
 """Jobs over the files that schools send in for scoring."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from staycourse.columns import PREDICTION_COLUMNS, RISK_THRESHOLD
+from staycourse.functions.cells import MISSING_TEXTS
 from staycourse.operators import uploads
 from staycourse.operators.features import feature_columns
 from staycourse.operators.ordering import top_per_group
@@ -13,7 +16,6 @@ from staycourse.sources.bundle import load_features, load_model
 from staycourse.sources.delimited import read_delimited, write_delimited, write_scored_uploads
 from staycourse.sources.lines import read_upload_lines, read_uploads
 from staycourse.sources.outputs import Outputs
-from staycourse.storage import checkpointed
 
 PREVIEW_LINES = 5
 PREVIEW_PREDICTIONS = 50
@@ -46,20 +48,30 @@ def missing_upload_columns(
     return uploads.absent_columns(*read_uploads(spark, location, file_kind))
 
 
-def validate_uploads(spark: SparkSession, location: str, *, file_kind: str = "raw") -> DataFrame:
+def validate_uploads(
+    spark: SparkSession,
+    location: str,
+    *,
+    file_kind: str = "raw",
+    missing_texts: Sequence[str] = MISSING_TEXTS,
+) -> DataFrame:
     """Accept or reject each upload as a whole, with the reason and the first line at fault."""
-    checked = uploads.check_uploads(*read_uploads(spark, location, file_kind))
+    checked = uploads.check_uploads(*read_uploads(spark, location, file_kind), missing_texts)
     return checked.select("upload_id", "status", "bad_lines", "first_bad_line")
 
 
 def align_uploads_to_model(
-    spark: SparkSession, location: str, *, bundle_dir: str | None = None, file_kind: str = "raw"
+    spark: SparkSession,
+    location: str,
+    *,
+    bundle_dir: str | None = None,
+    file_kind: str = "raw",
+    missing_texts: Sequence[str] = MISSING_TEXTS,
 ) -> DataFrame:
     """Bring the lines of all accepted uploads into one table of features in the model's order."""
     features = load_features(spark, bundle_dir or location)
     files, lines = read_uploads(spark, location, file_kind)
-    checked = checkpointed(uploads.check_uploads(files, lines, features))
-    vectors = uploads.accepted_vectors(checked, lines, features)
+    _, vectors = uploads.accept_uploads(files, lines, features, missing_texts)
     return feature_columns(vectors, UPLOAD_LINE_KEY, [feature.name for feature in features])
 
 
@@ -71,18 +83,21 @@ def score_uploads(
     output_dir: str | None = None,
     file_kind: str = "raw",
     risk_threshold: float = RISK_THRESHOLD,
+    missing_texts: Sequence[str] = MISSING_TEXTS,
 ) -> DataFrame:
     """Score every line of the accepted uploads, and write each upload back with its predictions.
 
-    Saves the files under ``files``, and the tables ``rejected``, ``predictions``, ``summary``
-    (each upload's name, outcome counts and high risks) and ``preview`` (its first 50 rows).
+    Saves the files and their manifest under ``files``, and the tables ``rejected``,
+    ``predictions``, ``summary`` (each upload's name, outcome counts and high risks) and ``preview``
+    (its first 50 rows).
     """
     model = load_model(spark, bundle_dir or location)
     files, lines = read_uploads(spark, location, file_kind, risk_threshold)
-    checked = checkpointed(uploads.check_uploads(files, lines, model.features))
+    checked, accepted = uploads.accept_uploads(
+        files, lines, model.features, missing_texts, with_inputs=True
+    )
     outputs = Outputs(spark, "score_uploads", output_dir)
-    kept = [*UPLOAD_LINE_KEY, "fields", "predicted_code", *PREDICTION_COLUMNS]
-    scored = outputs.save("predictions", uploads.score_accepted(checked, lines, model).select(kept))
+    scored = outputs.save("predictions", uploads.score_accepted(accepted, model))
     counts = scored.groupBy("upload_id").agg(*outcome_counts())
     outputs.save_all(
         rejected=uploads.rejections(checked),
@@ -100,12 +115,13 @@ def summarize_upload_predictions(
     bundle_dir: str | None = None,
     file_kind: str = "raw",
     risk_threshold: float = RISK_THRESHOLD,
+    missing_texts: Sequence[str] = MISSING_TEXTS,
 ) -> DataFrame:
     """Count each accepted upload's lines, and its high-risk lines, by predicted outcome."""
     model = load_model(spark, bundle_dir or location)
     files, lines = read_uploads(spark, location, file_kind, risk_threshold)
-    checked = checkpointed(uploads.check_uploads(files, lines, model.features))
-    return uploads.outcome_summary(uploads.score_accepted(checked, lines, model))
+    _, accepted = uploads.accept_uploads(files, lines, model.features, missing_texts)
+    return uploads.outcome_summary(uploads.score_accepted(accepted, model))
 
 
 def score_table_files(
@@ -116,11 +132,12 @@ def score_table_files(
     output_dir: str | None = None,
     file_kind: str = "raw",
     risk_threshold: float = RISK_THRESHOLD,
+    missing_texts: Sequence[str] = MISSING_TEXTS,
 ) -> DataFrame:
-    """Score one table, in files that all have the same header, and write it to ``files``.
+    """Score one table, in files that all have the same columns, and write it to ``files``.
 
-    With only one layout to cope with, no row is shuffled; a fault anywhere fails the whole job.
+    Only rows that span lines are shuffled. A fault anywhere fails the whole job.
     """
-    table = read_delimited(spark, location)
+    table = read_delimited(spark, location, missing_texts=missing_texts)
     scored = score_batch(table, load_model(spark, bundle_dir), file_kind, risk_threshold)
     return write_delimited(scored, Outputs(spark, "score_table_files", output_dir).path("files"))

@@ -1,13 +1,22 @@
 """Read and write delimited files, quoted as spreadsheet programs quote them."""
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staycourse.columns import PREDICTION_HEADERS, PROBABILITY_COLUMNS
 from staycourse.functions import cells
-from staycourse.functions.sql import array_of, literal, nan_to_null
-from staycourse.operators.schema import by_position, normalize_columns
+from staycourse.functions.cells import MISSING_TEXTS
+from staycourse.functions.sql import literal, nan_to_null
+from staycourse.kernels.lines import write_files
+from staycourse.operators.lookup import join_lookup
+from staycourse.operators.schema import by_position
+from staycourse.sources.records import LINES_PER_SHARD, read_records
+from staycourse.storage import checkpointed, exists, qualified, written
 
 # Quotes are doubled, not escaped by a backslash; padding is data; instants keep their microseconds.
 CSV_OPTIONS = {
@@ -18,16 +27,9 @@ CSV_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
-# An upload with more lines than this is written back in several parts, each with the header.
-LINES_PER_PART = 100_000
-
-
-def detect_delimiter(spark: SparkSession, path: str) -> str:
-    """The delimiter that the first line of the files at ``path`` points to."""
-    header = spark.read.text(path).limit(1).selectExpr(cells.detected_delimiter("value")).first()
-    if header is None:
-        raise ValueError(f"There is no header line at {path}")
-    return header[0]
+# An upload is written back in parts of about this many rows, each with the header.
+ROWS_PER_PART = 100_000
+PARTS_PER_TASK = 10
 
 
 def read_delimited(
@@ -35,46 +37,84 @@ def read_delimited(
     path: str,
     delimiter: str | None = None,
     schema: StructType | str | None = None,
-    multi_line: bool = False,
+    missing_texts: Sequence[str] = MISSING_TEXTS,
 ) -> DataFrame:
-    """Read files that share one header, under its normalised names. A malformed value is an error.
+    """Read files that have the same columns, in any order, under their normalised headers.
 
-    Without a ``delimiter`` it is detected. Without a ``schema``, one pass over all rows infers it:
-    a column is text if some cell is not a number, bigint if all are whole numbers, and else double.
-    ``multi_line`` allows line feeds within quotes, at the price of one task per file.
+    Without a ``delimiter``, each file's is detected. Without a ``schema``, the first file gives the
+    order, and a column is text if some cell is not a number, bigint if all are whole numbers, and
+    else double. Other headers, a surplus field, an open quote or a cell of the wrong type is an
+    error. Quoted fields may hold line breaks, and a large file is still read by many tasks.
     """
-    options = {"sep": delimiter or detect_delimiter(spark, path), "multiLine": multi_line}
-
-    def scan(**more_options: object) -> DataFrame:
-        return spark.read.csv(path, **CSV_OPTIONS, **options, **more_options)
-
-    if schema is not None:
-        return normalize_columns(scan(schema=schema, mode="FAILFAST"))
-    texts, aliases = by_position(normalize_columns(scan(enforceSchema=False)))
-    # The reader drops cells beyond the last column silently, unless there is a column to take them.
-    *kinds, surplus = _cell_kinds(scan(schema=StructType([*texts.schema]).add("surplus", "string")))
-    if surplus - {"missing"}:
-        raise ValueError(f"Some line at {path} has more fields than the header")
+    records = read_records(spark, path)[1].where(cells.HAS_TEXT)
+    layouts = checkpointed(_layouts(records, delimiter))
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    names = _shared_headers(layouts, schema, path)
+
+    places = F.expr(f"transform({literal(names)}, name -> int(array_position(headers, name) - 1))")
+    lookup = layouts.select("file_id", "delimiter", places.alias("places"))
+    rows = join_lookup(
+        records.where("record_no > 0"), lookup, "file_id", f"line_no DIV {LINES_PER_SHARD}"
+    ).withColumn("line", F.expr(cells.without_line_end("line")))
+    _check_records(rows, len(names))
+    split = rows.withColumn("fields", F.expr(cells.split_fields("line", "delimiter")))
+    texts = split.selectExpr(f"{cells.fields_at('fields', 'places')} AS cells")
+
+    types = [each.dataType for each in schema] if schema else _types(texts, names, missing_texts)
     typed = (
-        f"cast({cells.cell_text(name)} AS {_common_type(found)})"
-        for name, found in zip(texts.columns, kinds)
+        F.expr(cells.cell_text(f"cells[{place}]", missing_texts)).cast(kind)
+        for place, kind in enumerate(types)
     )
-    return texts.selectExpr(*typed).toDF(*aliases)
+    return texts.select(*typed).toDF(*names)
+
+
+def _layouts(records: DataFrame, delimiter: str | None) -> DataFrame:
+    """The ``delimiter`` and the normalised ``headers`` of each file that has any text."""
+    mark = literal(delimiter) if delimiter else cells.detected_delimiter("text")
+    return (
+        records.where("record_no = 0")
+        .selectExpr("file_id", "file_name", f"{cells.header_text('line')} AS text")
+        .selectExpr("*", f"{mark} AS delimiter")
+        .selectExpr("*", f"{cells.split_headers('text', 'delimiter')} AS headers")
+    )
+
+
+def _shared_headers(layouts: DataFrame, schema: StructType | None, path: str) -> list[str]:
+    """The column names, provided that every file has exactly these."""
+    first = layouts.selectExpr("min_by(headers, file_id)").first()[0]
+    names = [cells.normalize_name(name) for name in schema.names] if schema else first
+    if names is None:
+        raise ValueError(f"There is no header line at {path}")
+    if len(set(names)) < len(names):
+        raise ValueError(f"Columns are repeated once normalised: {names}")
+    differs = f"array_sort(headers) != array_sort({literal(names)})"
+    if other := layouts.where(f"{differs} OR {cells.has_open_quote('text')}").first():
+        raise ValueError(f"{other.file_name} has the headers {other.headers}, not {names}")
+    return names
+
+
+def _check_records(rows: DataFrame, width: int) -> None:
+    is_long = f"{cells.field_count('line', 'delimiter')} > {width}"
+    marked = rows.withColumn("is_open", F.expr(cells.has_open_quote("line")))
+    if bad := marked.where(f"is_open OR {is_long}").select("file_name", "line_no", "is_open").first():
+        fault = "a quote that never closes" if bad.is_open else "more fields than the header"
+        raise ValueError(f"Line {bad.line_no} of {bad.file_name} has {fault}")
 
 
-def _cell_kinds(texts: DataFrame) -> list[set[str]]:
-    """For each column of texts, which of the four kinds of cell occur in it.
+def _types(texts: DataFrame, names: Sequence[str], missing_texts: Sequence[str]) -> list[str]:
+    """The type of each column, by the kinds of cell that occur in it.
 
     A whole number beyond 64 bits is most likely an identifier, and is kept whole as text.
     """
-    spread = texts.selectExpr(f"posexplode({array_of(texts.columns)}) AS (position, cell)")
-    found = spread.selectExpr("*", f"{cells.cell_kind('cell')} AS kind").selectExpr(
+    spread = texts.selectExpr("posexplode_outer(cells) AS (position, cell)")
+    found = spread.selectExpr("*", f"{cells.cell_kind('cell', missing_texts)} AS kind").selectExpr(
         "position", "if(kind = 'integer' AND try_cast(cell AS bigint) IS NULL, 'text', kind)"
     )
-    kinds = [set() for _ in texts.columns]
+    kinds = [set() for _ in names]
     for position, kind in found.distinct().collect():
         kinds[position].add(kind)
-    return kinds
+    return [_common_type(each) for each in kinds]
 
 
 def _common_type(kinds: set[str]) -> str:
@@ -98,34 +138,49 @@ def write_delimited(rows: DataFrame, path: str) -> DataFrame:
     return reader.csv(path, schema=texts.schema, multiLine=True, lineSep="\n", mode="FAILFAST")
 
 
-def write_scored_uploads(scored: DataFrame, checked: DataFrame, path: str) -> None:
+def _parts(sharded: DataFrame) -> DataFrame:
+    """The ``part`` and ``file`` of each ``shard`` of line numbers, by the rows that precede it."""
+    sizes = sharded.groupBy("shard").count()
+    so_far = F.sum("count").over(Window.partitionBy("shard.upload_id").orderBy("shard.number"))
+    name = "format_string('upload_id=%d/part-%05d.csv', shard.upload_id, part)"
+    numbered = sizes.withColumn("part", F.floor((so_far - 1) / ROWS_PER_PART))
+    return checkpointed(numbered.withColumn("file", F.expr(name)))
+
+
+def write_scored_uploads(scored: DataFrame, checked: DataFrame, path: str) -> DataFrame:
     """Write each scored upload as comma-separated text: its own columns, then the predictions.
 
-    Files of any number of layouts are written in one job, to ``upload_id=<id>/part=<n>`` folders.
+    Files of any number of layouts are written in one job, as ``upload_id=<id>/part-<n>.csv`` in a
+    new folder. Its table ``manifest``, written last and also returned, lists every upload's parts:
+    ``upload_id``, ``part`` in the order of the lines, ``file`` and ``row_count``.
     """
-    predictions = array_of(
-        [
-            "predicted_outcome",
-            *(f"string({name})" for name in PROBABILITY_COLUMNS),
-            cells.boolean_text("risk_flag"),
-        ]
+    spark = scored.sparkSession
+    if exists(spark, path):
+        raise FileExistsError(path)
+    predictions = ", ".join(
+        ["predicted_outcome", *PROBABILITY_COLUMNS, cells.boolean_text("risk_flag")]
     )
-    inputs = f"transform(fields, cell -> {cells.cell_text('cell')})"
-    part = ["upload_id", "part"]
-    body = scored.selectExpr(
-        "upload_id",
-        f"line_no DIV {LINES_PER_PART} AS part",
+    sharded = scored.selectExpr(
+        f"struct(upload_id, line_no DIV {ROWS_PER_PART} AS number) AS shard",
         "line_no",
-        f"{cells.csv_line(f'concat({inputs}, {predictions})')} AS text",
+        f"concat_ws(',', inputs, {predictions}) AS text",
     )
+    parts = _parts(sharded)
+    body = join_lookup(sharded, parts.select("shard", "file"), "shard", shard="0").drop("shard")
+    files = parts.select("shard.upload_id", "part", "file").distinct()
     added = literal(PREDICTION_HEADERS)
     header = cells.csv_line(f"concat(array_except(headers, {added}), {added})")
-    parts = body.select(*part).distinct().join(checked, "upload_id")
-    headers = parts.selectExpr(*part, "NULL AS line_no", f"{header} AS text")
-    # Files cost by their number as much as by their size, so the number of tasks is fixed. The
-    # parts of a large upload go to the tasks in turn.
-    tasks = int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    task_no = F.expr(f"int(pmod(hash(upload_id) + part, {tasks}))")
-    dealt = body.union(headers).repartitionById(tasks, task_no)
-    ordered = dealt.sortWithinPartitions(*part, "line_no")
-    ordered.drop("line_no").write.partitionBy(*part).text(path)
+    headers = files.join(checked, "upload_id").selectExpr("file", f"{header} AS text")
+
+    tasks = math.ceil(scored.count() / (ROWS_PER_PART * PARTS_PER_TASK))
+    lines = (
+        body.unionByName(headers, allowMissingColumns=True)
+        .repartition(max(tasks, spark.sparkContext.defaultParallelism), "file")
+        .sortWithinPartitions("file", "line_no")
+        .selectExpr("file", "binary(text) AS text")
+    )
+    done = lines.mapInArrow(
+        partial(write_files, folder=qualified(spark, path)), "file string, lines bigint"
+    )
+    manifest = files.join(done, "file").selectExpr(*files.columns, "lines - 1 AS row_count")
+    return written(manifest, f"{path}/manifest")

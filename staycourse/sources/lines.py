@@ -4,14 +4,14 @@ A location is either a data folder that already holds such tables, or the text f
 file, a folder or a glob.
 """
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycourse.columns import RISK_THRESHOLD
-from staycourse.operators.lookup import join_lookup
+from staycourse.functions.cells import HAS_TEXT
+from staycourse.sources.records import read_records, split_records
 from staycourse.sources.tables import has_table, read_spread, read_table
-from staycourse.storage import checkpointed, new_folder, written
+from staycourse.storage import stored
 
 FILE_KINDS = ("raw", "engineered")
 
@@ -19,29 +19,19 @@ FILE_KINDS = ("raw", "engineered")
 def read_text_files(spark: SparkSession, paths: str | list[str]) -> tuple[DataFrame, DataFrame]:
     """The files (``file_id``, ``file_name``), numbered by name, and their lines, numbered from 1.
 
-    A large file is read in blocks by many tasks. Each block numbers its own lines, and the sizes of
-    the blocks before it turn those numbers into line numbers, so no file is sorted or gathered.
+    Lines that a quoted field runs across are joined, under the number of the first.
     """
-    text = spark.read.text(paths, lineSep="\n")
-    # Only Spark's listing knows of empty files. It spells an empty authority unlike the scan does.
-    names = sorted(name.replace(":///", ":/") for name in text.inputFiles())
-    numbered = pa.table({"file_id": range(1, len(names) + 1), "file_name": names})
-    files = spark.createDataFrame(numbered, "file_id bigint, file_name string")
-    scanned = text.selectExpr(
-        """struct(
-            replace(_metadata.file_path, ':///', ':/') AS file_name, _metadata.file_block_start
-        ) AS block""",
-        "monotonically_increasing_id() AS serial",
-        "value AS line",
-    )
-    pieces = written(scanned, new_folder(spark, "lines"))
-    blocks = pieces.groupBy("block").agg(F.min("serial").alias("first"), F.count("*").alias("size"))
-    so_far = Window.partitionBy("block.file_name").orderBy("block.file_block_start")
-    shift = F.sum("size").over(so_far) - F.col("size") - F.col("first") + 1
-    shifts = blocks.select("block", "block.file_name", shift.alias("shift"))
-    # A block is no larger than one task's input, so it needs no further shards.
-    lines = join_lookup(pieces, checkpointed(shifts.join(files, "file_name")), "block", shard="0")
-    return files, lines.selectExpr("file_id", "file_name", "serial + shift AS line_no", "line")
+    files, records = read_records(spark, paths)
+    return files, records.drop("record_no")
+
+
+def read_inbox(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
+    """Whole files, from the table ``inbox_files`` or as they are, and their numbered records."""
+    if has_table(spark, location, "inbox_files"):
+        files = read_table(spark, location, "inbox_files").withColumnRenamed("inbox_id", "file_id")
+        return files.select("file_id"), stored(split_records(files), "records")
+    files, records = read_records(spark, location)
+    return files, records.where(HAS_TEXT)
 
 
 def read_export_lines(spark: SparkSession, location: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycourse.columns import PREDICTION_COLUMNS, PROBABILITY_COLUMNS, RISK_THRESHOLD
+from staycourse.functions.cells import MISSING_TEXTS
 from staycourse.functions.sql import utc_date
 from staycourse.model import Model
 from staycourse.operators import features, metrics, risk, uploads
@@ -18,7 +19,7 @@ from staycourse.sources.delimited import write_scored_uploads
 from staycourse.sources.lines import files_as_uploads
 from staycourse.sources.outputs import Outputs
 from staycourse.sources.tables import read_parts, read_spread
-from staycourse.storage import checkpointed, literal_path
+from staycourse.storage import literal_path
 from staycourse.streaming.arrivals import each_once, stream_file_names, stream_table
 from staycourse.streaming.sinks import append_rows, publish_batches, upsert_rows
 
@@ -140,13 +141,6 @@ def stream_whatif_answers(
     return append_rows(answers, outputs, "answers")
 
 
-def _checked(files: DataFrame, lines: DataFrame, model: Model, batch: Outputs) -> DataFrame:
-    """Check the files of a batch, and record those that are ``rejected``."""
-    checked = checkpointed(uploads.check_uploads(files, lines, model.features))
-    batch.save("rejected", uploads.rejections(checked))
-    return checked
-
-
 def stream_score_uploads(
     spark: SparkSession,
     data_dir: str,
@@ -165,8 +159,9 @@ def stream_score_uploads(
         lowest, highest = announced.selectExpr("min(upload_id)", "max(upload_id)").first()
         lines = read_spread(announced.sparkSession, data_dir, "upload_lines")
         lines = lines.where(F.col("upload_id").between(lowest, highest))
-        scored = uploads.score_accepted(_checked(announced, lines, model, batch), lines, model)
-        batch.save("predictions", scored.select("upload_id", "line_no", *PREDICTION_COLUMNS))
+        checked, accepted = uploads.accept_uploads(announced, lines, model.features)
+        scored = uploads.score_accepted(accepted, model)
+        batch.save_all(predictions=scored, rejected=uploads.rejections(checked))
 
     outputs = Outputs(spark, "stream_score_uploads", output_dir)
     folders = publish_batches(stream_table(spark, data_dir, "uploads"), outputs, "batches", score)
@@ -182,6 +177,7 @@ def score_arrivals(
     output_dir: str | None = None,
     file_kind: str = "raw",
     risk_threshold: float = RISK_THRESHOLD,
+    missing_texts: Sequence[str] = MISSING_TEXTS,
 ) -> DataFrame:
     """Score each delimited file that is moved into the folder ``inbox``, whatever its layout.
 
@@ -194,10 +190,12 @@ def score_arrivals(
         # Only the names of a batch's files are fetched, and a batch has a limited number of them.
         paths = [literal_path(row.path) for row in arrived.collect()]
         files, lines = files_as_uploads(spark, paths, file_kind, risk_threshold)
-        checked = _checked(files, lines, model, batch)
-        scored = uploads.score_accepted(checked, lines, model, keep=["file_name"])
-        saved = batch.save("predictions", scored.drop("features", "margins", "probabilities"))
-        write_scored_uploads(saved, checked, batch.path("files"))
+        checked, accepted = uploads.accept_uploads(
+            files, lines, model.features, missing_texts, with_inputs=True
+        )
+        batch.save("rejected", uploads.rejections(checked))
+        scored = batch.save("predictions", uploads.score_accepted(accepted, model))
+        write_scored_uploads(scored, checked, batch.path("files"))
 
     outputs = Outputs(spark, "score_arrivals", output_dir)
     folders = publish_batches(stream_file_names(spark, inbox), outputs, "batches", score)

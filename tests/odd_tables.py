@@ -94,7 +94,7 @@ def _records(chance: random.Random, names: tuple[str, ...], count: int, **option
 
 def _line(chance: random.Random, fields: list[str], delimiter: str) -> str:
     def spelt(field: str) -> str:
-        is_quoted = any(mark in field for mark in ',;\t|"') or chance.random() < 0.01
+        is_quoted = any(mark in field for mark in ',;\t|"\n') or chance.random() < 0.01
         return '"' + field.replace('"', '""') + '"' if is_quoted else field
 
     return delimiter.join(map(spelt, fields))
@@ -103,6 +103,8 @@ def _line(chance: random.Random, fields: list[str], delimiter: str) -> str:
 def _cell(chance: random.Random, name: str, gap_rate: float) -> str:
     if name == "target":
         return chance.choice(TARGETS) or ""
+    if name.startswith("Advisor"):
+        return chance.choice(["", "called", "two\nlines\n", '"so"\r\n\r\n1,2;3', "\n"])
     if name not in HEADERS:
         return chance.choice([note for note in NOTES if note and not {"\r", "\n"} & set(note)])
     if name in FLAGS and chance.random() < 0.1:
@@ -178,6 +180,34 @@ def _uploads(chance: random.Random) -> tuple[list[dict], list[dict]]:
     return uploads, lines
 
 
+def _inbox_files(chance: random.Random) -> list[dict]:
+    labelled = [*RAW_COLUMNS, "target"]
+    plans = [
+        (labelled, 12, "long flag"),
+        (["Advisor note", *reversed(labelled)], 70, "text"),
+        ([*chance.sample(labelled, 37), "Advisor\nnote", "TARGET"], 12, "short"),
+        (["target", *RAW_COLUMNS], 12, "short"),
+        (labelled[2:-1], 2, ""),
+        ([*labelled, "gdp"], 2, ""),
+        (labelled, 0, ""),
+        ([*FEATURES, "Advisor note"], 5, ""),
+    ]
+    contents = [
+        "\n".join(each["line"] for each in _file(chance, names, ",;\t|"[no % 4], count, fault))
+        for no, (names, count, fault) in enumerate(plans)
+    ]
+    contents += [f"{contents[2]}\n", f'{contents[2]}\n"cut\noff', "", BOM]
+    return [
+        {
+            "inbox_id": no,
+            "arrived_at": START,
+            "file_kind": "engineered" if no == 7 else "raw",
+            "content": content.removesuffix("\r"),
+        }
+        for no, content in enumerate(contents)
+    ]
+
+
 def _roster(chance: random.Random) -> list[dict]:
     reports = [
         {
@@ -228,6 +258,7 @@ def write_odd_tables(folder: Path, template_dir: str) -> None:
             for number, (fault, count) in enumerate(faults.items())
             for line in _file(chance, [*RAW_COLUMNS, "target"], ";", count, fault)
         ],
+        "inbox_files": _inbox_files(random.Random(8)),
     }
     for name, rows in tables.items():
         chance.shuffle(rows)

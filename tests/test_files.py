@@ -21,7 +21,7 @@ from staycourse.sources.lines import read_text_files
 from tests.odd_tables import NOTES
 from tests.support import assert_same_rows, run_sql, tuples, write_as_files
 
-FIELDS = st.lists(st.text('",;|\t \\a.\xe9' + BOM + "\xa0\x85", max_size=6), min_size=1, max_size=6)
+FIELDS = st.lists(st.text('",;|\t \\a.\n\xe9\xa0\x85' + BOM, max_size=6), min_size=1, max_size=6)
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
@@ -29,8 +29,8 @@ FIELDS = st.lists(st.text('",;|\t \\a.\xe9' + BOM + "\xa0\x85", max_size=6), min
 def test_lines_split_into_the_fields_that_they_were_written_from(spark, cases):
     def spelt(fields, delimiter):
         text = io.StringIO()
-        csv.writer(text, delimiter=delimiter, lineterminator="").writerow(fields)
-        return text.getvalue()
+        csv.writer(text, delimiter=delimiter, lineterminator="\n").writerow(fields)
+        return text.getvalue()[:-1]
 
     rows = [(spelt(*case), *case) for case in cases]
     lines = spark.createDataFrame(rows, "line string, fields array<string>, mark string")
@@ -144,18 +144,23 @@ def test_the_model_table_accounts_for_every_line(spark, odd_dir, tmp_path):
 def test_scored_uploads_are_written_back_with_their_own_columns(
     spark, odd_dir, tmp_path, monkeypatch
 ):
-    monkeypatch.setattr("staycourse.sources.delimited.LINES_PER_PART", 1000)
+    monkeypatch.setattr("staycourse.sources.delimited.ROWS_PER_PART", 25)
     scored = tuples(uploads.score_uploads(spark, odd_dir, output_dir=str(tmp_path)))
     expected = {row[:2]: {} for row in scored}
     for upload_id, line_no, _, header, cell in tuples(uploads.read_upload_cells(spark, odd_dir)):
         if (upload_id, line_no) in expected and header not in PREDICTION_HEADERS:
             expected[upload_id, line_no][header] = cell or ""
 
-    written = []
-    for path in sorted(tmp_path.glob("files/*/*/*.txt")):
-        with path.open(encoding="utf-8", newline="") as file:
+    written, manifest = [], tuples(spark.read.parquet(f"{tmp_path}/files/manifest"))
+    # Parts go by the number of rows, however far apart their line numbers are.
+    assert [(no, part, rows) for no, part, _, rows in manifest[:4]] == [
+        (0, 0, 25), (0, 1, 25), (0, 2, 10), (1, 0, 8)
+    ]
+    assert len(manifest) == len(list(tmp_path.glob("files/*/*.csv")))
+    for *_, name, row_count in manifest:
+        with (tmp_path / "files" / name).open(encoding="utf-8", newline="") as file:
             header, *lines = csv.reader(file)
-        assert tuple(header[-5:]) == PREDICTION_HEADERS
+        assert (tuple(header[-5:]), len(lines)) == (PREDICTION_HEADERS, row_count)
         written += [(list(zip(header[:-5], line[:-5], strict=True)), line[-5:]) for line in lines]
     for (inputs, added), row in zip(written, scored, strict=True):
         assert inputs == list(expected[row[:2]].items())

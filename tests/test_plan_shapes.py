@@ -6,9 +6,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from staycourse.operators import features, frequencies, logistic, metadata, sampling
 from staycourse.plans import evaluation, explanations, predictions, preparation, roster, uploads
 from staycourse.sources import tables
-from tests.support import physical_plan
+from tests.support import counting_scans, executed_plans, physical_plan
 
 
 @pytest.mark.parametrize(
@@ -66,3 +67,36 @@ def test_only_a_table_that_few_tasks_would_read_is_dealt_out(spark, tmp_path):
     assert "Exchange" in physical_plan(tables.read_spread(spark, str(tmp_path), "one"))
     assert "Exchange" in physical_plan(tables.read_spread(spark, str(tmp_path), "compact"))
     assert "Exchange" not in physical_plan(tables.read_spread(spark, str(tmp_path), "many"))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [uploads.score_uploads, uploads.align_uploads_to_model, uploads.summarize_upload_predictions],
+    ids=lambda job: job.__name__,
+)
+def test_an_uploads_lines_are_split_in_one_query(spark, small_dir, job):
+    plans = executed_plans(spark, lambda: job(spark, small_dir).collect())
+    assert sum("array<double>)" in plan and "split(" in plan for plan in plans) == 1
+
+
+def typical_values(vectors):
+    counts = frequencies.value_counts(vectors, "features")
+    typical = metadata.typical_values(frequencies.distribution(counts))
+    assert "_slice" not in physical_plan(typical)
+    return typical.collect()
+
+
+@pytest.mark.parametrize(
+    "work, scans",
+    [
+        (lambda rows: sampling.sample_rows(rows, ["record_id"], 600).collect(), 1),
+        (lambda rows: logistic.fit_logistic(rows, max_iterations=1), 2),
+        (typical_values, 1),
+    ],
+    ids=["sample", "baseline", "typical values"],
+)
+def test_the_input_is_scanned_no_more_often_than_needed(spark, small_dir, work, scans):
+    vectors = features.labelled_vectors(tables.read_table(spark, small_dir, "students"), ["record_id"])
+    rows, scans_so_far = counting_scans(vectors.where("forall(features, each -> each IS NOT NULL)"))
+    work(rows)
+    assert scans_so_far() == scans

@@ -1,13 +1,14 @@
 """The training jobs from end to end, with a short boosting run, and the MLlib stages."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 
-from staycourse.columns import CLASSES, FEATURES, PROBABILITY_COLUMNS
+from staycourse.columns import CLASSES, FEATURES, INTEGER_FEATURES, PROBABILITY_COLUMNS
 from staycourse.ml import BoostedTreesClassifier, FeatureBuilder
 from staycourse.operators.features import trainable
 from staycourse.operators.growing import BoostingParams
@@ -25,6 +26,7 @@ JOB_OPTIONS = {
     training.retrain_and_score_roster: {"params": SHORT},
     training.train_boosted_report: {"params": SHORT},
     training.train_and_rank_features: {"params": SHORT},
+    training.tune_boosted_trees: {"params": replace(SHORT, learning_rate=0.9)},
     training.train_baseline_report: {},
     training.fit_baseline_coefficients: {},
     training.baseline_score_roster: {},
@@ -115,8 +117,8 @@ def test_the_boosted_report_accounts_for_every_line(ran, medium_dir):
 
 
 def test_a_bundle_from_dirty_files_describes_all_rows(spark, odd_dir, tmp_path):
-    nodes = training.train_and_save_bundle(spark, odd_dir, bundle_dir=str(tmp_path), params=SHORT)
-    model = bundle.load_model(spark, str(tmp_path))
+    nodes = training.train_and_save_bundle(spark, odd_dir, output_dir=str(tmp_path), params=SHORT)
+    model = bundle.load_model(spark, f"{tmp_path}/bundle")
     assert nodes.count() == sum(map(len, model.trees))
     assert nodes.where("node_no = 0").count() == len(model.trees) == 30
 
@@ -128,6 +130,28 @@ def test_a_bundle_from_dirty_files_describes_all_rows(spark, odd_dir, tmp_path):
     assert not described["age"].is_categorical
     assert described["international"].default_value is None
 
+    codes = examples[list(INTEGER_FEATURES)].dropna(axis="columns")
+    assert tuples(spark.read.parquet(f"{tmp_path}/summary")) == [((codes.nunique() <= 50).sum(),)]
+
+
+def test_tuning_chooses_by_validation_loss_and_saves_that_model(spark, ran, medium_dir):
+    result, output = ran(training.tune_boosted_trees)
+    losses = result.toPandas().set_index(["max_depth", "round_no"]).sort_index()
+    assert list(losses.index) == [(depth, done) for depth in (2, 4, 6) for done in range(11)]
+    students = run_sql(medium_dir, shared_sql.STUDENT_FEATURES).num_rows
+    rest = students - math.ceil(students / 5)
+    assert set(losses.fit_rows) == {rest - math.ceil(rest / 5)}
+    assert output("quarantine").count() == run_sql(medium_dir, "FROM students").num_rows - students
+    assert [*losses.fit_loss[:, 0], *losses.validation_loss[:, 0]] == pytest.approx([math.log(3)] * 6)
+    assert losses.fit_loss[:, 10].is_monotonic_decreasing
+
+    depth, rounds = best = losses.validation_loss.idxmin()
+    assert list(losses[losses.is_chosen].index) == list(losses.dropna().index) == [best]
+    assert losses.fit_loss[best] < losses.test_loss[best] < 0.65
+    folder = result.inputFiles()[0].partition("/losses/")[0]
+    model = bundle.load_model(spark, f"{folder}/bundle")
+    assert model.rounds == rounds and max(map(len, model.trees)) < 2 ** (depth + 1)
+
 
 def test_features_are_ranked_by_mean_gain(ran):
     ranked = ran(training.train_and_rank_features)[0].toPandas().sort_values("rank_no")
