@@ -123,20 +123,28 @@ def _fit_reach(points: DataFrame, places: DataFrame, count: int, search: CurveSe
 
 
 def _search_windows(placed: DataFrame, count: int, reach: int, block_points: int) -> DataFrame:
-    """Send each query to the blocks of a curve that its window touches, and match it there."""
+    """Send each query to the blocks of a curve that its window touches, and match it there.
+
+    A block's own points come first, as lot -1. Its visitors follow in one lot per block of origin,
+    so a task holds two blocks at a time however far the reach is.
+    """
 
     def match_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in groups(batches, "curve", "block"):
-            if len(residents := rows.filter(rows["is_resident"])):
-                yield from _matches(rows.filter(rows["is_query"]), residents, count, reach)
-
-    margin = f"if(is_query, {reach}, 0)"
-    first, last = f"greatest(place - {margin}, 0)", f"(place + {margin})"
-    visits = placed.selectExpr(
-        "*", f"explode(sequence({first} DIV {block_points}, {last} DIV {block_points})) AS block"
-    ).withColumn("is_resident", F.expr(f"block = place DIV {block_points}"))
-    blocks = visits.repartition("curve", "block").sortWithinPartitions("curve", "block")
-    return blocks.mapInArrow(match_blocks, _MATCHES)
+        residents = {}
+        for rows in groups(batches, "curve", "block", "lot"):
+            curve, block, lot = (rows[name][0].as_py() for name in ("curve", "block", "lot"))
+            if lot < 0:
+                residents = {(curve, block): rows}
+            elif (curve, block) in residents:
+                yield from _matches(rows, residents[curve, block], count, reach)
+
+    home, first, last = (
+        f"greatest(place + {offset}, 0) DIV {block_points}" for offset in (0, -reach, reach)
+    )
+    visits = f"transform(sequence({first}, {last}), block -> struct(block, {home} AS lot))"
+    stays = f"array_append(if(is_query, {visits}, array()), struct({home} AS block, -1L AS lot))"
+    dealt = placed.selectExpr("*", f"inline({stays}) AS (block, lot)").repartition("curve", "block")
+    return dealt.sortWithinPartitions("curve", "block", "lot").mapInArrow(match_blocks, _MATCHES)
 
 
 def _nearest_points(

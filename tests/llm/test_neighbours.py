@@ -13,6 +13,7 @@ from staycourse.llm.neighbours import CurveSearch, nearest_neighbours
 from tests.llm.corpus import table, with_clashing_columns
 from tests.support import side_by_side, tuples
 
+SCHEMA = "vec_id bigint, embedding array<double>"
 RANDOM = np.random.default_rng(7)
 CLUSTERED = RANDOM.normal(size=(60, 24)).repeat(50, axis=0) + RANDOM.normal(0, 0.2, (3000, 24))
 CLUSTERED[::3] = CLUSTERED[0]
@@ -44,7 +45,7 @@ def assert_recall(found, vectors, query_ids):
 @pytest.fixture(scope="module")
 def runs(spark, medium_dir):
     def search(rows, is_query, count, **settings):
-        vectors = with_clashing_columns(table(spark, rows, "vec_id bigint, embedding array<double>"))
+        vectors = with_clashing_columns(table(spark, rows, SCHEMA))
         return nearest_neighbours(vectors, F.expr(is_query), count, CurveSearch(**settings))
 
     clustered = list(enumerate(CLUSTERED.tolist()))
@@ -72,7 +73,8 @@ def test_the_reach_holds_for_queries_outside_the_sample(runs):
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(runs):
     assert [(query, no, score) for query, _, no, score in runs["odd"].result()] == [
         *((1, no, score) for no, score in [(0, 1), (2, 1), (5, 1), (3, 0), (4, -0.6)]),
-        *((3, no, score) for no, score in [(4, pytest.approx(0.8)), (0, 0), (1, 0), (2, 0), (5, 0)]),
+        (3, 4, pytest.approx(0.8)),
+        *((3, no, 0) for no in (0, 1, 2, 5)),
     ]
     assert runs["empty"].result() == []
 
