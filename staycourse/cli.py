@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,25 +48,29 @@ OPTIONS = {
     "risk_threshold": {"type": float, "help": "dropout probability from which to flag a student"},
     "missing_texts": {"nargs": "+", "help": "all cell texts that stand for a missing value"},
     "depths": {"nargs": "+", "type": int, "help": "tree depths to choose from"},
+    "tokenizer_path": {"help": "vocabulary file, instead of the default in TOKENIZER_DIR"},
     "stopped_after": {"type": int, "help": "last boosting round to keep of the stopped run"},
 }
 
 
-def available_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the job modules, by name."""
+def available_jobs(
+    modules: Sequence[ModuleType] = JOB_MODULES,
+) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of the job modules that take a session, by name."""
     return {
         name: job
-        for module in JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
+        if "spark" in inspect.signature(job).parameters
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """A parser with one subcommand per job, offering just the options that the job takes."""
     parser = argparse.ArgumentParser(prog="staycourse")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in available_jobs().items():
+    for name, job in available_jobs(modules).items():
         purpose = inspect.getdoc(job).replace("``", "'")
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.set_defaults(job=job)
@@ -102,9 +107,9 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
     """Parse the command line and run the job on a session of its own."""
-    arguments = build_parser().parse_args(argv)
+    arguments = build_parser(modules).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("staycourse").setLevel(logging.INFO)
     with build_session() as spark:

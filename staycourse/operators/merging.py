@@ -23,9 +23,10 @@ def judge_files(files: DataFrame, records: DataFrame) -> DataFrame:
     layouts = matched_layouts(
         files.withColumn("upload_id", F.col("file_id")), lines, literal(EXPORT_HEADERS)
     )
-    cut_off = records.where(cells.has_open_quote("line")).selectExpr("file_id", "true AS is_cut_off")
+    unclosed = records.where(cells.has_open_quote("line"))
+    cut_off = unclosed.selectExpr("file_id", "true AS is_cut_off").distinct()
     reason = first_that_applies({"empty_file": "headers IS NULL", "cut_off": "is_cut_off"})
-    judged = layouts.join(cut_off.distinct(), "file_id", "left")
+    judged = layouts.join(cut_off, "file_id", "left")
     return judged.withColumn("reason", F.expr(f"coalesce({reason}, header_fault)"))
 
 
@@ -41,7 +42,10 @@ def parse_records(judged: DataFrame, records: DataFrame, missing_texts: Sequence
     )
     parsed = with_numbers(_as_upload_lines(records), taken, missing_texts, ["target_place"])
     fault = first_that_applies(
-        {"long_record": "size(fields) > column_count", "bad_number": cells.has_bad_number("numbers")}
+        {
+            "long_record": "size(fields) > column_count",
+            "bad_number": cells.has_bad_number("numbers"),
+        }
     )
     raw = parsed.selectExpr(
         "upload_id AS file_id",

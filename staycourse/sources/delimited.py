@@ -97,7 +97,8 @@ def _shared_headers(layouts: DataFrame, schema: StructType | None, path: str) ->
 def _check_records(rows: DataFrame, width: int) -> None:
     is_long = f"{cells.field_count('line', 'delimiter')} > {width}"
     marked = rows.withColumn("is_open", F.expr(cells.has_open_quote("line")))
-    if bad := marked.where(f"is_open OR {is_long}").select("file_name", "line_no", "is_open").first():
+    faulty = marked.where(f"is_open OR {is_long}")
+    if bad := faulty.select("file_name", "line_no", "is_open").first():
         fault = "a quote that never closes" if bad.is_open else "more fields than the header"
         raise ValueError(f"Line {bad.line_no} of {bad.file_name} has {fault}")
 

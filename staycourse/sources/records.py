@@ -110,7 +110,8 @@ def read_records(spark: SparkSession, paths: str | list[str]) -> tuple[DataFrame
             "is_odd OR begins_inside != (flips % 2 = 1) AS is_fragment",
         )
         lines = stored(numbered, "lines")
-    records, fragments = lines.where("NOT is_fragment").select(*_COLUMNS), lines.where("is_fragment")
+    records = lines.where("NOT is_fragment").select(*_COLUMNS)
+    fragments = lines.where("is_fragment")
     if fragments.isEmpty():
         return files, records
     return files, records.unionByName(stored(_joined(fragments), "joined-lines"))

@@ -96,7 +96,8 @@ def typical_values(vectors):
     ids=["sample", "baseline", "typical values"],
 )
 def test_the_input_is_scanned_no_more_often_than_needed(spark, small_dir, work, scans):
-    vectors = features.labelled_vectors(tables.read_table(spark, small_dir, "students"), ["record_id"])
+    students = tables.read_table(spark, small_dir, "students")
+    vectors = features.labelled_vectors(students, ["record_id"])
     rows, scans_so_far = counting_scans(vectors.where("forall(features, each -> each IS NOT NULL)"))
     work(rows)
     assert scans_so_far() == scans

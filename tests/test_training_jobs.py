@@ -142,7 +142,8 @@ def test_tuning_chooses_by_validation_loss_and_saves_that_model(spark, ran, medi
     rest = students - math.ceil(students / 5)
     assert set(losses.fit_rows) == {rest - math.ceil(rest / 5)}
     assert output("quarantine").count() == run_sql(medium_dir, "FROM students").num_rows - students
-    assert [*losses.fit_loss[:, 0], *losses.validation_loss[:, 0]] == pytest.approx([math.log(3)] * 6)
+    at_start = [*losses.fit_loss[:, 0], *losses.validation_loss[:, 0]]
+    assert at_start == pytest.approx([math.log(3)] * 6)
     assert losses.fit_loss[:, 10].is_monotonic_decreasing
 
     depth, rounds = best = losses.validation_loss.idxmin()
