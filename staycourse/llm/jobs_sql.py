@@ -21,7 +21,8 @@ def _windows(width: int, text: str = "text") -> str:
 
 
 def _covered(width: int) -> str:
-    return f"bool_or(is_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS {width - 1} PRECEDING)"
+    starts = f"PARTITION BY doc_id ORDER BY place ROWS {width - 1} PRECEDING"
+    return f"bool_or(is_repeat) OVER ({starts})"
 
 
 ARCHIVED_RECORDS = """

@@ -36,7 +36,7 @@ def _source_key() -> Column:
 
 
 def measure(docs: DataFrame, quality_column: str | None = None) -> DataFrame:
-    """The ``doc_id``, ``source``, ``size`` in words and ``quality`` of every row, as a stored table.
+    """Every row's ``doc_id``, ``source``, ``size`` in words and ``quality``, as a stored table.
 
     Quality is the named column, or else ``prose_share``. If it is missing or not positive, the
     document is all but certain to be sampled last.

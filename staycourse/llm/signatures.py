@@ -49,7 +49,7 @@ class MinHash:
         return np.random.default_rng(self.seed).integers(2**64, size=self.minima, dtype=np.uint64)
 
     def shingles(self, text: bytes) -> np.ndarray:
-        """The distinct 64-bit shingle hashes, with A-Z in lower case. A short text is one shingle."""
+        """The distinct shingle hashes, with A-Z in lower case. A short text is one shingle."""
         words = word_hashes(text.lower())[0]
         return distinct(window_hashes(words, min(self.shingle_words, max(len(words), 1))))
 

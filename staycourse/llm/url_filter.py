@@ -126,7 +126,8 @@ def _deciding_entries(fetches: DataFrame, entries: DataFrame) -> DataFrame:
 
 def _with_entry(rows: DataFrame, entries: DataFrame) -> DataFrame:
     timed = rows.withColumn("at", F.col("fetched_at").cast("timestamp"))
-    joined = timed.join(_deciding_entries(timed.select("url", "at"), entries), ["url", "at"], "left")
+    deciding = _deciding_entries(timed.select("url", "at"), entries)
+    joined = timed.join(deciding, ["url", "at"], "left")
     return joined.withColumn("blocked", F.expr("entry.action <=> 'block'"))
 
 

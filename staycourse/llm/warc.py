@@ -91,7 +91,7 @@ def page_chunks(
         F.lit("text/html; charset=utf-8").alias("content_type"),
         F.expr(f"explode(sequence(0L, {last_chunk})) AS chunk_no"),
     )
-    chunk = f"substring(html, chunk_no * {chunk_bytes} + 1, if(refers_to IS NULL, {chunk_bytes}, 0))"
+    chunk = f"substring(html, chunk_no * {chunk_bytes} + 1, nvl2(refers_to, 0, {chunk_bytes}))"
     return numbered.selectExpr(*RECORD, "chunk_no", f"{chunk} AS chunk")
 
 
@@ -138,7 +138,8 @@ def write_archives(
             yield pa.record_batch({"file": [name], "records": [written], "bytes": [size]})
 
     bound_batches(spark)
-    rows = only(chunks, *RECORD, "chunk_no", "chunk").where("record_type IN ('response', 'revisit')")
+    rows = only(chunks, *RECORD, "chunk_no", "chunk")
+    rows = rows.where("record_type IN ('response', 'revisit')")
     if not in_order:
         single = rows.repartition("record_id").dropDuplicates(["record_id", "chunk_no"])
         rows = single.sortWithinPartitions("record_id", "chunk_no")

@@ -36,7 +36,8 @@ def words_of(text: str | None) -> list[str]:
 
 def prose(chance: random.Random, count: int) -> list[str]:
     """Words among which no phrase repeats by chance."""
-    return ["".join(chance.choices("abdeiklmnorstué", k=chance.randint(3, 8))) for _ in range(count)]
+    letters = "abdeiklmnorstué"
+    return ["".join(chance.choices(letters, k=chance.randint(3, 8))) for _ in range(count)]
 
 
 def table(spark: SparkSession, rows: list[tuple], schema: str, partitions: int = 3) -> DataFrame:

@@ -11,7 +11,7 @@ from tests.llm.corpus import CLASHING_NAMES, odd_rows, table, with_clashing_colu
 from tests.support import physical_plan, side_by_side
 
 SCHEMA = "doc_id bigint, text string, source string"
-SOURCES = {"hot": 300, "B": 1, "a": 14, "": 22, "\N{FULLWIDTH TILDE}": 70, "\U0001f393": 90, None: 9}
+SOURCES = {"hot": 300, "B": 1, "a": 14, "": 22, "～": 70, "🎓": 90, None: 9}
 
 
 def corpus():
@@ -44,7 +44,8 @@ def runs(spark):
 
     def by_quality():
         qualities = [1.0, 4.0, None, -1.0, float("nan")]
-        rows = [(no, "w", "listed" if no < 5000 else "other", qualities[no % 5]) for no in range(6000)]
+        sources = ["listed"] * 5000 + ["other"] * 1000
+        rows = [(no, "w", source, qualities[no % 5]) for no, source in enumerate(sources)]
         sizes = mixing.measure(table(spark, rows, f"{SCHEMA}, score double"), "score")
         weights = table(spark, [("listed", 2.0), ("absent", 5.0)], "source string, weight double")
         return mixing.plan_mix(sizes, mixing.source_targets(sizes, weights, share=0.1)).collect()

@@ -63,9 +63,9 @@ def test_the_sample_puts_the_cheaper_of_two_equal_rules_first(spark):
 
 
 def test_later_rules_never_see_a_rejected_text(spark):
-    cascade = {"empty": lambda m: m.n_words == 0, "long_words": lambda m: m.word_chars / m.n_words > 9}
+    cascade = {"empty": lambda m: m.n_words == 0, "long": lambda m: m.word_chars / m.n_words > 9}
     judged = quality.judge(documents(spark, [(1, None), (2, CLEAN), (3, "x" * 10)]), cascade)
-    assert unordered(judged.collect()) == [(1, "empty"), (2, None), (3, "long_words")]
+    assert unordered(judged.collect()) == [(1, "empty"), (2, None), (3, "long")]
 
 
 def test_the_filter_keeps_exactly_the_rows_that_no_rule_rejects(spark):

@@ -14,7 +14,8 @@ from tests.support import side_by_side
 
 CHANCE = random.Random(8)
 EXAMPLES = [
-    (" ".join(prose(CHANCE, 20) + ["NitWit"] * (no % 3 == 0)), int(no % 3 == 0)) for no in range(300)
+    (" ".join(prose(CHANCE, 20) + ["NitWit"] * (no % 3 == 0)), int(no % 3 == 0))
+    for no in range(300)
 ]
 
 
@@ -86,5 +87,6 @@ def test_features_are_scaled_by_log_count_ratios(runs):
 @pytest.mark.parametrize("case, share", [("one class", 0.1), ("no rows", 1 / 3)])
 def test_without_contrast_every_text_gets_the_smoothed_share(spark, runs, case, share):
     model = runs[case].result()
-    assert toxicity.score(documents(spark, [(1, "any")]), model).first().score == pytest.approx(share)
+    scored = toxicity.score(documents(spark, [(1, "any")]), model)
+    assert scored.first().score == pytest.approx(share)
     assert toxicity.score(documents(spark, []), model).count() == 0

@@ -28,7 +28,7 @@ ENTRIES = [
     ("shop.example", "block", None, None, None),
 ]
 CAPTURES = [
-    *(("http://bad.example/", at, 10 <= at < 20 or 30 <= at < 40) for at in (9, 10, 19, 20, 30, 40)),
+    *(("http://bad.example/", at, at in (10, 19, 30)) for at in (9, 10, 19, 20, 30, 40)),
     *[("HTTPS://me:secret@WWW.Bad.Example.:8080?x=1", 15, True)] * 2,
     ("bad.example/" + "deep/" * 3_000, 15, True),
     ("http://" + "sub." * 3_000 + "bad.example", 15, True),
@@ -52,9 +52,9 @@ CAPTURES = [
 def busy_history():
     """One host with most of the entries and captures, so that it spans several ranges."""
     chance = random.Random(10)
-    hosts = ["hot.example"] * 8 + ["a.example", "z.example"]
+    hosts, actions = ["hot.example"] * 8 + ["a.example", "z.example"], url_filter.ACTIONS
     entries = [
-        (chance.choice(hosts), chance.choice(url_filter.ACTIONS), None, at, at + chance.randint(1, 60))
+        (chance.choice(hosts), chance.choice(actions), None, at, at + chance.randint(1, 60))
         for at in chance.sample(range(1000), 150)
     ] + [("hot.example", "block", None, 1000, 9999)]
 
@@ -92,8 +92,8 @@ def runs(spark):
 
 @pytest.mark.parametrize("case, captures", [("by hand", CAPTURES), ("busy", busy_history()[0])])
 def test_each_capture_gets_the_verdict_of_its_time(runs, case, captures):
-    judged = runs[case].result()
-    assert unordered((row.url, row.fetched_at, row.blocked) for row in judged) == unordered(captures)
+    verdicts = ((row.url, row.fetched_at, row.blocked) for row in runs[case].result())
+    assert unordered(verdicts) == unordered(captures)
 
 
 def test_a_verdict_names_its_entry_and_interval(runs):

@@ -17,7 +17,7 @@ from tests.support import failing_once
 
 DATE = "2026-01-02T03:04:05Z"
 SCHEMA = "page_id bigint, url string, html string"
-INNER = "WARC/1.0\r\nWARC-Type: resource\r\nX-Note: folded\r\n line\r\ncontent-length: 2\r\n\r\nhi\r\n\r\n"
+INNER = "WARC/1.0\r\nX-Note: folded\r\n line\r\ncontent-length: 2\r\n\r\nhi\r\n\r\n"
 PAGES = [
     *((no, f"https://a.example/{no}", "é" * 500) for no in (3, 9, 4, 4, None)),
     *((no, "https://b.example/", "x" * 999) for no in (10, 11, 11)),
