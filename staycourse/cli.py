@@ -24,6 +24,7 @@ from staycourse.plans import (
 )
 from staycourse.session import build_session
 from staycourse.sources.lines import FILE_KINDS
+from staycourse.storage import releasing_stored
 from staycourse.streaming import jobs as streams
 
 JOB_MODULES = (
@@ -112,5 +113,5 @@ def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_
     arguments = build_parser(modules).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("staycourse").setLevel(logging.INFO)
-    with build_session() as spark:
+    with build_session() as spark, releasing_stored(spark):
         run(spark, arguments)

@@ -6,7 +6,9 @@ Nothing is kept on an executor alone, so losing one loses no finished work.
 import os
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -101,11 +103,6 @@ def _stored_at(rows: DataFrame, path: str) -> DataFrame:
         return written(rows, path)
 
 
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute rows once, into a table in the shared folder that a job's result goes on reading."""
-    return _stored_at(rows, new_folder(rows.sparkSession, purpose))
-
-
 class Scratch:
     """A new shared folder for tables that are needed only until the end of a ``with`` block."""
 
@@ -125,6 +122,27 @@ class Scratch:
         return _stored_at(rows, f"{self._path}/{uuid.uuid4().hex}")
 
 
+_holder: ContextVar[Scratch | None] = ContextVar("holder", default=None)
+
+
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute rows once, into a table in the shared folder that a job's result goes on reading."""
+    if holder := _holder.get():
+        return holder.table(rows)
+    return _stored_at(rows, new_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def releasing_stored(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that a block has ``stored``, for blocks that write all their results."""
+    with Scratch(spark) as scratch:
+        before = _holder.set(scratch)
+        try:
+            yield
+        finally:
+            _holder.reset(before)
+
+
 class ScratchTable:
     """A written and cached table for iterative work, removed again by whoever made it."""
 

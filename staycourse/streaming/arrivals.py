@@ -1,10 +1,9 @@
 """Streams of what arrives in a table, with declared schemas."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staycourse.columns import FEATURES, INTEGER_COLUMNS, RAW_COLUMNS
 from staycourse.sources.tables import table_path
@@ -65,8 +64,10 @@ def each_once(stream: DataFrame, key: str) -> DataFrame:
     sends all copies of a key to the task that has its state, so most are removed before they move.
     """
 
-    def without_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[key], return_index=True)[1])
+    @F.arrow_udf("boolean")
+    def is_first_in_batch(keys: pa.Array) -> pa.Array:
+        is_first = np.zeros(len(keys), bool)
+        is_first[np.unique(keys, return_index=True)[1]] = True
+        return pa.array(is_first)
 
-    return stream.mapInArrow(without_local_copies, stream.schema).dropDuplicates([key])
+    return stream.where(is_first_in_batch.asNondeterministic()(key)).dropDuplicates([key])

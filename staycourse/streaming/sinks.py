@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from staycourse.session import WIDE_ROW_SETTINGS, default_settings
 from staycourse.sources.keyed_table import KeyedTable
 from staycourse.sources.outputs import Outputs, Versions
+from staycourse.storage import releasing_stored
 
 # State grows with the keys seen, so unless the session says otherwise it is kept off the heap.
 STATE_SETTINGS = {
@@ -67,7 +68,7 @@ def publish_batches(
 
     def publish(rows: DataFrame, batch_id: int) -> None:
         if batch_id not in batches.paths:
-            with batches.publish(batch_id) as folder:
+            with batches.publish(batch_id) as folder, releasing_stored(spark):
                 fill(rows, Outputs(spark, f"batch {batch_id}", folder))
 
     _catch_up(spark, stream.writeStream.foreachBatch(publish), outputs, name)

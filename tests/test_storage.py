@@ -17,7 +17,7 @@ from staycourse.sources import bundle as bundles
 from staycourse.sources.bundle import BundleError, load_bundle, load_model, save_bundle, to_model
 from staycourse.sources.keyed_table import KeyedTable
 from staycourse.sources.outputs import Versions
-from staycourse.storage import LOCAL_FOLDER_VARIABLE, Scratch, shared_folder
+from staycourse.storage import LOCAL_FOLDER_VARIABLE, releasing_stored, shared_folder, stored
 from tests.support import assert_same_rows, run_sql, tuples
 
 
@@ -171,9 +171,13 @@ def test_a_local_session_falls_back_on_a_named_folder_or_its_warehouse(monkeypat
     assert shared_folder(local) == "file:/warehouse/checkpoints"
 
 
-def test_scratch_tables_go_even_if_their_job_fails(spark):
-    with pytest.raises(InterruptedError), Scratch(spark) as scratch:
-        file = Path(scratch.table(spark.range(3)).inputFiles()[0].removeprefix("file://"))
-        assert file.exists()
+def test_only_the_tables_stored_within_a_releasing_block_go_even_if_it_fails(spark):
+    def stored_file():
+        return Path(stored(spark.range(3), "numbers").inputFiles()[0].removeprefix("file://"))
+
+    before = stored_file()
+    with pytest.raises(InterruptedError), releasing_stored(spark):
+        within = stored_file()
+        assert within.exists()
         raise InterruptedError
-    assert not file.parent.parent.exists() and file.parent.parent.parent.exists()
+    assert [file.exists() for file in (before, within, stored_file())] == [True, False, True]
