@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staycourse.llm import jobs, mixing, near_duplicates, quality, substrings
 from staycourse.sources.outputs import Outputs
 from staycourse.sources.tables import read_table
+from staycourse.storage import releasing_stored
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,5 +54,6 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     outputs = Outputs(spark, "corpus_pipeline", output_dir)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = outputs.save(name, stage(spark, docs, sf_dir))
+        with releasing_stored(spark):
+            docs = outputs.save(name, stage(spark, docs, sf_dir))
     return docs
