@@ -1,44 +1,51 @@
 """Byte-level BPE through a table of distinct words, and decoding through a table of pieces.
 
-Spark splits texts into words, and the merge rules run once for each distinct word. The commonest
-words, up to a fixed number of bytes, are broadcast to their positions; so the hot keys of a corpus
-are never shuffled. All other words reach their positions by a shuffled join.
+Tasks split texts into words, Spark gathers the distinct ones, and the merge rules run once for
+each. The ids are then joined back to the words' positions. The commonest words, up to a fixed
+number of bytes, are broadcast for that, so the hot keys of a corpus are never shuffled. All other
+words reach their positions by a shuffled join.
 """
 
-import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from staycourse.llm.batches import whole_runs
-from staycourse.llm.frames import bound_batches, extras_renamed, texts_of
+from staycourse.llm.bpe_words import BLANKS, MARKS, Words, concatenated
+from staycourse.llm.frames import bound_batches, extras_renamed, texts_of, utf8
 from staycourse.llm.vocabulary import ByteBpe
 from staycourse.storage import Scratch, stored
 
 BROADCAST_BYTES = 32 << 20
-ENTRY_OVERHEAD_BYTES = 48
+OFFSET_BYTES = 8
 
-# The Unicode white space characters, and the marks that commonly follow a word.
-_SPACE = r"\x20\x09-\x0D\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
-_MARKS = ".,;:!?"
+# Ids are joined to their pieces this many to a row, since a row costs far more than a lookup.
+IDS_PER_ROW = 12
 
-# A word takes the white space before it, and ends at white space or between a letter and a mark.
-# Byte-level BPE never merges across such a point, whichever Unicode version defines its letters.
-_WORD = rf"[{_SPACE}]*+(?:\p{{L}}++(?=[\x20{_MARKS}])|[^{_SPACE}]++)|[{_SPACE}]++"
+_TEXT_KEY = "struct<doc_id: bigint, text_hash: bigint>"
 
 
-def _words() -> Column:
-    return F.regexp_extract_all(F.make_valid_utf8("text"), F.lit(_WORD), 0)
+def _keyed_texts(docs: DataFrame) -> DataFrame:
+    valid = texts_of(docs).withColumn("text", F.make_valid_utf8("text"))
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).cast(_TEXT_KEY)
+    return valid.select(key.alias("text_key"), utf8("text"))
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        words = Words.of(batch["text"])
+        yield pa.record_batch({"word": words.distinct, "uses": np.bincount(words.by_position)})
 
 
 def word_table(docs: DataFrame, bpe: ByteBpe) -> DataFrame:
     """Each distinct ``word`` with its ``uses`` and its token ids, ``packed`` as 32-bit integers."""
-    if any(re.search(f"[{_SPACE}{_MARKS}]", token.decode()) for token in bpe.added.values()):
+    if any(set(token) & set(BLANKS + MARKS) for token in bpe.added.values()):
         raise ValueError("Added tokens that could span two words are not supported")
     definition = docs.sparkSession.sparkContext.broadcast(bpe.definition)
 
@@ -48,20 +55,20 @@ def word_table(docs: DataFrame, bpe: ByteBpe) -> DataFrame:
         tokenizer.no_padding()
         for batch in batches:
             packed = [
-                np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<i4").tobytes()
+                array("i", tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
                 for word in batch["word"].to_pylist()
             ]
             yield batch.append_column("packed", pa.array(packed, pa.binary()))
 
-    words = texts_of(docs).select(F.explode(_words()).alias("word"))
-    counted = words.groupBy("word").agg(F.count("*").alias("uses"))
-    return counted.mapInArrow(encode_words, "word string, uses bigint, packed binary")
+    counts = _keyed_texts(docs).select("text").mapInArrow(_count_words, "word binary, uses bigint")
+    words = counts.groupBy("word").agg(F.sum("uses").alias("uses"))
+    return words.mapInArrow(encode_words, "word binary, uses bigint, packed binary")
 
 
 def _is_common(table: DataFrame, max_bytes: int) -> Column:
     """A condition that picks the most used words, together no larger than ``max_bytes``."""
     level = F.floor(F.log2("uses") * 8)
-    size = F.octet_length("word") + F.octet_length("packed") + ENTRY_OVERHEAD_BYTES
+    size = F.length("word") + F.length("packed") + OFFSET_BYTES
     sizes = table.groupBy(level).agg(F.sum(size)).collect()
     for next_level, level_bytes in sorted(sizes, reverse=True):
         max_bytes -= level_bytes
@@ -70,42 +77,27 @@ def _is_common(table: DataFrame, max_bytes: int) -> Column:
     return F.lit(True)
 
 
-def _head(*columns: str) -> Column:
-    """What a row keeps while it is exploded: one entry at its first position, none at the others.
-
-    An empty array serves better than null, since Arrow writes runs of null lists in quadratic time.
-    """
-    is_later = F.col("position") > 0
-    return F.when(is_later, F.array()).otherwise(F.array(F.struct(*columns))).alias("head")
-
-
-def _head_positions(batch: pa.RecordBatch) -> np.ndarray:
-    return np.flatnonzero(batch["head"].value_lengths().to_numpy())
-
-
-def _concatenated(parts: pa.Array, starts: np.ndarray) -> pa.Array:
-    runs = pa.ListArray.from_arrays(np.append(starts, len(parts)).astype(np.int32), parts)
-    return pc.binary_join(runs, pa.scalar(b"", parts.type))
+def _rare_ids(texts: DataFrame, common: Broadcast, rare_words: DataFrame) -> DataFrame:
+    """Per ``text_key``, the packed ids of its words that are not common, in order of position."""
 
-
-def _gather_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fold word positions back into documents, filling the gaps with the rare words' ids."""
-    for batch in whole_runs(batches, _head_positions):
-        starts = _head_positions(batch)
-        heads, common = batch["head"].flatten(), batch["packed"]
-        words = pc.replace_with_mask(common, common.is_null(), heads.field("rare").flatten())
-        ids = [np.frombuffer(text, "<i4") for text in _concatenated(words, starts).to_pylist()]
-        yield pa.record_batch(
-            {"doc_id": heads.field("doc_id"), "ids": pa.array(ids, pa.list_(pa.int32()))}
-        )
-
-
-def _gather_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fold token positions back into rows."""
-    for batch in whole_runs(batches, _head_positions):
-        starts = _head_positions(batch)
-        pieces = _concatenated(batch["piece"].fill_null(b""), starts)
-        yield pa.record_batch({"head": batch["head"].take(starts), "piece": pieces})
+    def find_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = Words.of(batch["text"])
+            places = np.flatnonzero(words.rows_in(common.value["word"]) < 0)
+            owners = words.text_offsets.searchsorted(places, "right") - 1
+            yield pa.record_batch(
+                {
+                    "text_key": batch["text_key"].take(owners),
+                    "position": places - words.text_offsets[owners],
+                    "word": words.distinct.take(words.by_position[places]),
+                }
+            )
+
+    uses = texts.mapInArrow(find_rare, f"text_key {_TEXT_KEY}, position bigint, word binary")
+    # Repeated rows fall away while the uses are still spread by word.
+    joined = uses.join(rare_words, "word").distinct()
+    by_text = joined.drop("word").repartition("text_key").groupBy("text_key")
+    return by_text.agg(F.expr("sort_array(collect_list(struct(position, packed))).packed AS rare"))
 
 
 def encode(docs: DataFrame, bpe: ByteBpe, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
@@ -115,52 +107,72 @@ def encode(docs: DataFrame, bpe: ByteBpe, broadcast_bytes: int = BROADCAST_BYTES
     text has no ids. Rows with a null or repeated ``doc_id`` are encoded like any other.
     ``broadcast_bytes`` affects the plan only.
     """
-    texts = texts_of(docs).withColumn("text_key", F.struct("doc_id", F.xxhash64("text")))
+    texts = _keyed_texts(docs)
     with Scratch(docs.sparkSession) as scratch:
         table = scratch.table(word_table(docs, bpe))
         is_common = _is_common(table, broadcast_bytes)
-        common = F.broadcast(stored(table.where(is_common).drop("uses"), "common-words"))
-        rare_uses = (
-            texts.select("text_key", F.posexplode(_words()).alias("position", "word"))
-            .join(common, "word", "left_anti")
-            .join(table.where(~is_common), "word")
-        )
-        in_order = F.sort_array(F.collect_set(F.struct("position", F.hex("packed").alias("ids"))))
-        by_text = rare_uses.groupBy("text_key").agg(
-            F.transform(in_order, lambda use: F.unhex(use["ids"])).alias("rare")
+        entries = table.where(is_common).select("word", "packed").toArrow()
+        common = docs.sparkSession.sparkContext.broadcast(
+            {name: entries[name].combine_chunks() for name in entries.column_names}
         )
-        rare = stored(by_text, "rare-words")
+        rare = stored(_rare_ids(texts, common, table.where(~is_common).drop("uses")), "rare-words")
 
-    # A broadcast join keeps the order of its rows, so regrouping them needs no shuffle.
-    positions = texts.join(rare, "text_key", "left").select(
-        "doc_id", "rare", F.posexplode_outer(_words()).alias("position", "word")
-    )
-    joined = positions.select(_head("doc_id", "rare"), "word").join(common, "word", "left")
-    packed = joined.selectExpr("head", "if(word IS NULL, X'', packed) AS packed")
-    return packed.mapInArrow(_gather_ids, "doc_id bigint, ids array<int>")
+    def join_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known_words, known_ids = common.value.values()
+        for batch in batches:
+            words, rare_ids = Words.of(batch["text"]), batch["rare"].flatten()
+            rows = words.rows_in(known_words)
+            rows[rows < 0] = len(known_ids) + np.arange(len(rare_ids))
+            by_position = pa.concat_arrays([known_ids, rare_ids]).take(rows)
+            by_text = concatenated(by_position, words.text_offsets).to_pylist()
+            ids = pa.array([np.frombuffer(own, np.int32) for own in by_text], pa.list_(pa.int32()))
+            yield pa.record_batch({"doc_id": batch["text_key"].field("doc_id"), "ids": ids})
+
+    with_rare = texts.join(rare, "text_key", "left")
+    return with_rare.mapInArrow(join_ids, "doc_id bigint, ids array<int>")
+
+
+def _head_positions(batch: pa.RecordBatch) -> np.ndarray:
+    return np.flatnonzero(batch["head"].value_lengths().to_numpy())
+
+
+def _gather_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fold the pieces of each row, which follow each other from its ``head`` on, into one."""
+    for batch in whole_runs(batches, _head_positions):
+        starts = _head_positions(batch)
+        pieces = concatenated(batch["piece"], np.append(starts, len(batch)))
+        yield pa.record_batch({"head": batch["head"].take(starts), "piece": pieces})
 
 
 def decode(rows: DataFrame, bpe: ByteBpe, name: str = "decoded") -> DataFrame:
     """Add the text that each row's ``ids`` stand for, in place of any column called ``name``.
 
     Special tokens are spelled out. Null or unknown ids give nothing, a null list gives the empty
-    text, and bytes that are not UTF-8 become U+FFFD.
+    text, and bytes that are not UTF-8 become U+FFFD. The vocabulary is broadcast, which keeps the
+    ids in order, so nothing is shuffled.
     """
     spark = rows.sparkSession
     bound_batches(spark)
     known = bpe.pieces | bpe.added
-    pieces = spark.createDataFrame(
-        pa.table({"id": pa.array(list(known), pa.int32()), "piece": list(known.values())})
-    )
+    vocabulary = pa.table({"id": pa.array(list(known), pa.int32()), "piece": list(known.values())})
+    pieces = F.broadcast(stored(spark.createDataFrame(vocabulary).coalesce(1), "pieces"))
+
     renamed = extras_renamed(rows, "ids")
-    positions = renamed.select("*", F.posexplode_outer("ids").alias("position", "id"))
-    joined = (
-        positions.select(_head(*renamed.columns), "id")
-        .join(F.broadcast(pieces), "id", "left")
-        .select("head", "piece")
+    starts = f"sequence(0, greatest(size(ids) - 1, 0), {IDS_PER_ROW})"
+    # Only a row's first ids carry its columns. The others get an empty list, since Arrow takes
+    # quadratic time to write runs of null lists.
+    head = f"if(start = 0, array(struct({', '.join(renamed.columns)})), array()) AS head"
+    lanes = range(IDS_PER_ROW)
+    joined = renamed.selectExpr("*", f"explode_outer({starts}) AS start").selectExpr(
+        head, *(f"get(ids, start + {lane}) AS id{lane}" for lane in lanes)
     )
-    gathered = joined.mapInArrow(_gather_pieces, joined.schema)
+    for lane in lanes:
+        joined = joined.join(pieces.toDF(f"id{lane}", f"piece{lane}"), f"id{lane}", "left")
+    piece = F.concat(*(F.coalesce(f"piece{lane}", F.lit(b"")) for lane in lanes))
+    spelt = joined.select("head", piece.alias("piece"))
+
     kept = {new: old for new, old in zip(renamed.columns, rows.columns) if old != name}
     text = F.make_valid_utf8(F.col("piece").cast("string"))
+    gathered = spelt.mapInArrow(_gather_pieces, spelt.schema)
     carried = (F.col("head")[0][new] for new in kept)
     return gathered.select(*carried, text).toDF(*kept.values(), name)
