@@ -11,6 +11,7 @@ each split stays, are settled by the gradients after all earlier rounds.
 """
 
 import logging
+import math
 from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing
@@ -18,21 +19,22 @@ from dataclasses import replace
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from staycourse.columns import CLASSES
 from staycourse.kernels.gradients import (
-    MISSING_BIN,
+    Block,
     HistogramRequest,
+    add_shares,
+    advance_margins,
     empty_histograms,
-    pack_bins,
+    merge_shares,
     sum_gradients,
-    unpack_bins,
+    to_blocks,
 )
-from staycourse.kernels.trees import LEAF, RowSets, add_leaf_values, to_matrix, to_vectors
+from staycourse.kernels.trees import LEAF
 from staycourse.model import NODE_LIMIT_SETTING, Model, node_limit
 from staycourse.operators.frequencies import bin_edges, distribution, value_counts
 from staycourse.operators.growing import BoostingParams, GrowingTree
@@ -48,10 +50,11 @@ MIN_TASK_ROWS = 10_000
 # Margins are written out after this many rounds; until then, each pass replays the newer trees.
 ROUNDS_PER_REWRITE = 30
 
-# The sums of up to this many tasks are fetched as they are, which saves every pass a shuffle.
+# The sums of up to this many tasks are fetched as they are. More are merged so many at a time.
 MAX_UNMERGED_TASKS = 32
 
-_SUMS = StructType().add("cell", "integer").add("gradient", "double").add("cover", "double")
+_BLOCKS = StructType([StructField(name, BinaryType()) for name in Block._fields])
+_SUMS = StructType([StructField(name, BinaryType()) for name in ("cells", "sums")])
 
 
 def fit_boosted(
@@ -150,16 +153,12 @@ class _TrainingRows:
         if not row_count:
             raise ValueError("There are no rows to train on")
 
-        @F.arrow_udf("binary")
-        def binned(vectors: pa.Array) -> pa.Array:
-            return pack_bins(to_matrix(vectors), edges)
-
         draw = F.xxhash64(F.lit(f"boosting/{seed}"), *key).alias("draw")
-        compact = with_margins(rows, start).select(
-            binned("features").alias("bins"), "target_code", draw, "margins"
-        )
+        drawn = rows.select("features", "target_code", draw)
+        dealt = dealt_for_passes(drawn, row_count, MIN_TASK_ROWS)
+        blocks = with_margins(dealt, start).mapInArrow(partial(to_blocks, edges=edges), _BLOCKS)
         self.bin_counts = np.array([len(each) + 1 for each in edges])
-        self._table = ScratchTable(dealt_for_passes(compact, row_count, MIN_TASK_ROWS))
+        self._table = ScratchTable(blocks)
         self._stored_round = start.rounds
         self._newer_rounds: list[list[np.ndarray]] = []
 
@@ -183,28 +182,20 @@ class _TrainingRows:
             self._store_margins(settled)
         replay = dict(enumerate([[], *self._newer_rounds], start=self._stored_round))
         task = partial(sum_gradients, requests=requests, replay=replay)
-        sums = self._table.rows.mapInArrow(task, _SUMS)
-        if self._table.partition_count > MAX_UNMERGED_TASKS:
-            sums = sums.groupBy("cell").sum("gradient", "cover")
-
-        cell, gradient, cover = (column.to_numpy() for column in sums.toArrow().columns)
         cells, histograms = empty_histograms(requests)
-        cells.real = np.bincount(cell, gradient, len(cells))
-        cells.imag = np.bincount(cell, cover, len(cells))
+        shares, share_count = self._table.rows.mapInArrow(task, _SUMS), self._table.partition_count
+        while share_count > MAX_UNMERGED_TASKS:
+            share_count = math.ceil(share_count / max(MAX_UNMERGED_TASKS, 2))
+            merge = partial(merge_shares, cell_count=len(cells))
+            shares = shares.repartition(share_count).mapInArrow(merge, _SUMS)
+        add_shares(cells, shares.toArrow().to_batches())
         return histograms
 
     def _store_margins(self, round_count: int) -> None:
         """Rewrite the table with the oldest ``round_count`` of the newer rounds in its margins."""
         trees = [tree for trees in self._newer_rounds[:round_count] for tree in trees]
-
-        @F.arrow_udf("array<double>")
-        def advanced(packed_bins: pa.Array, old_margins: pa.Array) -> pa.Array:
-            bins, margins = unpack_bins(packed_bins), to_matrix(old_margins)
-            add_leaf_values(margins, trees, RowSets(bins, bins == MISSING_BIN))
-            return to_vectors(margins)
-
-        previous = self._table
-        self._table = ScratchTable(previous.rows.withColumn("margins", advanced("bins", "margins")))
+        previous, advance = self._table, partial(advance_margins, trees=trees)
+        self._table = ScratchTable(previous.rows.mapInArrow(advance, _BLOCKS))
         previous.close()
         self._stored_round += round_count
         del self._newer_rounds[:round_count]
