@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from staycourse.columns import HEADERS, RAW_COLUMNS
 from staycourse.functions import cells
 from staycourse.functions.sql import first_that_applies, literal
-from staycourse.operators.lookup import join_lookup
 from staycourse.operators.reshape import for_every_name
-from staycourse.operators.uploads import file_headers
+from staycourse.operators.uploads import file_headers, join_by_file
 from staycourse.storage import checkpointed
 
 LINE_KEY = ("file_id", "line_no")
@@ -82,7 +81,7 @@ def in_standard_layout(lines: DataFrame) -> DataFrame:
         return lines
     places = f"transform({standard}, name -> int(array_position(headers, name) - 1)) AS places"
     layouts = checkpointed(layouts.selectExpr("* EXCEPT (headers)", places))
-    placed = join_lookup(lines, layouts, "file_id", "line_no DIV 100000")
+    placed = join_by_file(lines, layouts, "file_id")
     split = placed.withColumn("text", F.expr(cells.without_line_end("line"))).withColumn(
         "fields", F.expr(cells.split_fields("text", "delimiter"))
     )

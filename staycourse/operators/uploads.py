@@ -32,7 +32,7 @@ from staycourse.storage import checkpointed, stored
 UPLOAD_LINE_KEY = ("upload_id", "line_no")
 
 # Line numbers are unique within a file, so no join key ever has more lines than this.
-_SHARD = "line_no DIV 100000"
+LINES_PER_SHARD = 100_000
 
 # The faults of a single line, in the order in which they are reported.
 _LINE_FAULTS = {
@@ -71,9 +71,14 @@ def header_columns(lines: DataFrame) -> DataFrame:
     )
 
 
+def join_by_file(lines: DataFrame, files: DataFrame, key: str = "upload_id") -> DataFrame:
+    """Add to each line its file's row of a stored table, without gathering a large file."""
+    return join_lookup(lines, files, key, f"line_no DIV {LINES_PER_SHARD}")
+
+
 def _with_layout(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """The data lines of the files in the stored table ``layouts``, each with its file's row."""
-    return join_lookup(lines, layouts, "upload_id", _SHARD).where(cells.IS_DATA_LINE)
+    return join_by_file(lines, layouts).where(cells.IS_DATA_LINE)
 
 
 def _with_fields(lines: DataFrame, layouts: DataFrame) -> DataFrame:
@@ -178,6 +183,18 @@ def with_numbers(
     return ordered.withColumn("numbers", F.expr(cells.cell_numbers("needed", missing_texts)))
 
 
+def _inputs(missing_texts: Sequence[str]) -> str:
+    """A line's cells as comma-separated text. Only a line that needs it is spelt cell by cell."""
+    fields = cells.padded("fields", "column_count")
+    own = f"if(is_input IS NULL, {fields}, filter({fields}, (field, place) -> is_input[place]))"
+    spelt = cells.csv_line(f"transform({own}, cell -> {cells.cell_text('cell', missing_texts)})")
+    is_plain = rf"""is_input IS NULL AND size(fields) = column_count
+        AND NOT contains(line, '"') AND NOT contains(line, '\r')
+        AND (delimiter = ',' OR NOT contains(line, ','))
+        AND NOT arrays_overlap(fields, {literal(missing_texts)})"""
+    return f"if({is_plain}, replace(line, delimiter, ','), {spelt})"
+
+
 def _parsed(lines: DataFrame, layouts: DataFrame, missing_texts: Sequence[str]) -> DataFrame:
     """Every data line's faults and ``numbers``, and its cells as the comma-separated ``inputs``.
 
@@ -186,14 +203,11 @@ def _parsed(lines: DataFrame, layouts: DataFrame, missing_texts: Sequence[str])
     is_input = f"transform(headers, name -> NOT {is_one_of('name', PREDICTION_HEADERS)})"
     was_scored = f"arrays_overlap(headers, {literal(PREDICTION_HEADERS)})"
     keep = ["file_kind", f"if({was_scored}, {is_input}, NULL) AS is_input"]
-    fields = cells.padded("fields", "column_count")
-    own = f"if(is_input IS NULL, {fields}, filter({fields}, (field, place) -> is_input[place]))"
-    inputs = cells.csv_line(f"transform({own}, cell -> {cells.cell_text('cell', missing_texts)})")
     return with_numbers(lines, layouts, missing_texts, keep).selectExpr(
         *UPLOAD_LINE_KEY,
         *(f"{test} AS {fault}" for fault, test in _LINE_FAULTS.items()),
         "numbers",
-        f"{inputs} AS inputs",
+        f"{_inputs(missing_texts)} AS inputs",
     )
 
 
@@ -251,12 +265,8 @@ def accept_uploads(
     parsed = stored(parsed if with_inputs else parsed.drop("inputs"), "parsed-uploads")
     checked = checkpointed(_statuses(layouts, parsed))
     accepted = checked.where("status = 'accepted'").fillna({"risk_threshold": RISK_THRESHOLD})
-    kept = join_lookup(
-        parsed.drop(*_LINE_FAULTS),
-        accepted.select("upload_id", "file_name", "file_kind", "risk_threshold"),
-        "upload_id",
-        _SHARD,
-    )
+    settings = accepted.select("upload_id", "file_name", "file_kind", "risk_threshold")
+    kept = join_by_file(parsed.drop(*_LINE_FAULTS), settings)
     derived = derived_vector(
         [each.name for each in features], lambda name: f"get(numbers, {RAW_COLUMNS.index(name)})"
     )

@@ -32,6 +32,12 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """Look up a long list of files with one task per core, where Spark would start one per file."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, those settings that the session has not chosen itself."""

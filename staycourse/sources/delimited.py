@@ -15,7 +15,8 @@ from staycourse.functions.sql import literal, nan_to_null
 from staycourse.kernels.lines import write_files
 from staycourse.operators.lookup import join_lookup
 from staycourse.operators.schema import by_position
-from staycourse.sources.records import LINES_PER_SHARD, read_records
+from staycourse.operators.uploads import join_by_file
+from staycourse.sources.records import read_records
 from staycourse.storage import checkpointed, exists, qualified, written
 
 # Quotes are doubled, not escaped by a backslash; padding is data; instants keep their microseconds.
@@ -54,9 +55,8 @@ def read_delimited(
 
     places = F.expr(f"transform({literal(names)}, name -> int(array_position(headers, name) - 1))")
     lookup = layouts.select("file_id", "delimiter", places.alias("places"))
-    rows = join_lookup(
-        records.where("record_no > 0"), lookup, "file_id", f"line_no DIV {LINES_PER_SHARD}"
-    ).withColumn("line", F.expr(cells.without_line_end("line")))
+    rows = join_by_file(records.where("record_no > 0"), lookup, "file_id")
+    rows = rows.withColumn("line", F.expr(cells.without_line_end("line")))
     _check_records(rows, len(names))
     split = rows.withColumn("fields", F.expr(cells.split_fields("line", "delimiter")))
     texts = split.selectExpr(f"{cells.fields_at('fields', 'places')} AS cells")

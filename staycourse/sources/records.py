@@ -13,11 +13,11 @@ from staycourse.functions import cells
 from staycourse.functions.sql import literal
 from staycourse.kernels.lines import RUNNING_COUNTS, running_counts
 from staycourse.operators.lookup import join_lookup
-from staycourse.session import default_settings
+from staycourse.operators.uploads import join_by_file
+from staycourse.session import default_settings, listing_settings
 from staycourse.storage import checkpointed, stored
 
 MAX_FILES = 1_000_000
-LINES_PER_SHARD = 100_000
 
 # A quote that stays open for longer than this is taken never to close.
 MAX_RECORD_BYTES = 64 << 20
@@ -78,7 +78,7 @@ def _joined(fragments: DataFrame) -> DataFrame:
     extents = keyed.groupBy("record").agg(
         F.min("line_no").alias("first_line"), F.expr(is_closed).alias("is_closed")
     )
-    measured = join_lookup(keyed, checkpointed(extents), "record", f"line_no DIV {LINES_PER_SHARD}")
+    measured = join_by_file(keyed, checkpointed(extents), "record")
     kept = measured.where("is_closed OR line_no = first_line")
     text = r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n')"
     return kept.groupBy("file_id", "file_name", "record_no").agg(
@@ -93,7 +93,8 @@ def read_records(spark: SparkSession, paths: str | list[str]) -> tuple[DataFrame
     and counts the records that are not empty. If a file ends within quotes, its last record has an
     odd number of them.
     """
-    text = spark.read.text(paths, lineSep="\n")
+    with default_settings(spark, listing_settings(spark)):
+        text = spark.read.text(paths, lineSep="\n")
     files, scanned = _listed(text), _scanned(text)
     # Both scans must cut files at the same places, even if executors come or go between them.
     cores = str(spark.sparkContext.defaultParallelism)

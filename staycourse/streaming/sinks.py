@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from staycourse.session import WIDE_ROW_SETTINGS, default_settings
+from staycourse.session import WIDE_ROW_SETTINGS, default_settings, listing_settings
 from staycourse.sources.keyed_table import KeyedTable
 from staycourse.sources.outputs import Outputs, Versions
 from staycourse.storage import releasing_stored
@@ -23,7 +23,7 @@ STATE_SETTINGS = {
 def _catch_up(spark: SparkSession, writer: DataStreamWriter, outputs: Outputs, name: str) -> None:
     """Process all that has arrived and stop. A query takes its own copy of the settings."""
     writer = writer.option("checkpointLocation", outputs.path(f"progress/{name}"))
-    with default_settings(spark, STATE_SETTINGS | WIDE_ROW_SETTINGS):
+    with default_settings(spark, STATE_SETTINGS | WIDE_ROW_SETTINGS | listing_settings(spark)):
         query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
