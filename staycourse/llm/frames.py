@@ -64,7 +64,8 @@ def with_group_totals(
     Groups are salted by ``spread_by`` and reduced to one row per salt, so a task never receives
     the whole of a large group. ``rows`` is read twice; rows with a null in ``group`` are left out.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
     shards = salted.groupBy(*group, "_salt").agg(
         *(combine(value).alias(name) for name, (combine, value) in totals.items())
     )

@@ -5,9 +5,9 @@ are never listed. Nodes are instead dealt into *blocks* of bounded size, and a t
 *tile* of one or two blocks at a time: first by signatures, and then, for the nodes that have a
 plausible partner there, by their texts. It returns only the links that connect something new.
 
-1. The nodes around the same smallest candidate form a *cell*. Each block of a cell is compared
-   with itself and with the cell's most typical node. That connects a group of near copies, however
-   large, in linear time.
+1. Each band bucket proposes its most typical node, and each node joins the *cell* that its buckets,
+   by their sizes, favour most. Every block of a cell is compared with itself and with the cell's
+   centre. That connects a group of near copies, however large, in linear time.
 2. What that leaves open in any band bucket is compared across blocks, so no bucket is capped.
 """
 
@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staycourse.llm.batches import groups
@@ -53,22 +53,49 @@ def sketches(docs: DataFrame, minhash: MinHash) -> DataFrame:
     return _keyed_texts(docs).mapInArrow(sketch_batches, _SKETCHES)
 
 
+def _bucket_members(nodes: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each ``bucket`` of several nodes with its ``size``, once for every ``node`` in it.
+
+    A node's ``company`` is the sum of those sizes, so the most typical of a group has the most.
+    """
+    banded = nodes.select("node", F.explode("bands").alias("bucket"))
+    sizes = banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    # Joined as a written table, so that Spark can split the partitions of large buckets.
+    members = banded.join(scratch.table(sizes), "bucket")
+    company = F.sum("size").over(Window.partitionBy("node"))
+    return scratch.table(members.withColumn("company", company))
+
+
+def _cells(members: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``company``, its shared ``buckets`` and the ``cell`` they vote for."""
+    proposals = with_group_totals(members, ["bucket"], "node", pivot=(F.max, _typical()))
+    votes = F.sum("size").over(Window.partitionBy("node", "pivot"))
+    ballots = proposals.repartition("node").withColumn("votes", votes)
+    return ballots.groupBy("node", "company").agg(
+        F.max_by("pivot.node", F.struct("votes", "pivot")).alias("cell"),
+        F.collect_list("bucket").alias("buckets"),
+    )
+
+
+def _typical() -> Column:
+    return F.struct("company", "node")
+
+
 class _Linker:
     """The tables and steps that lead from nodes to their components."""
 
     def __init__(
-        self, docs: DataFrame, nodes: DataFrame, minhash: MinHash, block_nodes: int, scratch: Scratch
+        self,
+        docs: DataFrame,
+        nodes: DataFrame,
+        minhash: MinHash,
+        block_nodes: int,
+        scratch: Scratch,
     ):
         self._minhash, self._block_nodes, self._scratch = minhash, block_nodes, scratch
-        banded = nodes.select("node", F.explode("bands").alias("bucket"))
-        sizes = banded.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("cell"))
-        # Joined as a written table, so that Spark can split the partitions of large buckets.
-        self._members = scratch.table(banded.join(scratch.table(sizes.where("size > 1")), "bucket"))
-        around = self._members.groupBy("node").agg(
-            F.min("cell").alias("cell"), F.sum("size").alias("company")
-        )
+        cells = _cells(_bucket_members(nodes, scratch))
         texts = _keyed_texts(docs).withColumnRenamed("doc_id", "node")
-        with_texts = nodes.join(around, "node").join(texts, ["node", "text_hash"])
+        with_texts = nodes.join(cells, "node").join(texts, ["node", "text_hash"])
         self._candidates = scratch.table(with_texts.dropDuplicates(["node", "text_hash"]))
 
     def _in_blocks(self, nodes: DataFrame, group: str, **totals: tuple) -> DataFrame:
@@ -109,18 +136,18 @@ class _Linker:
 
         No two nodes of a party that ``is_closed`` are left to compare.
         """
-        typical = F.struct("company", "node")
         placed = self._in_blocks(
-            self._candidates.select("node", "cell", "company", "n_shingles"),
+            self._candidates.select("node", "cell", "company", "buckets", "n_shingles"),
             "cell",
-            centre=(F.max, typical),
+            centre=(F.max, _typical()),
         ).withColumn("centre", F.col("centre.node"))
-        guests = placed.select("block", "centre", F.explode(F.array("node", "centre")).alias("node"))
+        guests = placed.selectExpr("block", "centre", "explode(array(node, centre)) AS node")
         seats = guests.distinct().selectExpr(
             "*", "block AS low", "block AS high", "node AS label", "node = centre AS is_centre"
         )
         labelled = placed.join(self._links(seats), "node", "left").selectExpr(
             "node",
+            "buckets",
             "n_shingles",
             "coalesce(other, node) AS label",
             "blocks = 1 OR label = centre AS is_closed",
@@ -130,12 +157,17 @@ class _Linker:
 
     def _seats_across_blocks(self, placed: DataFrame) -> DataFrame:
         """Seat each node once with every block that holds an open candidate of it."""
-        members = self._scratch.table(self._members.select("bucket", "node").join(placed, "node"))
-        parties = members.select("bucket", "party", "is_closed").distinct()
-        blocks = members.selectExpr("bucket", "party AS host", "block AS partner").distinct()
-        visits = parties.join(blocks, "bucket").where("party != host OR NOT is_closed")
-        visits = self._scratch.table(visits.select("bucket", "party", "partner"))
-        seats = members.join(visits, ["bucket", "party"]).selectExpr(
+        places = placed.selectExpr("explode(buckets) AS bucket", "party", "is_closed", "block")
+        presence = self._scratch.table(places.distinct())
+        hosts = presence.selectExpr("bucket", "party AS host", "block AS partner")
+        # Parties meet before their blocks do, so the blocks of a closed one are never paired.
+        visits = presence.drop("block").distinct().join(hosts, "bucket")
+        meetings = presence.drop("is_closed").join(
+            visits.where("party != host OR NOT is_closed"), ["bucket", "party"]
+        )
+        tiles = meetings.groupBy("block", "partner").agg(F.collect_list("bucket").alias("shared"))
+        seated = placed.join(tiles, "block").where(F.arrays_overlap("buckets", "shared"))
+        return seated.selectExpr(
             "least(block, partner) AS low",
             "greatest(block, partner) AS high",
             "block",
@@ -143,7 +175,6 @@ class _Linker:
             "label",
             "false AS is_centre",
         )
-        return seats.distinct()
 
     def components(self) -> DataFrame:
         """Each ``node`` that shares a band, with the least node it reaches as ``component_id``."""
@@ -153,7 +184,7 @@ class _Linker:
         rooted = self._scratch.table(
             placed.join(roots, "label", "left").selectExpr("node", "coalesce(root, label) AS root")
         )
-        return with_group_totals(rooted, ["root"], "node", component_id=(F.min, "node")).drop("root")
+        return with_group_totals(rooted, ["root"], "node", component_id=(F.min, "node"))
 
 
 def find_near_duplicates(
