@@ -61,6 +61,13 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return ordered[run_starts(ordered)]
 
 
+def releasing(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same batches, once the worker has handed back the memory that earlier tasks freed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+    yield from batches
+
+
 def whole_runs(
     batches: Iterable[pa.RecordBatch], starts_in: Callable[[pa.RecordBatch], np.ndarray]
 ) -> Iterator[pa.RecordBatch]:

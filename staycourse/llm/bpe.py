@@ -8,6 +8,7 @@ words reach their positions by a shuffled join.
 
 from array import array
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,14 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from staycourse.llm.batches import whole_runs
-from staycourse.llm.bpe_words import BLANKS, MARKS, Words, concatenated
+from staycourse.llm.batches import releasing, run_starts, whole_runs
+from staycourse.llm.bpe_words import BLANKS, MARKS, Words, concatenated, squeezed, unsqueezed
 from staycourse.llm.frames import bound_batches, extras_renamed, texts_of, utf8
 from staycourse.llm.vocabulary import ByteBpe
 from staycourse.storage import Scratch, stored
 
 BROADCAST_BYTES = 32 << 20
 OFFSET_BYTES = 8
+WORDS_AT_ONCE = 1 << 19
 
 # Ids are joined to their pieces this many to a row, since a row costs far more than a lookup.
 IDS_PER_ROW = 12
@@ -100,6 +102,35 @@ def _rare_ids(texts: DataFrame, common: Broadcast, rare_words: DataFrame) -> Dat
     return by_text.agg(F.expr("sort_array(collect_list(struct(position, packed))).packed AS rare"))
 
 
+def _common_rows(texts: DataFrame, common: Broadcast) -> DataFrame:
+    """Each text as its ``n_words`` and their ``rows`` among the common words, -1 for a rare one."""
+
+    def find_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = Words.of(batch["text"])
+            by_text = np.split(words.rows_in(common.value["word"]), words.text_offsets[1:-1])
+            yield pa.record_batch(
+                {
+                    "text_key": batch["text_key"],
+                    "n_words": np.diff(words.text_offsets),
+                    "rows": [squeezed(rows) for rows in by_text],
+                }
+            )
+
+    return texts.mapInArrow(find_common, f"text_key {_TEXT_KEY}, n_words bigint, rows binary")
+
+
+def _token_ids(texts: pa.RecordBatch, common_ids: pa.Array) -> pa.RecordBatch:
+    """Put each word's ids at its position: common ones by their row, ``rare`` ones in turn."""
+    counts, rare_ids = texts["n_words"].to_pylist(), texts["rare"].flatten()
+    rows = np.concatenate(list(map(unsqueezed, texts["rows"].to_pylist(), counts)))
+    rows[rows < 0] = len(common_ids) + np.arange(len(rare_ids))
+    by_position = pa.concat_arrays([common_ids, rare_ids]).take(rows)
+    by_text = concatenated(by_position, np.cumsum([0, *counts])).to_pylist()
+    ids = pa.array([np.frombuffer(packed, np.int32) for packed in by_text], pa.list_(pa.int32()))
+    return pa.record_batch({"doc_id": texts["text_key"].field("doc_id"), "ids": ids})
+
+
 def encode(docs: DataFrame, bpe: ByteBpe, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """The ``doc_id`` and token ``ids`` of every row, as the tokenizers library gives them.
 
@@ -111,24 +142,19 @@ def encode(docs: DataFrame, bpe: ByteBpe, broadcast_bytes: int = BROADCAST_BYTES
     with Scratch(docs.sparkSession) as scratch:
         table = scratch.table(word_table(docs, bpe))
         is_common = _is_common(table, broadcast_bytes)
-        entries = table.where(is_common).select("word", "packed").toArrow()
+        entries = table.where(is_common).toArrow().sort_by([("uses", "descending")])
         common = docs.sparkSession.sparkContext.broadcast(
-            {name: entries[name].combine_chunks() for name in entries.column_names}
+            {name: entries[name].combine_chunks() for name in ("word", "packed")}
         )
         rare = stored(_rare_ids(texts, common, table.where(~is_common).drop("uses")), "rare-words")
 
     def join_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known_words, known_ids = common.value.values()
-        for batch in batches:
-            words, rare_ids = Words.of(batch["text"]), batch["rare"].flatten()
-            rows = words.rows_in(known_words)
-            rows[rows < 0] = len(known_ids) + np.arange(len(rare_ids))
-            by_position = pa.concat_arrays([known_ids, rare_ids]).take(rows)
-            by_text = concatenated(by_position, words.text_offsets).to_pylist()
-            ids = pa.array([np.frombuffer(own, np.int32) for own in by_text], pa.list_(pa.int32()))
-            yield pa.record_batch({"doc_id": batch["text_key"].field("doc_id"), "ids": ids})
-
-    with_rare = texts.join(rare, "text_key", "left")
+        for batch in releasing(batches):
+            lots = batch["n_words"].to_numpy().cumsum() // WORDS_AT_ONCE
+            for start, end in pairwise([*run_starts(lots), len(batch)]):
+                yield _token_ids(batch.slice(start, end - start), common.value["packed"])
+
+    with_rare = _common_rows(texts, common).join(rare, "text_key", "left")
     return with_rare.mapInArrow(join_ids, "doc_id bigint, ids array<int>")
 
 
@@ -138,7 +164,7 @@ def _head_positions(batch: pa.RecordBatch) -> np.ndarray:
 
 def _gather_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Fold the pieces of each row, which follow each other from its ``head`` on, into one."""
-    for batch in whole_runs(batches, _head_positions):
+    for batch in whole_runs(releasing(batches), _head_positions):
         starts = _head_positions(batch)
         pieces = concatenated(batch["piece"], np.append(starts, len(batch)))
         yield pa.record_batch({"head": batch["head"].take(starts), "piece": pieces})

@@ -41,6 +41,17 @@ def concatenated(parts: pa.Array, offsets: np.ndarray) -> pa.Array:
     return pc.binary_join(runs, pa.scalar(b"", parts.type))
 
 
+def squeezed(rows: np.ndarray) -> bytes:
+    """Row numbers in about half the bytes of their words. Byte planes compress best."""
+    return pa.compress(rows.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def unsqueezed(data: bytes, count: int) -> np.ndarray:
+    """The ``count`` row numbers that were ``squeezed``."""
+    planes = np.frombuffer(pa.decompress(data, 4 * count, "zstd", asbytes=True), np.uint8)
+    return np.frombuffer(planes.reshape(4, count).T.tobytes(), np.int32)
+
+
 @dataclass(frozen=True)
 class Words:
     """A batch's ``distinct`` words, which of them each position has, and where each text begins."""
