@@ -33,6 +33,9 @@ _SKETCHES = (
     "doc_id bigint, text_hash bigint, n_shingles bigint, set_digest binary, "
     "bands array<bigint>, signature array<bigint>"
 )
+
+# A seat puts a node of ``block`` at the tile of the blocks ``low`` and ``high``. Nodes with one
+# ``label`` are already known to be connected.
 _SEAT = ("low", "high", "block", "node", "label", "is_centre")
 
 
@@ -134,7 +137,9 @@ class _Linker:
     def _label_within_cells(self) -> DataFrame:
         """Give each candidate a ``label`` shared by connected nodes, and its ``party``.
 
-        No two nodes of a party that ``is_closed`` are left to compare.
+        No two nodes of a party that ``is_closed`` are left to compare. That holds for a cell of
+        one block, and for the nodes of a larger cell that reached its centre; the cell's other
+        nodes are an open party.
         """
         placed = self._in_blocks(
             self._candidates.select("node", "cell", "company", "buckets", "n_shingles"),
