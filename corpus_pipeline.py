@@ -2,6 +2,10 @@
 
 Every stage is a function of a session, the documents that the stage before it kept, and the data
 folder. All but the last return documents with the columns that they were given.
+
+Null and empty texts go in the first stage, and repeated rows in the second. Rows without an id pass
+both deduplicating stages untouched, a null source is a source of its own, and no documents give no
+result. Mixing may repeat a document, so an id can occur up to three times in the result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
