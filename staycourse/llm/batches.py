@@ -61,11 +61,17 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return ordered[run_starts(ordered)]
 
 
-def releasing(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same batches, once the worker has handed back the memory that earlier tasks freed."""
+def release_memory() -> None:
+    """Hand the memory that this process has freed back to the system."""
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()
+
+
+def releasing(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's batches, with memory released before and after, so that idle workers stay small."""
+    release_memory()
     yield from batches
+    release_memory()
 
 
 def whole_runs(

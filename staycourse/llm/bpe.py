@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from staycourse.llm.batches import releasing, run_starts, whole_runs
+from staycourse.llm.batches import release_memory, releasing, run_starts, whole_runs
 from staycourse.llm.bpe_words import BLANKS, MARKS, Words, concatenated, squeezed, unsqueezed
 from staycourse.llm.frames import bound_batches, extras_renamed, texts_of, utf8
 from staycourse.llm.vocabulary import ByteBpe
@@ -40,7 +40,7 @@ def _keyed_texts(docs: DataFrame) -> DataFrame:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in releasing(batches):
         words = Words.of(batch["text"])
         yield pa.record_batch({"word": words.distinct, "uses": np.bincount(words.by_position)})
 
@@ -55,7 +55,7 @@ def word_table(docs: DataFrame, bpe: ByteBpe) -> DataFrame:
         tokenizer = Tokenizer.from_str(definition.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        for batch in batches:
+        for batch in releasing(batches):
             packed = [
                 array("i", tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
                 for word in batch["word"].to_pylist()
@@ -79,11 +79,18 @@ def _is_common(table: DataFrame, max_bytes: int) -> Column:
     return F.lit(True)
 
 
+def _broadcast_words(common: DataFrame) -> Broadcast:
+    """The columns ``word`` and ``packed``, most used first, since small row numbers pack best."""
+    entries = common.toArrow().sort_by([("uses", "descending")])
+    columns = {name: entries[name].combine_chunks() for name in ("word", "packed")}
+    return common.sparkSession.sparkContext.broadcast(columns)
+
+
 def _rare_ids(texts: DataFrame, common: Broadcast, rare_words: DataFrame) -> DataFrame:
     """Per ``text_key``, the packed ids of its words that are not common, in order of position."""
 
     def find_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in releasing(batches):
             words = Words.of(batch["text"])
             places = np.flatnonzero(words.rows_in(common.value["word"]) < 0)
             owners = words.text_offsets.searchsorted(places, "right") - 1
@@ -106,7 +113,7 @@ def _common_rows(texts: DataFrame, common: Broadcast) -> DataFrame:
     """Each text as its ``n_words`` and their ``rows`` among the common words, -1 for a rare one."""
 
     def find_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in releasing(batches):
             words = Words.of(batch["text"])
             by_text = np.split(words.rows_in(common.value["word"]), words.text_offsets[1:-1])
             yield pa.record_batch(
@@ -142,10 +149,8 @@ def encode(docs: DataFrame, bpe: ByteBpe, broadcast_bytes: int = BROADCAST_BYTES
     with Scratch(docs.sparkSession) as scratch:
         table = scratch.table(word_table(docs, bpe))
         is_common = _is_common(table, broadcast_bytes)
-        entries = table.where(is_common).toArrow().sort_by([("uses", "descending")])
-        common = docs.sparkSession.sparkContext.broadcast(
-            {name: entries[name].combine_chunks() for name in ("word", "packed")}
-        )
+        common = _broadcast_words(table.where(is_common))
+        release_memory()
         rare = stored(_rare_ids(texts, common, table.where(~is_common).drop("uses")), "rare-words")
 
     def join_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,7 +159,8 @@ def encode(docs: DataFrame, bpe: ByteBpe, broadcast_bytes: int = BROADCAST_BYTES
             for start, end in pairwise([*run_starts(lots), len(batch)]):
                 yield _token_ids(batch.slice(start, end - start), common.value["packed"])
 
-    with_rare = _common_rows(texts, common).join(rare, "text_key", "left")
+    # Without a shuffle here, each task would keep one more Python worker alive.
+    with_rare = _common_rows(texts, common).join(rare.hint("merge"), "text_key", "left")
     return with_rare.mapInArrow(join_ids, "doc_id bigint, ids array<int>")
 
 
