@@ -2,8 +2,8 @@
 
 A feature is the logarithm of how often a text has a hashed n-gram, scaled by that n-gram's naive
 Bayes log-count ratio. Spark counts the n-grams of all labelled texts by class, picks those that
-differ most between the classes, and fits a logistic regression on all those texts. The text's
-length is one more input, because a long text has a few telling n-grams by chance.
+differ most between the classes, and fits a logistic regression on all those texts. A long text has
+many n-grams by chance, so it weighs less in the counts, and its length is one more input.
 """
 
 from collections.abc import Iterator
@@ -18,16 +18,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from staycourse.llm.batches import distinct
 from staycourse.llm.frames import bound_batches, only, texts_of, utf8
 from staycourse.operators.iteration import dealt_for_passes
 from staycourse.storage import Scratch
 
 CHARACTERS_AT_ONCE = 1 << 18
 MIN_TASK_ROWS = 10_000
+FEATURES_PER_EXAMPLE = 12
+SMOOTHING = 0.5
+USUAL_BYTES = 1000
 
 # Makes the length about as large as the other inputs, so that the penalty treats it like them.
-LENGTH_SCALE = 5
+LENGTH_SCALE = 2.5
+
+# Added to an n-gram's sum of squares, so that a handful of texts cannot make it look telling.
+DOUBT = 3.0
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
@@ -39,7 +44,7 @@ class NGrams:
     lengths: tuple[int, ...] = (3, 5, 6)
     hash_bits: int = 21
 
-    def hashes(self, text: bytes) -> Iterator[np.ndarray]:
+    def _hashes(self, text: bytes) -> Iterator[np.ndarray]:
         """The features of the whole text, with repeats, a bounded number at a time."""
         padded = f" {text.decode(errors='replace').lower()} "
         for start in range(0, len(padded), CHARACTERS_AT_ONCE):
@@ -53,9 +58,14 @@ class NGrams:
                 if length in self.lengths:
                     yield grams >> (32 - self.hash_bits)
 
-    def present(self, text: bytes) -> np.ndarray:
-        """The distinct features of a text."""
-        return distinct(np.concatenate(list(self.hashes(text))))
+    def log_counts(
+        self, text: bytes, is_used: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """A text's distinct features, or those that a table marks, and ``log2(1 + count)``."""
+        hashes = self._hashes(text)
+        found = [some if is_used is None else some[is_used.take(some)] for some in hashes]
+        features, counts = np.unique(np.concatenate(found), return_counts=True)
+        return features, np.log2(1 + counts)
 
 
 @dataclass(frozen=True)
@@ -71,11 +81,10 @@ class Features:
         is_used = np.zeros(1 << self.ngrams.hash_bits, bool)
         is_used[self.hashes] = True
         for text in texts.to_pylist():
-            found = [some[is_used.take(some)] for some in self.ngrams.hashes(text)]
-            hashes, counts = np.unique(np.concatenate(found), return_counts=True)
+            hashes, log_counts = self.ngrams.log_counts(text, is_used)
             places = self.hashes.searchsorted(hashes)
-            values = np.log2(1 + counts) * self.ratios[places]
-            length = LENGTH_SCALE * np.log1p(len(text) / 1000)
+            values = log_counts * self.ratios[places]
+            length = LENGTH_SCALE * np.log1p(len(text) / USUAL_BYTES)
             yield np.append(places, len(self.hashes)), np.append(values, length)
 
 
@@ -88,35 +97,39 @@ class ToxicityModel:
     intercept: float
 
 
-def _document_counts(examples: DataFrame, ngrams: NGrams) -> DataFrame:
-    """In how many ``clean`` and ``toxic`` texts each ``feature`` occurs."""
+def _class_counts(examples: DataFrame, ngrams: NGrams) -> DataFrame:
+    """Per ``feature``, its weighted counts in ``clean`` and ``toxic`` texts, and their squares."""
+    names = ("clean", "toxic", "squares")
 
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, 1 << ngrams.hash_bits), np.int32)
+        sums = np.zeros((1 << ngrams.hash_bits, len(names)))
         for batch in batches:
             for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist()):
-                counts[label][ngrams.present(text)] += 1
-        seen = np.flatnonzero(counts[0] | counts[1])
-        yield pa.record_batch({"feature": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
+                features, log_counts = ngrams.log_counts(text)
+                # Sixteenths add up exactly, so the model does not depend on the order of rows.
+                counts = np.ceil(16 * log_counts / np.sqrt(1 + len(text) / USUAL_BYTES)) / 16
+                sums[features, label] += counts
+                sums[features, -1] += counts**2
+        seen = np.flatnonzero(sums[:, -1])
+        yield pa.record_batch({"feature": seen, **dict(zip(names, sums[seen].T))})
 
-    partial = examples.mapInArrow(count_partition, "feature bigint, clean int, toxic int")
-    return partial.groupBy("feature").agg(*(F.sum(name).alias(name) for name in ("clean", "toxic")))
+    schema = "feature bigint, clean double, toxic double, squares double"
+    partial = examples.mapInArrow(count_partition, schema)
+    return partial.groupBy("feature").agg(*(F.sum(name).alias(name) for name in names))
 
 
 def _telling_features(
-    counts: DataFrame, clean_texts: int, toxic_texts: int, max_features: int
+    counts: DataFrame, clean_texts: int, toxic_texts: int, how_many: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The features with the highest chi-squared statistic, and their log-count ratios."""
-    smoothed = counts.agg(F.sum(F.col("clean") + 1), F.sum(F.col("toxic") + 1)).first()
-    clean_total, toxic_total = (total or 1 for total in smoothed)
-    clean, toxic = F.col("clean").cast("double"), F.col("toxic").cast("double")
-    ratio = F.log((toxic + 1) / toxic_total) - F.log((clean + 1) / clean_total)
+    """The features that correlate most with the label, and their log-count ratios."""
+    clean, toxic = F.col("clean"), F.col("toxic")
     contrast = (toxic * clean_texts - clean * toxic_texts) ** 2
-    spread = (clean + toxic) * (clean_texts + toxic_texts - clean - toxic)
+    spread = (F.col("squares") + DOUBT) * (clean_texts + toxic_texts) - (clean + toxic) ** 2
     ranked = counts.where(contrast > 0).orderBy(F.desc(contrast / spread), "feature")
-    best = ranked.limit(max_features).select("feature", ratio.alias("ratio")).toArrow()
-    best = best.sort_by("feature")
-    return best["feature"].to_numpy(), best["ratio"].to_numpy()
+    prior = SMOOTHING / max(min(clean_texts, toxic_texts), 1)
+    ratio = F.log(toxic / toxic_texts + prior) - F.log(clean / clean_texts + prior)
+    best = ranked.limit(how_many).select("feature", ratio.alias("ratio")).toArrow()
+    return tuple(column.to_numpy() for column in best.sort_by("feature").columns)
 
 
 def _sparse_vectors(examples: DataFrame, features: Features) -> DataFrame:
@@ -139,25 +152,27 @@ def fit(
     labelled: DataFrame,
     ngrams: NGrams = NGrams(),
     max_features: int = 2048,
-    penalty: float = 2.0,
+    penalty: float = 0.5,
     max_iterations: int = 50,
 ) -> ToxicityModel:
     """Fit a model to all rows of ``text`` and ``label`` whose label is 0 or 1.
 
-    ``penalty`` is the L2 penalty against the summed log loss. A null text counts as empty, and
-    repeated rows each count. If no n-gram tells the classes apart, or one has no rows, the model
-    gives every text the smoothed share of toxic rows.
+    It gets twelve features for each row of the rarer class, up to ``max_features``. ``penalty`` is
+    the L2 penalty against the summed log loss. A null text counts as empty, and repeated rows each
+    count. If no n-gram tells the classes apart, or one has no rows, the model gives every text the
+    smoothed share of toxic rows.
     """
     bound_batches(labelled.sparkSession)
     known = only(labelled, "text", "label").where("label IN (0, 1)")
     examples = known.select(utf8("text"), F.col("label").cast("int"))
     clean, toxic = known.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first()
+    how_many = min(max_features, FEATURES_PER_EXAMPLE * min(clean, toxic))
+    counts = _class_counts(examples, ngrams)
+    features = Features(ngrams, *_telling_features(counts, clean, toxic, how_many))
+    if not len(features.hashes):
+        return ToxicityModel(features, np.zeros(1), np.log((toxic + 1) / (clean + 2)))
     with Scratch(labelled.sparkSession) as scratch:
-        counts = scratch.table(_document_counts(examples, ngrams))
-        features = Features(ngrams, *_telling_features(counts, clean, toxic, max_features))
-        if not len(features.hashes):
-            return ToxicityModel(features, np.zeros(1), np.log((toxic + 1) / (clean + 2)))
-        vectors = _sparse_vectors(examples, features)
+        vectors = scratch.table(_sparse_vectors(examples, features))
         regression = LogisticRegression(
             regParam=penalty / (clean + toxic), standardization=False, maxIter=max_iterations
         ).fit(dealt_for_passes(vectors, clean + toxic, MIN_TASK_ROWS))

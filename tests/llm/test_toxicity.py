@@ -76,10 +76,10 @@ def test_features_are_scaled_by_log_count_ratios(runs):
     features = runs["made up"].result().features
     counts = np.zeros((2, 1 << features.ngrams.hash_bits))
     for text, label in EXAMPLES:
-        counts[label, features.ngrams.present(text.encode())] += 1
-    smoothed = counts + counts.any(axis=0)
-    clean, toxic = (smoothed / smoothed.sum(axis=1, keepdims=True))[:, features.hashes]
-    assert features.ratios == pytest.approx(np.log(toxic / clean))
+        hashes, log_counts = features.ngrams.log_counts(text.encode())
+        counts[label, hashes] += log_counts / np.sqrt(1 + len(text.encode()) / 1000)
+    clean, toxic = counts[:, features.hashes] / [[201], [100]] + 0.5 / 100
+    assert features.ratios == pytest.approx(np.log(toxic / clean), rel=0.01)
     ((places, values),) = features.vectors(pa.array([b"nitwit nitwit nitwit"]))
     assert values[:-1] == pytest.approx(2 * features.ratios[places[:-1]])
 
