@@ -14,9 +14,10 @@ from staycourse.operators.explain import strongest_features
 from staycourse.operators.input_checks import input_quality
 from staycourse.operators.scoring import with_predictions
 from staycourse.operators.whatif import answer_profiles
+from staycourse.session import SMALL_FILE_SETTINGS, default_settings
 from staycourse.sources.bundle import load_features, load_model
 from staycourse.sources.delimited import write_scored_uploads
-from staycourse.sources.lines import files_as_uploads
+from staycourse.sources.lines import dealt_evenly, files_as_uploads
 from staycourse.sources.outputs import Outputs
 from staycourse.sources.tables import read_parts, read_spread
 from staycourse.storage import literal_path
@@ -191,13 +192,14 @@ def score_arrivals(
         paths = [literal_path(row.path) for row in arrived.collect()]
         files, lines = files_as_uploads(spark, paths, file_kind, risk_threshold)
         checked, accepted = uploads.accept_uploads(
-            files, lines, model.features, missing_texts, with_inputs=True
+            files, dealt_evenly(lines), model.features, missing_texts, with_inputs=True
         )
         batch.save("rejected", uploads.rejections(checked))
         scored = batch.save("predictions", uploads.score_accepted(accepted, model))
         write_scored_uploads(scored, checked, batch.path("files"))
 
     outputs = Outputs(spark, "score_arrivals", output_dir)
-    folders = publish_batches(stream_file_names(spark, inbox), outputs, "batches", score)
+    with default_settings(spark, SMALL_FILE_SETTINGS):
+        folders = publish_batches(stream_file_names(spark, inbox), outputs, "batches", score)
     paths = [f"{folder}/predictions" for folder in folders]
     return read_parts(spark, paths, f"file_name string, {_LINE_PREDICTIONS}")
