@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
@@ -61,16 +62,30 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return ordered[run_starts(ordered)]
 
 
+@contextmanager
+def _system_pool() -> Iterator[pa.MemoryPool]:
+    """Have Arrow allocate where NumPy and Python do, so that each reuses what the others free."""
+    usual = pa.default_memory_pool()
+    pa.set_memory_pool(pa.system_memory_pool())
+    try:
+        yield pa.default_memory_pool()
+    finally:
+        pa.set_memory_pool(usual)
+
+
 def release_memory() -> None:
     """Hand the memory that this process has freed back to the system."""
     pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()
+    # Whichever pool is asked, PyArrow releases the one that is its default at the time.
+    with _system_pool() as pool:
+        pool.release_unused()
 
 
 def releasing(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A task's batches, with memory released before and after, so that idle workers stay small."""
     release_memory()
-    yield from batches
+    with _system_pool():
+        yield from batches
     release_memory()
 
 

@@ -7,7 +7,7 @@ words reach their positions by a shuffled join.
 """
 
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from staycourse.llm.batches import release_memory, releasing, run_starts, whole_runs
@@ -39,12 +40,26 @@ def _keyed_texts(docs: DataFrame) -> DataFrame:
     return valid.select(key.alias("text_key"), utf8("text"))
 
 
+def _mapped(rows: DataFrame, work: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow``, with memory released once ``work`` has ended and let go of all it held."""
+    return rows.mapInArrow(lambda batches: releasing(work(batches)), schema)
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in releasing(batches):
+    for batch in batches:
         words = Words.of(batch["text"])
         yield pa.record_batch({"word": words.distinct, "uses": np.bincount(words.by_position)})
 
 
+def _word_tokenizer(definition: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    # The cache outlives its tokenizer, so a worker would grow with every task it has run.
+    tokenizer.model._resize_cache(0)
+    return tokenizer
+
+
 def word_table(docs: DataFrame, bpe: ByteBpe) -> DataFrame:
     """Each distinct ``word`` with its ``uses`` and its token ids, ``packed`` as 32-bit integers."""
     if any(set(token) & set(BLANKS + MARKS) for token in bpe.added.values()):
@@ -52,19 +67,17 @@ def word_table(docs: DataFrame, bpe: ByteBpe) -> DataFrame:
     definition = docs.sparkSession.sparkContext.broadcast(bpe.definition)
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(definition.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        for batch in releasing(batches):
+        tokenizer = _word_tokenizer(definition.value)
+        for batch in batches:
             packed = [
                 array("i", tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
                 for word in batch["word"].to_pylist()
             ]
             yield batch.append_column("packed", pa.array(packed, pa.binary()))
 
-    counts = _keyed_texts(docs).select("text").mapInArrow(_count_words, "word binary, uses bigint")
+    counts = _mapped(_keyed_texts(docs).select("text"), _count_words, "word binary, uses bigint")
     words = counts.groupBy("word").agg(F.sum("uses").alias("uses"))
-    return words.mapInArrow(encode_words, "word binary, uses bigint, packed binary")
+    return _mapped(words, encode_words, "word binary, uses bigint, packed binary")
 
 
 def _is_common(table: DataFrame, max_bytes: int) -> Column:
@@ -79,20 +92,23 @@ def _is_common(table: DataFrame, max_bytes: int) -> Column:
     return F.lit(True)
 
 
-def _broadcast_words(common: DataFrame) -> Broadcast:
-    """The columns ``word`` and ``packed``, most used first, since small row numbers pack best."""
+def _broadcast_words(common: DataFrame) -> list[Broadcast]:
+    """The columns ``word`` and ``packed``, most used first, since small row numbers pack best.
+
+    They travel apart, because no task needs both and a worker keeps what its last task loaded.
+    """
     entries = common.toArrow().sort_by([("uses", "descending")])
-    columns = {name: entries[name].combine_chunks() for name in ("word", "packed")}
-    return common.sparkSession.sparkContext.broadcast(columns)
+    context = common.sparkSession.sparkContext
+    return [context.broadcast(entries[name].combine_chunks()) for name in ("word", "packed")]
 
 
 def _rare_ids(texts: DataFrame, common: Broadcast, rare_words: DataFrame) -> DataFrame:
     """Per ``text_key``, the packed ids of its words that are not common, in order of position."""
 
     def find_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in releasing(batches):
+        for batch in batches:
             words = Words.of(batch["text"])
-            places = np.flatnonzero(words.rows_in(common.value["word"]) < 0)
+            places = np.flatnonzero(words.rows_in(common.value) < 0)
             owners = words.text_offsets.searchsorted(places, "right") - 1
             yield pa.record_batch(
                 {
@@ -102,7 +118,7 @@ def _rare_ids(texts: DataFrame, common: Broadcast, rare_words: DataFrame) -> Dat
                 }
             )
 
-    uses = texts.mapInArrow(find_rare, f"text_key {_TEXT_KEY}, position bigint, word binary")
+    uses = _mapped(texts, find_rare, f"text_key {_TEXT_KEY}, position bigint, word binary")
     # Repeated rows fall away while the uses are still spread by word.
     joined = uses.join(rare_words, "word").distinct()
     by_text = joined.drop("word").repartition("text_key").groupBy("text_key")
@@ -113,9 +129,9 @@ def _common_rows(texts: DataFrame, common: Broadcast) -> DataFrame:
     """Each text as its ``n_words`` and their ``rows`` among the common words, -1 for a rare one."""
 
     def find_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in releasing(batches):
+        for batch in batches:
             words = Words.of(batch["text"])
-            by_text = np.split(words.rows_in(common.value["word"]), words.text_offsets[1:-1])
+            by_text = np.split(words.rows_in(common.value), words.text_offsets[1:-1])
             yield pa.record_batch(
                 {
                     "text_key": batch["text_key"],
@@ -124,15 +140,18 @@ def _common_rows(texts: DataFrame, common: Broadcast) -> DataFrame:
                 }
             )
 
-    return texts.mapInArrow(find_common, f"text_key {_TEXT_KEY}, n_words bigint, rows binary")
+    return _mapped(texts, find_common, f"text_key {_TEXT_KEY}, n_words bigint, rows binary")
 
 
 def _token_ids(texts: pa.RecordBatch, common_ids: pa.Array) -> pa.RecordBatch:
     """Put each word's ids at its position: common ones by their row, ``rare`` ones in turn."""
     counts, rare_ids = texts["n_words"].to_pylist(), texts["rare"].flatten()
     rows = np.concatenate(list(map(unsqueezed, texts["rows"].to_pylist(), counts)))
-    rows[rows < 0] = len(common_ids) + np.arange(len(rare_ids))
-    by_position = pa.concat_arrays([common_ids, rare_ids]).take(rows)
+    is_common = rows >= 0
+    used_ids = common_ids.take(rows[is_common])
+    rows[is_common] = np.arange(len(used_ids), dtype=np.int32)
+    rows[~is_common] = len(used_ids) + np.arange(len(rare_ids), dtype=np.int32)
+    by_position = pa.concat_arrays([used_ids, rare_ids]).take(rows)
     by_text = concatenated(by_position, np.cumsum([0, *counts])).to_pylist()
     ids = pa.array([np.frombuffer(packed, np.int32) for packed in by_text], pa.list_(pa.int32()))
     return pa.record_batch({"doc_id": texts["text_key"].field("doc_id"), "ids": ids})
@@ -149,19 +168,19 @@ def encode(docs: DataFrame, bpe: ByteBpe, broadcast_bytes: int = BROADCAST_BYTES
     with Scratch(docs.sparkSession) as scratch:
         table = scratch.table(word_table(docs, bpe))
         is_common = _is_common(table, broadcast_bytes)
-        common = _broadcast_words(table.where(is_common))
+        common, common_ids = _broadcast_words(table.where(is_common))
         release_memory()
         rare = stored(_rare_ids(texts, common, table.where(~is_common).drop("uses")), "rare-words")
 
     def join_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in releasing(batches):
+        for batch in batches:
             lots = batch["n_words"].to_numpy().cumsum() // WORDS_AT_ONCE
             for start, end in pairwise([*run_starts(lots), len(batch)]):
-                yield _token_ids(batch.slice(start, end - start), common.value["packed"])
+                yield _token_ids(batch.slice(start, end - start), common_ids.value)
 
     # Without a shuffle here, each task would keep one more Python worker alive.
     with_rare = _common_rows(texts, common).join(rare.hint("merge"), "text_key", "left")
-    return with_rare.mapInArrow(join_ids, "doc_id bigint, ids array<int>")
+    return _mapped(with_rare, join_ids, "doc_id bigint, ids array<int>")
 
 
 def _head_positions(batch: pa.RecordBatch) -> np.ndarray:
@@ -170,7 +189,7 @@ def _head_positions(batch: pa.RecordBatch) -> np.ndarray:
 
 def _gather_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Fold the pieces of each row, which follow each other from its ``head`` on, into one."""
-    for batch in whole_runs(releasing(batches), _head_positions):
+    for batch in whole_runs(batches, _head_positions):
         starts = _head_positions(batch)
         pieces = concatenated(batch["piece"], np.append(starts, len(batch)))
         yield pa.record_batch({"head": batch["head"].take(starts), "piece": pieces})
@@ -205,6 +224,6 @@ def decode(rows: DataFrame, bpe: ByteBpe, name: str = "decoded") -> DataFrame:
 
     kept = {new: old for new, old in zip(renamed.columns, rows.columns) if old != name}
     text = F.make_valid_utf8(F.col("piece").cast("string"))
-    gathered = spelt.mapInArrow(_gather_pieces, spelt.schema)
+    gathered = _mapped(spelt, _gather_pieces, spelt.schema)
     carried = (F.col("head")[0][new] for new in kept)
     return gathered.select(*carried, text).toDF(*kept.values(), name)

@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 
 BLANKS = b" \t\n\v\f\r"
 MARKS = b".,;:!?"
+SCAN_BYTES = 1 << 18
 
 _OTHER, _LETTER, _MARK, _BLANK = range(4)
 _KINDS = bytes(
@@ -35,6 +36,22 @@ def _word_starts(text: bytes) -> np.ndarray:
     return places[np.where(kinds[places] == _BLANK, ~may_follow_blank, follows_letter)]
 
 
+def _word_offsets(joined: memoryview, text_starts: np.ndarray) -> np.ndarray:
+    """Where each word of successive texts begins, and where the last one ends.
+
+    Scanning takes many times the bytes that it covers, so it goes a stretch at a time.
+    """
+    offsets = []
+    for start in range(0, len(joined) + 1, SCAN_BYTES):
+        # Whether a word begins depends on the three bytes before it.
+        first, end = max(start - 3, 0), start + SCAN_BYTES
+        is_start = np.zeros(end - first, bool)
+        is_start[_word_starts(bytes(joined[first:end]))] = True
+        is_start[text_starts[slice(*text_starts.searchsorted([start, end]))] - first] = True
+        offsets.append((start + np.flatnonzero(is_start[start - first :])).astype(np.int32))
+    return np.concatenate(offsets)
+
+
 def concatenated(parts: pa.Array, offsets: np.ndarray) -> pa.Array:
     """The byte strings between each two offsets, joined into one."""
     runs = pa.ListArray.from_arrays(offsets.astype(np.int32), parts)
@@ -63,18 +80,16 @@ class Words:
     @classmethod
     def of(cls, texts: pa.Array) -> "Words":
         """Split texts, given as UTF-8 and none of them null."""
-        joined = b"".join(texts.to_pylist())
+        joined = concatenated(texts, np.array([0, len(texts)]))[0].as_buffer()
         text_starts = np.append(0, pc.binary_length(texts).to_numpy().cumsum())
-        is_start = np.zeros(len(joined) + 1, bool)
-        is_start[text_starts] = is_start[_word_starts(joined)] = True
-        starts = np.flatnonzero(is_start).astype(np.int32)
-        buffers = [None, pa.py_buffer(starts), pa.py_buffer(joined)]
+        starts = _word_offsets(memoryview(joined), text_starts)
+        buffers = [None, pa.py_buffer(starts), joined]
         words = pa.Array.from_buffers(pa.binary(), len(starts) - 1, buffers).dictionary_encode()
         return cls(words.dictionary, words.indices.to_numpy(), starts.searchsorted(text_starts))
 
     def rows_in(self, table_words: pa.Array) -> np.ndarray:
         """A hash join with a table's words: for each position its row there, or -1."""
-        matches = pc.index_in(table_words, self.distinct).fill_null(-1).to_numpy()
+        matches = pc.index_in(table_words, self.distinct)
         rows = np.full(len(self.distinct), -1, np.int32)
-        rows[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+        rows[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()
         return rows[self.by_position]
